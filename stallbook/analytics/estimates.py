@@ -87,10 +87,11 @@ def approx_heavy_sellers(market: Marketplace, share: float = 0.005) -> DataFrame
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(12 / share)
     top = F.call_function("approx_top_k", F.col("seller_id"), F.lit(candidates), F.lit(tracked))
+    sellers = F.inline("top").alias("seller_id", "estimated_lines")
     return (
         where_filled(market.sales, "sale_month", "seller_id")
         .groupBy(F.col("sale_month").alias("report_month"))
         .agg(top.alias("top"), F.count("*").alias("month_lines"))
-        .select("report_month", F.inline("top").alias("seller_id", "estimated_lines"), "month_lines")
+        .select("report_month", sellers, "month_lines")
         .where(F.col("estimated_lines") >= F.col("month_lines") * share * 0.75)
     )

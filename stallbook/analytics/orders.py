@@ -47,10 +47,11 @@ def marketplace_monthly_totals(market: Marketplace) -> DataFrame:
     )
 
     first_month = F.min("listed_month").over(Window.partitionBy("shop_id"))
+    opens_shop = (F.col("listed_month") == first_month) & F.col("shop_id").isNotNull()
     listings = listings_per_shop_month(market.listings).select(
         F.col("listed_month").alias("report_month"),
         "listings",
-        (F.col("listed_month") == first_month).cast("int").alias("new_shops"),
+        opens_shop.cast("int").alias("new_shops"),
         F.lit(1).alias("activity"),
     )
 

@@ -17,7 +17,7 @@ from stallbook.storage.scratch import checkpoint
 
 
 def recent_listing_sell_through(market: Marketplace) -> DataFrame:
-    """Per managed shop, the share of the SKUs it listed in the last two months that sold in them."""
+    """Per managed shop, the share of its last two months' SKUs that also sold in those months."""
     listed = where_filled(market.recent_listings, "sku").select("shop_id", "sku").distinct()
     sold = market.recent_sales.select("sku").distinct().withColumn("sold", F.lit(True))
     per_shop = (

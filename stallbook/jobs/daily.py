@@ -10,8 +10,8 @@ from stallbook.config import ReportConfig
 from stallbook.jobs.outputs import Outputs
 from stallbook.jobs.publish import publish_month
 from stallbook.plans.marketplace import Marketplace
-from stallbook.sources.ingest import LandingZone, ingest_extracts
-from stallbook.sources.tables import MANAGER_LOOKUP, REPORT_EXTRACTS
+from stallbook.sources.ingest import LandingZone
+from stallbook.sources.tables import MANAGER_LOOKUP, REPORT_EXTRACTS, Extract
 from stallbook.storage.files import child
 
 
@@ -46,16 +46,8 @@ def run_daily(
         The stored report, each row with its manager's KPI and the order count.
     """
     zone = LandingZone(spark, landing_folder(target), line_ending, config.strict)
-    required = {extract.name: list(extract.columns) for extract in REPORT_EXTRACTS}
-    ingest_extracts(
-        spark,
-        source,
-        zone.path,
-        [*required, *also_land],
-        required=required,
-        line_ending=line_ending,
-        strict=config.strict,
-    )
+    extracts = {name: Extract(name) for name in also_land} | {e.name: e for e in REPORT_EXTRACTS}
+    zone.land_all(extracts.values(), source)
     if not isinstance(lookup, DataFrame):
         lookup = zone.read_extract(MANAGER_LOOKUP, lookup or child(source, MANAGER_LOOKUP.name))
     tables = {e.table: e.project(zone.table(e.name)) for e in REPORT_EXTRACTS}

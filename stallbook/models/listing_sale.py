@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.models.training import Prediction, judge_ranking, predict_probability
+from stallbook.models.training import Prediction, evaluate_ranking, predict_probability
 from stallbook.operators.frames import sum_by
 from stallbook.operators.joins import join_lookup
 from stallbook.operators.keys import keep_first_per_key, where_filled
@@ -52,7 +52,7 @@ def listing_sale_model(market: Marketplace) -> Prediction:
     )
     rows = scored.select("sku", "listed_on", "list_price", "sold", "sale_probability")
     cheapness = F.coalesce(-F.col("list_price").cast("double"), F.lit(float("-inf")))
-    prediction = judge_ranking(rows, "sold", F.col("sale_probability"), cheapness)
+    prediction = evaluate_ranking(rows, "sold", F.col("sale_probability"), cheapness)
     logger.info("Listing sale model, %s", prediction)
     return prediction
 

@@ -1,7 +1,7 @@
 """What each recently active seller will do in the reporting month: lapse, or sell how much.
 
 Both models learn from the same question asked at the start of each of the preceding months, and
-then answer it at the start of the reporting month, whose own sales serve only to judge them.
+then answer it at the start of the reporting month, whose own sales serve only to evaluate them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from stallbook.functions.dates import month_number
 from stallbook.models.training import (
     Prediction,
     feature_vector,
-    judge_ranking,
+    evaluate_ranking,
+    linear_score,
     predict_probability,
 )
 from stallbook.operators.keys import where_filled
@@ -44,7 +45,7 @@ def seller_lapse_model(market: Marketplace) -> Prediction:
     features = [F.log1p(count) for count in counts]
     scored = predict_probability(training, scoring, features, "lapsed", "lapse_probability")
     rows = scored.select("seller_id", "recent_lines", "lapsed", "lapse_probability")
-    prediction = judge_ranking(rows, "lapsed", F.col("lapse_probability"), -F.col("recent_lines"))
+    prediction = evaluate_ranking(rows, "lapsed", F.col("lapse_probability"), -F.col("recent_lines"))
     logger.info("Seller lapse model, %s", prediction)
     return prediction
 
@@ -80,7 +81,8 @@ def _outlooks(market: Marketplace) -> tuple[DataFrame, DataFrame]:
     """
     month = market.config.month
     predicted = month_range(shift_month(month, -TRAINING_MONTHS), month)
-    sales = slice_months(market.sales, "ordered_at", shift_month(predicted[0], -HISTORY_MONTHS), month)
+    oldest = shift_month(predicted[0], -HISTORY_MONTHS)
+    sales = slice_months(market.sales, "ordered_at", oldest, month)
     day = F.coalesce(F.dayofmonth("sale_day"), F.lit(1))
     monthly = (
         where_filled(sales, "seller_id")

@@ -1,4 +1,4 @@
-"""Fitting and judging the models."""
+"""Fitting and evaluating the models."""
 
 from __future__ import annotations
 
@@ -61,12 +61,13 @@ def predict_probability(
     return scoring.withColumn(name, 1 / (1 + F.exp(-linear_score(model, features))))
 
 
-def judge_ranking(rows: DataFrame, outcome: str, model: Column, baseline: Column) -> Prediction:
+def evaluate_ranking(rows: DataFrame, outcome: str, model: Column, baseline: Column) -> Prediction:
     """The rows with the exact area under the ROC curve of two scores for a boolean outcome."""
 
     def roc_area(score: Column) -> float:
         pairs = rows.select(score.cast("double"), F.col(outcome).cast("double"))
-        return BinaryClassificationEvaluator(numBins=0).evaluate(pairs.toDF("rawPrediction", "label"))
+        evaluator = BinaryClassificationEvaluator(numBins=0)
+        return evaluator.evaluate(pairs.toDF("rawPrediction", "label"))
 
     count, positives = _count_outcomes(rows, outcome)
     if positives in (0, count):

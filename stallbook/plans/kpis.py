@@ -41,7 +41,7 @@ def join_line_manager(lines: DataFrame, managed_shops: DataFrame, how: str = "in
 def join_line_recent_listing(
     lines: DataFrame, listings: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Each line with the ``listing_matches`` of its SKU, whether listed before the sale or after."""
+    """Each line with the ``listing_matches`` of its SKU, listed before the sale or after it."""
     return join_lookup(lines, listings_per_sku(listings), ["sku"], how, match_nulls=True)
 
 

@@ -89,17 +89,17 @@ class CsvFiles(ExitStack):
             .when(F.size(fields) > F.col("width"), "surplus_fields")
         )
         # Exploding a single value keeps the filters below from splitting each record again.
-        judged = (
+        checked = (
             join_lookup(self._records, broadcast_if_small(layouts), ["source_file"], "inner")
             .withColumn("fields", F.explode(F.array(split_fields(record))))
             .withColumn("reason", reason)
         )
         picked = (F.get(fields, F.col("positions")[i].cast("int")) for i in range(len(columns)))
-        values = judged.where(F.col("reason").isNull()).select(
+        values = checked.where(F.col("reason").isNull()).select(
             [unquote(field).alias(f"_{index}") for index, field in enumerate(picked)]
         )
         rows = values.select([null_if_missing(F.col(name)) for name in values.columns])
-        rejected = judged.where(F.col("reason").isNotNull()).select(
+        rejected = checked.where(F.col("reason").isNotNull()).select(
             "source_file",
             "line_number",
             "reason",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -69,15 +69,13 @@ class LandingZone:
         """The records of a CSV extract that were left out, each with its place and the reason."""
         return self.spark.read.parquet(self._folder("rejected", name))
 
-    def land(
-        self, name: str, source: str, required: Sequence[str] = (), encoding: str = "UTF-8"
-    ) -> Outcome:
-        """Replace a table by the file, or folder of files, at ``source``.
+    def land(self, extract: Extract, source: str) -> Outcome:
+        """Replace the extract's table by the file, or folder of files, at ``source``.
 
         A name ending in ``.txt`` lands one line per row; any other is read as CSV. If there is no
         file, the older copy stays. Any other failure is raised.
         """
-        text_format = TextFormat(encoding, self.line_ending)
+        name, text_format = extract.name, TextFormat(extract.encoding, self.line_ending)
         found = exists(self.spark, source)
         lines = text_format.read_lines(self.spark.read, source) if found else None
         if lines is None or not lines.inputFiles():
@@ -89,25 +87,28 @@ class LandingZone:
             self._replace("tables", name, rows)
         else:
             with CsvFiles(lines, text_format) as files:
-                rows, rejected_rows = self._land_csv(name, files, required)
+                rows, rejected_rows = self._land_csv(extract, files)
         stored = self.spark.read.schema(rows.schema).parquet(self._folder("tables", name))
         outcome = Outcome(name, "loaded", stored.count(), rejected_rows)
         logger.info("%s", outcome)
         return outcome
 
+    def land_all(self, extracts: Iterable[Extract], source: str) -> list[Outcome]:
+        """Land each extract from its name under the ``source`` folder, side by side."""
+        landings = [partial(self.land, each, child(source, each.name)) for each in extracts]
+        return run_together(self.spark, landings)
+
     def read_extract(self, extract: Extract, source: str) -> DataFrame:
         """Land one of the report's inputs and return its needed columns under their own names."""
-        outcome = self.land(extract.name, source, list(extract.columns), extract.encoding)
-        if outcome.status == "missing":
+        if self.land(extract, source).status == "missing":
             raise FileNotFoundError(f"no {extract.name} at {source}")
         return extract.project(self.table(extract.name))
 
-    def _land_csv(
-        self, name: str, files: CsvFiles, required: Sequence[str]
-    ) -> tuple[DataFrame, int]:
+    def _land_csv(self, extract: Extract, files: CsvFiles) -> tuple[DataFrame, int]:
+        name = extract.name
         # Parquet needs a column even if no file has a header.
-        columns = list(dict.fromkeys([*required, *files.column_names()])) or [""]
-        rows, rejected = files.parse(columns, required)
+        columns = list(dict.fromkeys([*extract.columns, *files.column_names()])) or [""]
+        rows, rejected = files.parse(columns, [] if extract.lenient else list(extract.columns))
         keep_rejected = partial(self._replace, "rejected", name, rejected)
         keep_rows = partial(self._replace, "tables", name, rows)
         if not self.strict:
@@ -136,19 +137,14 @@ def ingest_extracts(
     target: str,
     names: Sequence[str] = EXTRACT_NAMES,
     *,
-    required: Mapping[str, Sequence[str]] | None = None,
     line_ending: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Land the named extracts of the ``source`` folder in ``target`` and report on each.
 
     A missing extract does not stop the others. Every table is replaced whole, so running again,
-    also after a stop, gives the same tables. ``required`` names, per extract, the columns without
-    which a file's records are rejected.
+    also after a stop, gives the same tables.
     """
     zone = LandingZone(spark, target, line_ending, strict)
-    landings = [
-        partial(zone.land, name, child(source, name), (required or {}).get(name, ()))
-        for name in dict.fromkeys(names)
-    ]
-    return literal_rows(spark, OUTCOME_SCHEMA, run_together(spark, landings))
+    outcomes = zone.land_all(map(Extract, dict.fromkeys(names)), source)
+    return literal_rows(spark, OUTCOME_SCHEMA, outcomes)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,20 @@ from stallbook.storage.files import child
 
 @dataclass(frozen=True)
 class Extract:
-    """A CSV extract that the report reads.
+    """A file, or folder of files, that the marketplace delivers.
 
     Attributes:
-        name: Its file or folder name at the source.
-        table: The name of the table that it becomes.
-        columns: The header names that it must have, each with the column name given to it.
+        name: Its name at the source.
+        table: The input table that it becomes, if the report reads it.
+        columns: The header names that the report needs, each with the column name given to it.
+        lenient: Land a file that lacks some of them, with nulls, instead of rejecting its records.
     """
 
     name: str
-    table: str
-    columns: Mapping[str, str]
+    table: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
     encoding: str = "UTF-8"
+    lenient: bool = False
 
     def project(self, raw: DataFrame) -> DataFrame:
         """Keep the needed columns of rows named after the header, and rename them."""

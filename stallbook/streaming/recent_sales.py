@@ -47,6 +47,9 @@ class RecentListingSalesStream(TotalsJob):
             self._counts.update(new, batch_id)
             self.table.update(self._added(new, self._counts.history(before=batch_id)), batch_id)
 
+    def read(self) -> DataFrame:
+        return sum_by(self.keys, self.table.history(), self.market.reported_managers)
+
     def _added(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
         skus = new.select("sku").distinct()
         touched = join_lookup(earlier, skus, ["sku"], "semi", match_nulls=True)
