@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.csv_text import is_blank, split_fields
+from stallbook.functions.csv_text import count_fields, is_blank
 from stallbook.operators.keys import where_filled
 from stallbook.sources.tables import REPORT_EXTRACTS
 
@@ -34,7 +34,7 @@ def extract_header_audit(records: DataFrame) -> DataFrame:
             "extract_name",
             "header_line",
             is_blank(record).alias("is_blank"),
-            F.array_size(split_fields(record)).alias("width"),
+            count_fields(record).alias("width"),
         )
         .count()
     )

@@ -42,12 +42,18 @@ def is_blank(text: Column) -> Column:
     return F.ltrim(text) == ""
 
 
+def count_fields(record: Column) -> Column:
+    """The number of fields in a record; null if its quoting is broken."""
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    is_well_formed = record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    outside_quotes = F.regexp_replace(record, f'"{_QUOTED_TEXT}"', "")
+    return F.when(is_plain, _commas(record)).when(is_well_formed, _commas(outside_quotes)) + 1
+
+
 def split_fields(record: Column) -> Column:
-    """A record's fields, still in their quotes; null if its quoting is broken."""
-    plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    well_formed = record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    """The fields of a well-formed record, still in their quotes."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(plain, F.split(record, ",")).when(well_formed, fields)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -74,3 +80,7 @@ def stays_in_quote(line: Column) -> Column:
 def closes_quote(line: Column) -> Column:
     """Whether the line, taken to start inside a quoted field, completes the record."""
     return line.rlike(rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
+def _commas(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.functions.amounts import is_amount
+from stallbook.functions.dates import month_of
 from stallbook.operators.keys import where_filled
-from stallbook.plans.faults import LINE_AMOUNT, LINE_DATE, find_faults
 from stallbook.plans.marketplace import Marketplace
+from stallbook.plans.sales import filter_net_order_lines
 from stallbook.session import run_together
 from stallbook.storage.files import child
 from stallbook.storage.month_table import MonthTable
@@ -30,7 +33,10 @@ def unreadable_lines_folder(target: str) -> str:
 def store_net_lines(market: Marketplace, target: str) -> MonthTable:
     """Replace the stored sales by those of this dump. Months that it no longer has vanish."""
     table = net_lines_table(market.spark, target)
-    unreadable = find_faults(market, [LINE_DATE, LINE_AMOUNT]).hint("rebalance")
+    net_lines = filter_net_order_lines(market.order_lines, market.config.net_line_statuses)
+    undated, bad_amount = month_of("ordered_at").isNull(), ~is_amount("gmv")
+    reason = F.when(undated, "no_month").when(bad_amount, "unreadable_amount")
+    unreadable = where_filled(net_lines.withColumn("reason", reason), "reason").hint("rebalance")
     run_together(
         market.spark,
         [

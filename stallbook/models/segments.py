@@ -52,7 +52,8 @@ def seller_segments(market: Marketplace, segments: int = 5, seed: int = 0) -> Se
     points = sellers.withColumn("figures", feature_vector(figures))
     scaler = StandardScaler(withMean=True, inputCol="figures", outputCol="features")
     points = scaler.fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
 
     activity = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(activity).index(cluster) for cluster in activity])

@@ -45,7 +45,8 @@ def seller_lapse_model(market: Marketplace) -> Prediction:
     features = [F.log1p(count) for count in counts]
     scored = predict_probability(training, scoring, features, "lapsed", "lapse_probability")
     rows = scored.select("seller_id", "recent_lines", "lapsed", "lapse_probability")
-    prediction = evaluate_ranking(rows, "lapsed", F.col("lapse_probability"), -F.col("recent_lines"))
+    quietness = -F.col("recent_lines")
+    prediction = evaluate_ranking(rows, "lapsed", F.col("lapse_probability"), quietness)
     logger.info("Seller lapse model, %s", prediction)
     return prediction
 

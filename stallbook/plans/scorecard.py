@@ -150,4 +150,4 @@ def _by_month(month: str, figure: str) -> Column:
 
 
 def _report_order() -> list[Column]:
-    return [F.asc_nulls_last("first_listed_at"), F.asc("shop_id")]
+    return [F.asc_nulls_last("first_listed_at"), F.asc_nulls_last("shop_id")]

@@ -8,25 +8,25 @@ unless there are too many multi-line records to broadcast their positions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import ExitStack
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.errors import DataQualityError
 from stallbook.functions.csv_text import (
+    count_fields,
     is_blank,
     null_if_missing,
     opens_quote,
     split_fields,
     unquote,
 )
-from stallbook.operators.joins import broadcast_if_small, estimated_bytes, join_lookup
-from stallbook.sources.multi_line import lines_of_long_records
-from stallbook.sources.text_files import TextFormat
+from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
+from stallbook.sources.multi_line import join_long_records
+from stallbook.sources.text_files import SPLIT, TextFormat
 from stallbook.storage.scratch import cached
 
 # More names than this mean that the files start with data instead of a header.
@@ -45,21 +45,32 @@ class ParsedCsv(NamedTuple):
     rejected: DataFrame
 
 
-class CsvFiles(ExitStack):
-    """The records of the lines from :meth:`TextFormat.read_lines`, usable within a ``with`` block.
-
-    The lines are cached until the block ends. That spares a second read of the source, and it
-    fixes the file splits, so that every pass, or its retry, numbers the lines alike.
-    """
+class CsvFiles:
+    """The records of a set of files. Get one from :meth:`open`."""
 
     def __init__(self, lines: DataFrame, text_format: TextFormat) -> None:
-        super().__init__()
+        self._lines = lines
         self._format = text_format
-        self._lines = self._cache(lines.withColumn("_id", F.monotonically_increasing_id()))
+        self._splits, self._measures = checkpoint_and_measure(
+            self._describe_splits(),
+            F.count("*").alias("splits"),
+            F.bool_or("has_open_quote").alias("has_open_quote"),
+        )
+
+    @classmethod
+    @contextmanager
+    def open(cls, lines: DataFrame, text_format: TextFormat) -> Iterator[CsvFiles]:
+        """Index the lines from :meth:`TextFormat.read_lines`, for use within a ``with`` block.
+
+        The lines are cached until the block ends. That spares further reads of the source, and it
+        fixes the file splits, so that every pass, or its retry, numbers the lines alike.
+        """
+        with cached(lines.withColumn("_id", F.monotonically_increasing_id())) as numbered:
+            yield cls(numbered, text_format)
 
     def column_names(self) -> list[str]:
         """The names found in any header, in the order of their leftmost position."""
-        names = self._headers.select(F.posexplode("names").alias("position", "name"))
+        names = self._splits.select(F.posexplode("names").alias("position", "name"))
         leftmost = names.groupBy("name").agg(F.min("position").alias("position"))
         found = leftmost.orderBy("position", "name").take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
@@ -72,31 +83,24 @@ class CsvFiles(ExitStack):
         A column that a file's header lacks is null there, unless it is ``required``: then the
         file's records are rejected. Short records are padded with nulls.
         """
-        names, fields, record = F.col("names"), F.col("fields"), F.col("record_text")
-        wanted, needed = (F.lit(list(group)).cast("array<string>") for group in (columns, required))
-        layouts = self._headers.select(
-            "source_file",
-            "header_line",
-            F.size(names).alias("width"),
-            F.transform(wanted, lambda name: F.array_position(names, name) - 1).alias("positions"),
-            (F.size(F.array_except(needed, names)) > 0).alias("lacks_columns"),
-        )
+        record = F.col("record_text")
+        fits = count_fields(record) <= F.col("width")
         reason = (
             F.when(F.col("header_line").isNull(), "no_header")
             .when(F.col("lacks_columns"), "missing_columns")
             .when(~F.is_valid_utf8(record), "bad_encoding")
-            .when(fields.isNull(), "broken_quoting")
-            .when(F.size(fields) > F.col("width"), "surplus_fields")
-        )
-        # Exploding a single value keeps the filters below from splitting each record again.
-        checked = (
-            join_lookup(self._records, broadcast_if_small(layouts), ["source_file"], "inner")
-            .withColumn("fields", F.explode(F.array(split_fields(record))))
-            .withColumn("reason", reason)
+            .when(fits, None)
+            .when(fits.isNull(), "broken_quoting")
+            .otherwise("surplus_fields")
         )
-        picked = (F.get(fields, F.col("positions")[i].cast("int")) for i in range(len(columns)))
-        values = checked.where(F.col("reason").isNull()).select(
-            [unquote(field).alias(f"_{index}") for index, field in enumerate(picked)]
+        checked = self._records().join(self._layouts(columns, required), SPLIT)
+        checked = checked.withColumn("reason", reason)
+
+        fields = [F.get("fields", F.col("positions")[index]) for index in range(len(columns))]
+        values = (
+            checked.where(F.col("reason").isNull())
+            .withColumn("fields", split_fields(record))
+            .select([unquote(field).alias(f"_{index}") for index, field in enumerate(fields)])
         )
         rows = values.select([null_if_missing(F.col(name)) for name in values.columns])
         rejected = checked.where(F.col("reason").isNotNull()).select(
@@ -108,65 +112,59 @@ class CsvFiles(ExitStack):
         )
         return ParsedCsv(rows.toDF(*_distinct_labels(columns)), rejected)
 
-    @cached_property
-    def _splits(self) -> DataFrame:
-        """Per file split, what turns its lines' ids into line numbers."""
-        in_file = Window.partitionBy("source_file").orderBy("split_start")
-        lines_before = F.sum("size").over(in_file) - F.col("size")
-        splits = self._lines.groupBy("source_file", "split_start").agg(
+    def _describe_splits(self) -> DataFrame:
+        """Per file split, its file's header and the shift from its lines' ids to their numbers."""
+        splits = self._lines.groupBy(*SPLIT).agg(
             F.min("_id").alias("first_id"),
+            F.min_by("text", "_id").alias("first_line"),
             F.count("*").alias("size"),
-            F.bool_or(opens_quote(F.col("text"))).alias("has_open_quote"),
+            # With a set among the aggregates Spark hashes the groups; else it would sort the lines.
+            F.collect_set(opens_quote(F.col("text"))).alias("opens"),
         )
-        return self._cache(splits.withColumn("shift", lines_before + 1 - F.col("first_id")))
-
-    @cached_property
-    def _summary(self) -> Row:
-        return self._splits.agg(
-            estimated_bytes(self._splits).alias("bytes"),
-            F.bool_or("has_open_quote").alias("has_open_quote"),
-        ).first()
-
-    @cached_property
-    def _numbered(self) -> DataFrame:
-        splits = broadcast_if_small(self._splits, self._summary.bytes)
-        line_number = (F.col("_id") + F.col("shift")).alias("line_number")
-        numbered = self._lines.join(splits, ["source_file", "split_start"])
-        return numbered.select("source_file", "split_start", line_number, "text")
-
-    @cached_property
-    def _headers(self) -> DataFrame:
-        """Per file, its first line and the names in it; both null if that line is blank."""
-        first_lines = self._numbered.where("split_start = 0 AND line_number = 1")
-        line = F.make_valid_utf8(self._format.without_ending(F.col("text")))
+        in_file = Window.partitionBy("source_file").orderBy("split_start")
+        lines_before = F.sum("size").over(in_file) - F.col("size")
+        line = F.make_valid_utf8(self._format.without_ending(F.col("first_line")))
         header = F.col("header_line")
-        names = F.coalesce(F.transform(split_fields(header), unquote), F.split(header, ","))
-        headers = first_lines.withColumn("header_line", F.when(~is_blank(line), line))
-        return self._cache(headers.select("source_file", header, names.alias("names")))
+        names = F.when(count_fields(header).isNull(), F.split(header, ",")).otherwise(
+            F.transform(split_fields(header), unquote)
+        )
+        return (
+            splits.select(
+                *SPLIT,
+                (lines_before + 1 - F.col("first_id")).alias("shift"),
+                F.first("first_line").over(in_file).alias("first_line"),
+                F.array_contains("opens", True).alias("has_open_quote"),
+            )
+            .withColumn("header_line", F.when(~is_blank(line), line))
+            .withColumn("names", names)
+            .drop("first_line")
+        )
 
-    @cached_property
-    def _records(self) -> DataFrame:
-        """``(source_file, line_number, record_text)`` for the non-blank records."""
-        lines = self._numbered.where(F.col("line_number") > 1)
-        if self._summary.has_open_quote:
-            lines = self._join_long_records(lines)
-        record = self._format.without_ending(F.col("text")).alias("record_text")
-        return lines.where(~is_blank(record)).select("source_file", "line_number", record)
-
-    def _join_long_records(self, lines: DataFrame) -> DataFrame:
-        members = broadcast_if_small(self._cache(lines_of_long_records(lines)))
-        marked = lines.join(members, ["source_file", "line_number"], "left")
-        pieces = F.sort_array(F.collect_list(F.struct("line_number", "text")))["text"]
-        joined = (
-            marked.where(F.col("first_line").isNotNull())
-            .groupBy("source_file", "first_line")
-            .agg(F.array_join(pieces, self._format.separator).alias("text"))
-            .withColumnRenamed("first_line", "line_number")
+    def _layouts(self, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
+        """Per file split, where its header has each of ``columns``: from 0, or -1 for nowhere."""
+        names = F.col("names")
+        wanted, needed = (F.lit(list(group)).cast("array<string>") for group in (columns, required))
+        positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+        layouts = self._splits.select(
+            *SPLIT,
+            "header_line",
+            F.size(names).alias("width"),
+            positions.alias("positions"),
+            (F.size(F.array_except(needed, names)) > 0).alias("lacks_columns"),
         )
-        return marked.where(F.col("first_line").isNull()).select(joined.columns).union(joined)
+        position_bytes = self._measures["splits"] * len(columns) * 4
+        return broadcast_if_small(layouts, self._measures["bytes"] + position_bytes)
 
-    def _cache(self, rows: DataFrame) -> DataFrame:
-        return self.enter_context(cached(rows))
+    def _records(self) -> DataFrame:
+        """The non-blank records, each with the split and the number of its first line."""
+        splits = broadcast_if_small(self._splits, self._measures["bytes"])
+        line_number = (F.col("_id") + F.col("shift")).alias("line_number")
+        lines = self._lines.join(splits, SPLIT).select(*SPLIT, line_number, "text")
+        lines = lines.where(F.col("line_number") > 1)
+        if self._measures["has_open_quote"]:
+            lines = join_long_records(lines, self._format.separator)
+        record = self._format.without_ending(F.col("text"))
+        return lines.where(~is_blank(record)).withColumn("record_text", record).drop("text")
 
 
 def _distinct_labels(names: Sequence[str]) -> list[str]:

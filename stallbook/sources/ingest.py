@@ -19,6 +19,7 @@ from stallbook.sources.csv_files import CsvFiles
 from stallbook.sources.tables import Extract
 from stallbook.sources.text_files import TextFormat
 from stallbook.storage.files import child, exists
+from stallbook.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +64,10 @@ class LandingZone:
 
     def table(self, name: str) -> DataFrame:
         """A landed extract, with its header names as column names."""
-        return self.spark.read.parquet(self._folder("tables", name))
+        folder = self._folder("tables", name)
+        if not exists(self.spark, folder):
+            raise FileNotFoundError(f"{name} has never been landed in {self.path}")
+        return self.spark.read.parquet(folder)
 
     def rejected(self, name: str) -> DataFrame:
         """The records of a CSV extract that were left out, each with its place and the reason."""
@@ -82,11 +86,9 @@ class LandingZone:
             logger.warning("Extract %s is missing at %s", name, source)
             return Outcome(name, "missing")
         if name.endswith(".txt"):
-            line = text_format.without_ending(F.col("text"))
-            rows, rejected_rows = lines.where(~is_blank(line)).select(line.alias("text")), 0
-            self._replace("tables", name, rows)
+            rows, rejected_rows = self._land_text(name, lines, text_format), 0
         else:
-            with CsvFiles(lines, text_format) as files:
+            with CsvFiles.open(lines, text_format) as files:
                 rows, rejected_rows = self._land_csv(extract, files)
         stored = self.spark.read.schema(rows.schema).parquet(self._folder("tables", name))
         outcome = Outcome(name, "loaded", stored.count(), rejected_rows)
@@ -104,6 +106,14 @@ class LandingZone:
             raise FileNotFoundError(f"no {extract.name} at {source}")
         return extract.project(self.table(extract.name))
 
+    def _land_text(self, name: str, lines: DataFrame, text_format: TextFormat) -> DataFrame:
+        line = text_format.without_ending(F.col("text"))
+        with cached(lines.where(~is_blank(line)).select(line.alias("text"))) as rows:
+            # Read to the end first, so that a damaged file does not cost the older copy.
+            rows.count()
+            self._replace("tables", name, rows)
+        return rows
+
     def _land_csv(self, extract: Extract, files: CsvFiles) -> tuple[DataFrame, int]:
         name = extract.name
         # Parquet needs a column even if no file has a header.

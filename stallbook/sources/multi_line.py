@@ -15,20 +15,36 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallbook.functions.csv_text import closes_quote, opens_quote, stays_in_quote
+from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
+from stallbook.sources.text_files import SPLIT
 
 # Quotes further apart than this are two stray ones, not the ends of one field.
 MAX_RECORD_LINES = 1_000_000
 
-_SPLIT = ["source_file", "split_start"]
 
-
-def lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """``(source_file, line_number, first_line)`` for every line of a multi-line record.
+def join_long_records(lines: DataFrame, separator: str) -> DataFrame:
+    """Merge the lines of each multi-line record into its first one; other lines pass unchanged.
 
     ``lines`` has the columns ``source_file``, ``split_start``, ``line_number`` and ``text``.
     """
+    members, measures = checkpoint_and_measure(_lines_of_long_records(lines))
+    members = broadcast_if_small(members, measures["bytes"])
+    marked = lines.join(members, ["source_file", "line_number"], "left")
+    pieces = F.sort_array(F.collect_list(F.struct("line_number", "text")))
+    text = F.array_join(pieces["text"], separator)
+    joined = (
+        marked.where(F.col("first_line").isNotNull())
+        .groupBy("source_file", F.col("first_line").alias("starts_at"))
+        .agg(F.min("split_start").alias("split_start"), text.alias("text"))
+        .withColumnRenamed("starts_at", "line_number")
+    )
+    return marked.where(F.col("first_line").isNull()).drop("first_line").unionByName(joined)
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """``(source_file, line_number, first_line)`` for every line of a multi-line record."""
     text, opens, closes = F.col("text"), F.col("opens"), F.col("closes")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_number")
+    in_split = Window.partitionBy(*SPLIT).orderBy("line_number")
     in_file = Window.partitionBy("source_file").orderBy("split_start")
 
     turns = (
@@ -39,7 +55,7 @@ def lines_of_long_records(lines: DataFrame) -> DataFrame:
         .transform(_carry_state, in_split)
     )
     exits = (
-        turns.groupBy(*_SPLIT)
+        turns.groupBy(*SPLIT)
         .agg(
             F.max_by("inside", "line_number").alias("inside"),
             F.max("flips").alias("flips"),
@@ -48,7 +64,7 @@ def lines_of_long_records(lines: DataFrame) -> DataFrame:
         .transform(_carry_state, in_file)
     )
     entries = exits.select(
-        *_SPLIT,
+        *SPLIT,
         F.lag(F.coalesce("inside", F.col("flips") % 2), 1, 0).over(in_file).alias("on_entry"),
         F.lag("last_turn").over(in_file).alias("turn_before_split"),
     )
@@ -57,7 +73,7 @@ def lines_of_long_records(lines: DataFrame) -> DataFrame:
     starts_inside = F.coalesce(F.lag("inside").over(in_split), flipped_entry) == 1
     previous_turn = F.coalesce(F.lag("line_number").over(in_split), "turn_before_split")
     return (
-        turns.join(entries, _SPLIT)
+        turns.join(entries, SPLIT)
         .withColumn("first_line", F.when(starts_inside & closes, previous_turn))
         .where(F.col("line_number") - F.col("first_line") < MAX_RECORD_LINES)
         .withColumn("line_number", F.explode(F.sequence("first_line", "line_number")))

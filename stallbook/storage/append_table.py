@@ -20,9 +20,15 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. Rebalancing spares a file per task for each month that has a stray row."""
         month = self._months.columns[0]
-        rows = rows.withColumn("batch_id", F.lit(batch_id)).select(*self._months.columns)
-        writer = rows.hint("rebalance", month).write.mode("overwrite").partitionBy(month, "batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._months.path)
+        (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            .select(*self._months.columns)
+            .hint("rebalance", month)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(month, "batch_id")
+            .parquet(self._months.path)
+        )
 
     def read(self) -> DataFrame:
         """All rows appended so far. A filter on the month opens only that month's files."""

@@ -12,11 +12,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.operators.frames import no_rows
+from stallbook.operators.frames import no_rows, stack, sum_by
+from stallbook.operators.joins import join_lookup
+from stallbook.operators.keys import keep_first_per_key
 from stallbook.storage.files import child, exists, list_names
 
 _FOLDER_NAME = "([0-9]{12})-(full|changes)"
@@ -40,7 +42,8 @@ class SnapshotTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        return self._scan(self._live_versions(before)).drop("_version")
+        layers = [self._open(version) for version in self._live_versions(before)]
+        return stack(*layers) if layers else no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the whole table."""
@@ -72,12 +75,8 @@ class SnapshotTable:
                     break
         return live
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        rows = no_rows(self.spark, f"{self.schema}, _version bigint")
-        for version in versions:
-            stored = self.spark.read.schema(self.schema).parquet(version.folder)
-            rows = rows.unionByName(stored.withColumn("_version", F.lit(version.number)))
-        return rows
+    def _open(self, version: _Version) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(version.folder)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.select(*self.columns).write.mode("overwrite").option(_MARK_COMPLETE, "true")
@@ -104,9 +103,7 @@ class KeyedTable(SnapshotTable, ABC):
         self.compact_every = compact_every
 
     def read(self, before: int | None = None) -> DataFrame:
-        live = self._live_versions(before)
-        stored = self._scan(live)
-        return self._merge(stored) if len(live) > 1 else stored.drop("_version")
+        return self._merge([self._open(version) for version in self._live_versions(before)])
 
     def history(self, before: int | None = None) -> DataFrame:
         """The last full copy and the changes since, unmerged, which takes no shuffle."""
@@ -118,28 +115,33 @@ class KeyedTable(SnapshotTable, ABC):
         if len(live) < self.compact_every:
             self._write(changes, version, "changes")
         else:
-            changes = changes.select(*self.columns, F.lit(version).alias("_version"))
-            self.replace(self._merge(changes.unionByName(self._scan(live))), version)
+            layers = [changes.select(self.columns), *map(self._open, live)]
+            self.replace(self._merge(layers), version)
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        values = [field for field in StructType.fromDDL(self.schema) if field.name not in self.keys]
-        merged = [self._combine(v.name).cast(v.dataType).alias(v.name) for v in values]
-        return rows.groupBy(*self.keys).agg(*merged).select(*self.columns)
+    def _merge(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) < 2:
+            return layers[0] if layers else no_rows(self.spark, self.schema)
+        return self._combine(layers).to(StructType.fromDDL(self.schema))
 
     @abstractmethod
-    def _combine(self, column: str) -> Column:
-        """The aggregate that folds a key's versions of a column into one value."""
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        """One row per key from two or more versions, given newest first."""
 
 
 class UpsertTable(KeyedTable):
     """A keyed table in which a change replaces the key's row."""
 
-    def _combine(self, column: str) -> Column:
-        return F.max_by(column, "_version")
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        # The oldest layer is the large one. It is not shuffled while the changed keys are few.
+        *newer, oldest = layers
+        changes = stack(*(layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(newer)))
+        latest = keep_first_per_key(changes, self.keys, ["_age"]) if len(newer) > 1 else changes
+        kept = join_lookup(oldest, changes.select(self.keys), self.keys, "anti", match_nulls=True)
+        return kept.unionByName(latest.drop("_age"))
 
 
 class TotalsTable(KeyedTable):
     """A keyed table in which a change is added to the key's row."""
 
-    def _combine(self, column: str) -> Column:
-        return F.sum(column)
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        return sum_by(self.keys, *layers)

@@ -50,7 +50,7 @@ class OrderLandingStream(StreamJob):
         names = list(ORDER_EXTRACT.columns)
         month = F.coalesce(month_of("ordered_at"), F.lit(UNKNOWN_MONTH))
         rejected_folder = child(self._rejected, f"batch_id={batch_id}")
-        with CsvFiles(batch, self._format) as files:
+        with CsvFiles.open(batch, self._format) as files:
             rows, rejected = files.parse(names, required=names)
             lines = ORDER_EXTRACT.project(rows).withColumn("sale_month", month)
             run_together(

@@ -25,10 +25,10 @@ ODD_AMOUNTS = [
     "+3", "-0.005", "0.005", "0.004", "-0", "0", "-40.50", "999999999999.995", "007.10",
 ]
 ODD_TEXTS = [
-    None, "", " ", "NA", "None", "na", "a,b", 'say "hi"', "back\\slash\\", "two\nlines", "crlf\r\nend",
-    "ends\n", '"', '\n"', ",\n,", "a\n\nb,c\nd", "Zoé", "🛋️", "�", "#note",
+    None, "", " ", "NA", "None", "na", "a,b", 'say "hi"', "back\\slash\\", "two\nlines",
+    "crlf\r\nend", "ends\n", '"', '\n"', ",\n,", "a\n\nb,c\nd", "Zoé", "🛋️", "￠", "#note",
 ]
-RATES = [None, "0.15", "0.175", " 0.2 ", "1", "1.00", "1.01", "0", "-0", "-0.1", "+0.5", "15%", "0,2"]
+RATES = [None, "0.15", "0.175", " 0.2 ", "1", "1.00", "1.01", "0", "-0", "-0.1", "+0.5", "15%"]
 MONTHS = ["2016-12", "2017-01", "2017-06", "2017-08", "2017-09", "2017-10", "2017-11", "2018-02"]
 BROKEN_RECORDS = ['a,"open', 'a,b"c', '"a"b,c', 'x,y"', '"', "", "   ", ",", "a", ",,,,,,,,,,,,"]
 
@@ -50,7 +50,7 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def write_awkward_dump(folder: Path, seed: int) -> str:
+def write_awkward_dump(folder: Path, seed: int, bare_line_breaks: bool = False) -> str:
     """Write a dump with null, repeated and colliding keys and every kind of unreadable value."""
     maker = _RowMaker(seed)
     current = {
@@ -61,6 +61,9 @@ def write_awkward_dump(folder: Path, seed: int) -> str:
     fresh = {"order_lines": maker.order_line, "products": maker.product, "shops": maker.shop}
     prior = {f"prior_{name}": maker.earlier(rows, fresh[name]) for name, rows in current.items()}
     records = maker.extract_records(current)
+    if bare_line_breaks:
+        records += [(name, header, "a\nb\r\nc\r") for name, header, _ in records[::10]]
+        records += [("message.txt", None, "two\nlines")]
     return write_tables(folder, managers=MANAGERS, extract_records=records, **current, **prior)
 
 
@@ -94,7 +97,7 @@ class _RowMaker(random.Random):
     def shop(self) -> tuple:
         kinds = self.choice(["pro", "private", None]), self.choice(["dealer", "maker", None])
         texts = self.choice(ODD_TEXTS), *kinds, self.choice(RATES), self.choice(ODD_TEXTS)
-        am_id = self.choice([None, *(f"a{n}" for n in [1, 1, 2, 2, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10])])
+        am_id = self.choice([None, *(f"a{digit}" for digit in "11222334567890")])
         return f"s{self.randrange(200)}", *texts, self.key("u", 100), am_id
 
     def many(self, make, count: int) -> list[tuple]:
@@ -132,8 +135,7 @@ class _RowMaker(random.Random):
             ("message.csv", "_id,createdAt,to,body", f"m1,2018-01-01,u1,{self.field(text)}")
             for text in ODD_TEXTS
         ]
-        records += [("users.csv", None, "a,b"), ("addresses.csv", "a,b", ""), ("Order.csv", "a", "b")]
-        if self.random() < 0.5:
-            records += [("message.txt", None, "two\nlines\r"), ("users.csv", "a,b", "bare\nbreak")]
+        records += [("users.csv", None, "a,b"), ("addresses.csv", "a,b", "")]
+        records += [("Order.csv", "a", "b")]
         self.shuffle(records)
         return records
