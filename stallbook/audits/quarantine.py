@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stallbook.plans.faults import FAULT_SCHEMA, VALUE_CHECKS, find_faults
+from stallbook.plans.faults import VALUE_CHECKS, find_faults
 from stallbook.plans.marketplace import Marketplace
 from stallbook.storage.files import child
 
@@ -14,6 +14,6 @@ def quarantine_unreadable_values(market: Marketplace, target: str) -> DataFrame:
 
     Each comes with its reason in ``check_name`` and its whole input row in ``record``.
     """
-    folder = child(target, "quarantine")
-    find_faults(market, VALUE_CHECKS).hint("rebalance").write.mode("overwrite").parquet(folder)
-    return market.spark.read.schema(FAULT_SCHEMA).parquet(folder)
+    folder, found = child(target, "quarantine"), find_faults(market, VALUE_CHECKS)
+    found.hint("rebalance").write.mode("overwrite").parquet(folder)
+    return market.spark.read.schema(found.schema).parquet(folder)

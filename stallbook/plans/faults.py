@@ -33,7 +33,7 @@ ORDER_COUNT_CHECKS = (LINE_DATE,)
 
 FAULT_SCHEMA = (
     "check_name string, source_table string, record_key string, column_name string, "
-    "raw_value string, blocks_report boolean, record map<string, string>"
+    "raw_value string, blocks_report boolean"
 )
 
 
@@ -67,9 +67,12 @@ def fault_table(spark: SparkSession, target: str) -> MonthTable:
 
 
 def write_faults(market: Marketplace, target: str) -> None:
-    """Replace the reporting month's side output by the faults of this dump."""
-    table = fault_table(market.spark, target)
-    written = table.replace_month(find_faults(market).hint("rebalance"), market.config.month)
+    """Replace the reporting month's side output by the faults of this dump.
+
+    It leaves out the whole records, so that every run need not read every column.
+    """
+    table, found = fault_table(market.spark, target), find_faults(market).drop("record")
+    written = table.replace_month(found.hint("rebalance"), market.config.month)
     if written.rows:
         logger.info("Listed %d faults in %s", written.rows, table.path)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stallbook.config import DEFAULT_CONFIG, ReportConfig
 from stallbook.plans import faults, kpis, listings, run_calendar, sales, scorecard
 from stallbook.plans.marketplace import Marketplace
-from stallbook.storage.scratch import new_scratch_folder
+from stallbook.session import run_together
+from stallbook.storage.scratch import checkpoint, new_scratch_folder
 
 
 def shop_scorecard(
@@ -23,9 +24,16 @@ def shop_scorecard(
     default a scratch folder.
     """
     market = Marketplace.read(spark, data_dir, config)
-    faults.write_faults(market, side_outputs or new_scratch_folder(spark, "scorecard"))
     faults.enforce(market)
-    return scorecard.shop_scorecard(market)
+    target = side_outputs or new_scratch_folder(spark, "scorecard")
+    rows, _ = run_together(
+        spark,
+        [
+            lambda: checkpoint(scorecard.unordered_scorecard(market)),
+            lambda: faults.write_faults(market, target),
+        ],
+    )
+    return scorecard.sort_by_first_listing(rows)
 
 
 def shop_report(

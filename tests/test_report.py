@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook import Marketplace
+from stallbook.audits.quarantine import quarantine_unreadable_values
 from stallbook.errors import DuplicateKeyError, MissingColumnError, UnreadableValueError
 from stallbook.plans import faults, kpis, queries, scorecard
+from stallbook.sources.tables import TABLE_COLUMNS
 from tests.support.awkward import write_tables
 from tests.support.compare import bag, in_order
 from tests.support.example import CONFIG, REPORT_ROWS, ROWS, example, listing, sale
@@ -92,11 +94,18 @@ def test_scorecard_lists_what_it_leaves_out(spark, tmp_path, target):
     result = queries.shop_scorecard(spark, folder, CONFIG, side_outputs=target)
     assert [row.shop_id for row in result.collect()] == ["s2", "s4", "s3", "s7"]
     listed = faults.fault_table(spark, target).read("2018-01")
-    assert bag(listed.select("check_name", "raw_value", "blocks_report", "record.sku")) == bag(
-        [("repeated_shop", "s1", True, None), ("line_amount", "oops", False, "k1")]
+    assert bag(listed.select("check_name", "record_key", "raw_value", "blocks_report")) == bag(
+        [("repeated_shop", "s1", "s1", True), ("line_amount", "o7", "oops", False)]
     )
 
 
+def test_quarantine_keeps_whole_rows_and_is_replaced_by_a_rerun(spark, target):
+    (kept,) = quarantine_unreadable_values(example(spark), target).collect()
+    whole_row = dict(zip(TABLE_COLUMNS["order_lines"], ROWS["order_lines"][7], strict=True))
+    assert (kept.check_name, kept.record) == ("line_amount", whole_row)
+    assert quarantine_unreadable_values(example(spark, order_lines=[sale()]), target).isEmpty()
+
+
 def test_a_table_without_a_needed_column_can_be_refused(spark, target):
     example(spark).shops.drop("am_id").write.parquet(f"{target}/shops.parquet")
     with pytest.raises(MissingColumnError, match="am_id"):
