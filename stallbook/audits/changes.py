@@ -9,6 +9,7 @@ from stallbook.functions.amounts import total_or_zero
 from stallbook.operators.frames import sum_by
 from stallbook.operators.keys import where_filled
 from stallbook.plans.marketplace import Marketplace
+from stallbook.plans.scorecard import unordered_scorecard
 
 
 def order_dump_diff(prior: Marketplace, current: Marketplace) -> DataFrame:
@@ -49,6 +50,22 @@ def month_restatement(prior: Marketplace, current: Marketplace) -> DataFrame:
     )
 
 
+def scorecard_restatement(prior: Marketplace, current: Marketplace) -> DataFrame:
+    """The shops, managed in both dumps, whose listings or GMV of the reporting month differ.
+
+    For a month that is already closed, these are the published rows that no longer hold.
+    """
+    figures = ["listings_m", "gmv_m"]
+    before = unordered_scorecard(prior).select("shop_id", *figures)
+    before = before.withColumnsRenamed({figure: f"prior_{figure}" for figure in figures})
+    return (
+        unordered_scorecard(current)
+        .join(before, "shop_id")
+        .where(F.struct(*figures) != F.struct(*before.columns[1:]))
+        .select("shop_id", "manager", "prior_listings_m", "listings_m", "prior_gmv_m", "gmv_m")
+    )
+
+
 def shop_portfolio_moves(prior: Marketplace, current: Marketplace) -> DataFrame:
     """The shops that the report ``gained``, that ``moved`` manager, or that it lost.
 

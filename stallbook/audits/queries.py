@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.audits import changes, extracts, links, profile, quarantine
+from stallbook.audits import changes, coverage, extracts, links, profile, quarantine
 from stallbook.config import DEFAULT_CONFIG, ReportConfig
+from stallbook.periods import day_in
 from stallbook.plans.faults import REPEATED_SHOP, enforce
 from stallbook.plans.marketplace import Marketplace, read_both_dumps
 from stallbook.plans.shops import explain_repeated_shops
@@ -97,3 +100,25 @@ def shop_portfolio_moves(
 ) -> DataFrame:
     """The shops that entered the report, left it or changed manager since the prior dump."""
     return changes.shop_portfolio_moves(*read_both_dumps(spark, data_dir, config))
+
+
+def scorecard_restatement(
+    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The managed shops whose figures for the last closed month have moved since the prior dump."""
+    closed = replace(config, run_date=day_in(config.previous_month, config.cutoff_day))
+    return changes.scorecard_restatement(*read_both_dumps(spark, data_dir, closed))
+
+
+def gmv_reconciliation(
+    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Why the report's GMV column does not add up to the marketplace's GMV of the month."""
+    return coverage.gmv_reconciliation(Marketplace.read(spark, data_dir, config))
+
+
+def manager_lookup_audit(
+    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Misspelt names and repeated ids in the manager lookup, with the shops that each one hides."""
+    return coverage.manager_lookup_audit(Marketplace.read(spark, data_dir, config))

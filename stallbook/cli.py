@@ -66,7 +66,8 @@ _ARGUMENTS = {
     "--also-land": {"nargs": "+", "default": (), "help": "extracts to land besides the report's"},
     "--lookup": {"help": "ISO-8859-1 manager lookup (default: AM_id.csv in the source)"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
-    "--files-per-batch": {"type": int},
+    "--files-per-batch": {"type": int, "help": "leave further files to the next batch"},
+    "--state-partitions": {"type": int, "help": "fixed by the first run (default: one per core)"},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
 _REPORT = ["--managers", "--run-date", "--cutoff-day", "--listed-statuses", "--net-line-statuses"]
@@ -130,7 +131,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         return read_table(spark, args.tables, table, verify=True)
 
     job = STREAMS[args.job](Marketplace(spark, _config(args), open_table), args.target)
-    job.start(args.every).awaitTermination()
+    job.start(args.every, args.state_partitions).awaitTermination()
     job.read().show()
 
 
@@ -154,7 +155,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     net_lines: ["tables", "target", *_REPORT],
     merge_products: ["tables", "target"],
     land_orders: ["source", "target", *_STREAM],
-    stream: ["job", "tables", "target", *_REPORT, *_STREAM],
+    stream: ["job", "tables", "target", *_REPORT, *_STREAM, "--state-partitions"],
     query: ["name", "tables", *_REPORT, "--strict", "--output"],
 }
 

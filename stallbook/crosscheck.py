@@ -19,33 +19,33 @@ from stallbook.plans.marketplace import PRIOR_PREFIX
 
 _TERMS = Path(__file__).parent / "plans" / "sql" / "terms"
 _USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
-_DUMPED_TABLES = ("order_lines", "products", "shops")
+_PRIOR_DUMP = {t: f"SELECT * FROM {PRIOR_PREFIX}{t}" for t in ("order_lines", "products", "shops")}
 
 
-def crosscheck_sql(query: Callable) -> str | None:
+def crosscheck_sql(query: Callable, *term_folders: Path) -> str | None:
     """The complete SQL for a query function, or ``None`` if SQL cannot state its result."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return with_terms(file.read_text("utf-8")) if file.exists() else None
+    return with_terms(file.read_text("utf-8"), *term_folders) if file.exists() else None
 
 
-def with_terms(sql: str) -> str:
-    """A statement preceded by the terms that it uses, and by those that they use."""
-    return with_tables(sql, _terms_of(sql))
+def with_terms(sql: str, *term_folders: Path) -> str:
+    """A statement preceded by the terms that it uses, shared or from ``term_folders``."""
+    files = {file.stem: file for folder in (_TERMS, *term_folders) for file in folder.glob("*.sql")}
+
+    def terms_of(text: str) -> dict[str, str]:
+        terms = {}
+        for name in (name for line in _USES.findall(text) for name in line.split(", ")):
+            definition = files[name.removeprefix(PRIOR_PREFIX)].read_text("utf-8")
+            if name.startswith(PRIOR_PREFIX):
+                terms[name] = with_tables(definition, _PRIOR_DUMP | terms_of(definition))
+            else:
+                terms |= {**terms_of(definition), name: definition}
+        return terms
+
+    return with_tables(sql, terms_of(sql))
 
 
 def with_tables(sql: str, tables: dict[str, str]) -> str:
     """A statement in which the given names stand for the given queries."""
     definitions = ",\n".join(f"{name} AS (\n{query}\n)" for name, query in tables.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{sql}\n)" if tables else sql
-
-
-def _terms_of(sql: str) -> dict[str, str]:
-    terms = {}
-    for name in (name for line in _USES.findall(sql) for name in line.split(", ")):
-        definition = (_TERMS / f"{name.removeprefix(PRIOR_PREFIX)}.sql").read_text("utf-8")
-        if name.startswith(PRIOR_PREFIX):
-            prior = {table: f"SELECT * FROM {PRIOR_PREFIX}{table}" for table in _DUMPED_TABLES}
-            terms[name] = with_tables(with_terms(definition), prior)
-        else:
-            terms |= {**_terms_of(definition), name: definition}
-    return terms

@@ -54,18 +54,18 @@ def seller_lapse_model(market: Marketplace) -> Prediction:
 def seller_gmv_forecast(market: Marketplace) -> Prediction:
     """Each active seller's expected GMV in the reporting month, as a target for the scorecard.
 
-    The forecast weighs the last month, its second half and the month before. The weights are
-    fitted under Huber loss, so that one freak month of a large seller does not set them for all.
-    The baseline repeats the last month.
+    A regression weighs the last month, its second half and the month before. It is fitted under
+    Huber loss, so that one freak month does not set the weights for all. The baseline repeats the
+    last month. The forecast is the mean of the two, which halves the harm when a dominant seller
+    breaks with the pattern that the regression learnt from them.
     """
     training, scoring = _outlooks(market)
     features = [F.col("gmv_prev_m"), F.col("gmv_late_prev_m"), F.col("gmv_2")]
-    if training.where((F.col("gmv_m") != 0) & (F.col("gmv_prev_m") != 0)).isEmpty():
-        expected = F.col("gmv_prev_m").cast("double")
-    else:
+    expected = F.col("gmv_prev_m").cast("double")
+    if not training.where((F.col("gmv_m") != 0) & (F.col("gmv_prev_m") != 0)).isEmpty():
         regression = LinearRegression(labelCol="gmv_m", loss="huber", fitIntercept=False, tol=1e-5)
         model = regression.fit(training.withColumn("features", feature_vector(features)))
-        expected = linear_score(model, features)
+        expected = (expected + linear_score(model, features)) / 2
     forecast = F.greatest(expected, F.lit(0.0)).alias("forecast_gmv")
     rows = scoring.select("seller_id", "gmv_prev_m", "gmv_m", forecast)
     errors = (F.sum(F.abs(F.col(c) - F.col("gmv_m"))) for c in ("forecast_gmv", "gmv_prev_m"))

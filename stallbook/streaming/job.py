@@ -7,9 +7,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from stallbook.session import session_settings
 from stallbook.sources.tables import table_schema
 from stallbook.storage.files import child
 
+# State grows with the data, so it is kept on disk, not on the heap, unless the session says so.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arrivals_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of the files that appear under a folder. Further files wait for the next batch."""
@@ -31,9 +40,12 @@ class StreamJob(ABC):
 
     Started again on the same target, it resumes where it stopped. Spark may then hand over the last
     batch a second time, so :meth:`write_batch` must give the same tables when repeated.
+
+    Attributes:
+        keeps_state: Whether the stream is an aggregate, whose batches are the rows that changed.
     """
 
-    output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
@@ -51,18 +63,32 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"5 minutes"``, or else until all present files are done."""
+    def start(
+        self, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run at an interval such as ``"5 minutes"``, or else until all present files are done.
+
+        The first start fixes the number of ``state_partitions`` for good. Each costs a commit in
+        every batch, so the default is one per core of the cluster.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", child(self.target, "progress"))
-            .trigger(**trigger)
-            .foreachBatch(self.write_batch)
-            .start()
-        )
+        with session_settings(self.spark, self._state_settings(state_partitions)):
+            return (
+                self.stream()
+                .writeStream.outputMode("update" if self.keeps_state else "append")
+                .option("checkpointLocation", child(self.target, "progress"))
+                .trigger(**trigger)
+                .foreachBatch(self.write_batch)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Take in all files that have arrived since the last run, and stop."""
         self.start().awaitTermination()
+
+    def _state_settings(self, partitions: int | None) -> dict[str, str]:
+        if not self.keeps_state:
+            return {}
+        store = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
+        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        return {**store, "spark.sql.shuffle.partitions": str(partitions)}

@@ -44,7 +44,7 @@ class TotalsJob(StreamJob):
 class SellerGmvStream(TotalsJob):
     """Every seller's sales and GMV per month. A batch stores only the totals that it moved."""
 
-    output_mode = "update"
+    keeps_state = True
     table_type = UpsertTable
     schema = "seller_id string, sale_month string, line_count bigint, gmv decimal(18,2)"
     keys = ("seller_id", "sale_month")
@@ -56,7 +56,7 @@ class SellerGmvStream(TotalsJob):
 class ShopListingsStream(TotalsJob):
     """Every shop's first and last listing and its listing counts, as on the scorecard."""
 
-    output_mode = "update"
+    keeps_state = True
     table_type = UpsertTable
     schema = (
         "shop_id string, first_listed_at string, last_listed_at string, listings_m bigint, "
@@ -76,7 +76,7 @@ class OrderCountStream(TotalsJob):
     every line, whereas an aggregate first reduces a huge order to one row per task.
     """
 
-    output_mode = "update"
+    keeps_state = True
     table_type = TotalsTable
     schema = "report_month string, order_count bigint"
     keys = ("report_month",)

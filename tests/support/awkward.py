@@ -35,7 +35,7 @@ BROKEN_RECORDS = ['a,"open', 'a,b"c', '"a"b,c', 'x,y"', '"', "", "   ", ",", "a"
 MANAGERS = [
     ("a1", "Ada"), ("a2", "Zoé"), ("a3", "Ben"), ("a4", "Ada"), ("a5", "Zoe"), ("a6", "Ben "),
     ("a7", "Ada"), ("a7", "Ben"), ("a8", "Zoé"), ("a8", "Zoé"), ("a9", None), (None, "Ben"),
-    (None, None), ("NA", 'Łucja, "L"\n🙂'), ("a1", "Other"),
+    (None, None), ("NA", 'Łucja, "L"\n🙂'), ("a1", "Other"), ("#\r", " a\r\n\x85\\"),
 ]
 
 
@@ -136,6 +136,6 @@ class _RowMaker(random.Random):
             for text in ODD_TEXTS
         ]
         records += [("users.csv", None, "a,b"), ("addresses.csv", "a,b", "")]
-        records += [("Order.csv", "a", "b")]
+        records += [("Order.csv", "a", "b"), ("users.csv", "", "a"), ("users.csv", '"a,b"', "c,d")]
         self.shuffle(records)
         return records

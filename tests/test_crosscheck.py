@@ -4,7 +4,8 @@ import pytest
 
 from stallbook.catalog import named_queries
 from stallbook.crosscheck import crosscheck_sql
-from tests.support.compare import AS_IF_HUGE, assert_matches_sql, settings
+from stallbook.session import session_settings
+from tests.support.compare import AS_IF_HUGE, assert_matches_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
@@ -40,7 +41,7 @@ def test_on_the_sample_dump(spark, sample_dump, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_rows_with_shuffle_joins_in_a_far_time_zone(spark, awkward_dump, name):
-    with settings(spark, AS_IF_HUGE | {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+    with session_settings(spark, AS_IF_HUGE | {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
         check(spark, name, awkward_dump)
 
 

@@ -9,10 +9,11 @@ import pytest
 from stallbook.errors import DataQualityError
 from stallbook.functions.csv_text import NULL_TOKENS
 from stallbook.operators import broadcast
+from stallbook.session import session_settings
 from stallbook.sources import csv_files, multi_line
 from stallbook.sources.csv_files import CsvFiles
 from stallbook.sources.text_files import TextFormat
-from tests.support.compare import AS_IF_HUGE, bag, settings
+from tests.support.compare import AS_IF_HUGE, bag
 
 
 def read(spark, folder, columns, required=(), text_format=TextFormat()):
@@ -22,7 +23,7 @@ def read(spark, folder, columns, required=(), text_format=TextFormat()):
 
 
 def tiny_splits(spark, size):
-    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
 
 
 @pytest.mark.parametrize(
@@ -43,7 +44,7 @@ def test_any_text_survives_wherever_the_file_is_split(
         csv.writer(file, lineterminator=ending, quoting=quoting).writerows([list("abc"), *rows])
 
     monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", broadcast_limit)
-    with tiny_splits(spark, 97), settings(spark, AS_IF_HUGE):
+    with tiny_splits(spark, 97), session_settings(spark, AS_IF_HUGE):
         found, rejected = read(spark, tmp_path, list("abc"))
     assert found == bag([value or None for value in row] for row in rows)
     assert not rejected

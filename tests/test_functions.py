@@ -8,7 +8,8 @@ from stallbook import ReportConfig
 from stallbook.functions import amounts, dates, display
 from stallbook.operators.frames import literal_rows
 from stallbook.periods import month_range, month_reported_on, shift_month
-from tests.support.compare import in_order, settings
+from stallbook.session import session_settings
+from tests.support.compare import in_order
 
 
 def evaluate(spark, inputs, expression, kind="string"):
@@ -17,7 +18,7 @@ def evaluate(spark, inputs, expression, kind="string"):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_sql_mode(spark, request):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield spark
 
 

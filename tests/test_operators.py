@@ -13,12 +13,13 @@ from stallbook.operators.frames import literal_rows
 from stallbook.operators.joins import join_asof, join_lookup
 from stallbook.operators.keys import keep_first_per_key
 from stallbook.operators.ranking import number_rows, running_totals
-from tests.support.compare import AS_IF_HUGE, bag, final_plan, in_order, settings
+from stallbook.session import session_settings
+from tests.support.compare import AS_IF_HUGE, bag, final_plan, in_order
 
 
 @pytest.fixture(autouse=True)
 def as_if_huge(spark):
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

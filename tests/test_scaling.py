@@ -10,8 +10,9 @@ from stallbook.analytics import managers, products, shops
 from stallbook.audits import links
 from stallbook.config import DEFAULT_CONFIG
 from stallbook.plans import kpis, scorecard
+from stallbook.session import session_settings
 from stallbook.sources.tables import TABLE_COLUMNS
-from tests.support.compare import AS_IF_HUGE, final_plan, settings
+from tests.support.compare import AS_IF_HUGE, final_plan
 from tests.support.example import example
 
 ROWS = 60_000
@@ -47,7 +48,7 @@ def lopsided(spark, tmp_path_factory):
 
 def test_scorecard_scans_each_table_once_pruned_and_filtered(spark, sample_dump):
     market = Marketplace.read(spark, sample_dump, DEFAULT_CONFIG)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(scorecard.shop_scorecard(market))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert len(scans) == 4
@@ -58,7 +59,7 @@ def test_scorecard_scans_each_table_once_pruned_and_filtered(spark, sample_dump)
 
 
 def test_matches_of_a_hot_sku_are_counted_without_forming_the_pairs(spark, lopsided):
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         lines_sold = dict(kpis.recent_listing_sales(lopsided).collect())
     third = ROWS // 3
     assert lines_sold == {"Ada": third * third + third * third + third, "Zoé": 0, "Ben": 0}
@@ -78,7 +79,7 @@ def test_matches_of_a_hot_sku_are_counted_without_forming_the_pairs(spark, lopsi
     ],
 )
 def test_the_partition_of_a_hot_key_is_split(spark, lopsided, analysis, hot_keys):
-    with settings(spark, AS_IF_HUGE | SMALL_SKEW):
+    with session_settings(spark, AS_IF_HUGE | SMALL_SKEW):
         plan = final_plan(analysis(lopsided))
     assert set(re.findall(r"Join\(skew=true\) \[coalesce\((\w+)#", plan)) == hot_keys
     assert not re.search("Broadcast|Cartesian|Python", plan)
