@@ -79,7 +79,7 @@ def stays_in_quote(line: Column) -> Column:
 
 def closes_quote(line: Column) -> Column:
     """Whether the line, taken to start inside a quoted field, completes the record."""
-    return line.rlike(rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+    return line.contains('"') & line.rlike(rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
 
 
 def _commas(text: Column) -> Column:

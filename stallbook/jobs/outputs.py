@@ -42,7 +42,7 @@ class Outputs:
     def state(self, month: str) -> str | None:
         """How far the month's last publication got; ``None`` if there was none.
 
-        The report and the histories are sure to come from the same run only if it is ``FINISHED``.
+        While it is ``STARTED``, the report may come from a later run than the histories.
         """
         entries = list_names(self.spark, self._log(month))
         return entries[-1].partition("-")[2] if entries else None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stallbook.storage.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 64
 
@@ -26,6 +26,6 @@ def checkpoint_and_measure(rows: DataFrame, *metrics: Column) -> tuple[DataFrame
     return kept, seen.get
 
 
-def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, size_in_bytes: float) -> DataFrame:
     """The rows marked for broadcast if they fit; otherwise they are left to a shuffle join."""
     return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows

@@ -2,8 +2,8 @@
 
 Spark's own reader binds all files to the first header by position, reads a file with multi-line
 fields in one task, and repairs broken quoting silently. This one reads splits of text, binds each
-file's columns by its own header, and sets aside what it cannot place. The text is not shuffled
-unless there are too many multi-line records to broadcast their positions.
+file's columns by its own header, and sets aside what it cannot place. One-line records go from the
+scan to the output without a shuffle, as long as the small side tables fit in a broadcast.
 """
 
 from __future__ import annotations
@@ -81,7 +81,8 @@ class CsvFiles:
         """Lay the records out under the header names in ``columns``.
 
         A column that a file's header lacks is null there, unless it is ``required``: then the
-        file's records are rejected. Short records are padded with nulls.
+        file's records are rejected. Short records are padded with nulls. Where a header repeats a
+        name, the first column of that name is taken.
         """
         record = F.col("record_text")
         fits = count_fields(record) <= F.col("width")

@@ -18,7 +18,7 @@ from stallbook.session import run_together
 from stallbook.sources.csv_files import CsvFiles
 from stallbook.sources.tables import Extract
 from stallbook.sources.text_files import TextFormat
-from stallbook.storage.files import child, exists
+from stallbook.storage.files import child, exists, is_complete, write_marked
 from stallbook.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
@@ -65,8 +65,8 @@ class LandingZone:
     def table(self, name: str) -> DataFrame:
         """A landed extract, with its header names as column names."""
         folder = self._folder("tables", name)
-        if not exists(self.spark, folder):
-            raise FileNotFoundError(f"{name} has never been landed in {self.path}")
+        if not is_complete(self.spark, folder):
+            raise FileNotFoundError(f"there is no complete copy of {name} in {self.path}")
         return self.spark.read.parquet(folder)
 
     def rejected(self, name: str) -> DataFrame:
@@ -77,12 +77,12 @@ class LandingZone:
         """Replace the extract's table by the file, or folder of files, at ``source``.
 
         A name ending in ``.txt`` lands one line per row; any other is read as CSV. If there is no
-        file, the older copy stays. Any other failure is raised.
+        file, or only empty ones, the older copy stays. Any other failure is raised.
         """
         name, text_format = extract.name, TextFormat(extract.encoding, self.line_ending)
         found = exists(self.spark, source)
         lines = text_format.read_lines(self.spark.read, source) if found else None
-        if lines is None or not lines.inputFiles():
+        if lines is None or lines.isEmpty():
             logger.warning("Extract %s is missing at %s", name, source)
             return Outcome(name, "missing")
         if name.endswith(".txt"):
@@ -92,7 +92,7 @@ class LandingZone:
                 rows, rejected_rows = self._land_csv(extract, files)
         stored = self.spark.read.schema(rows.schema).parquet(self._folder("tables", name))
         outcome = Outcome(name, "loaded", stored.count(), rejected_rows)
-        logger.info("%s", outcome)
+        logger.log(logging.WARNING if rejected_rows else logging.INFO, "%s", outcome)
         return outcome
 
     def land_all(self, extracts: Iterable[Extract], source: str) -> list[Outcome]:
@@ -133,8 +133,7 @@ class LandingZone:
 
     def _replace(self, area: str, name: str, rows: DataFrame) -> int:
         seen = Observation()
-        counted = rows.observe(seen, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").parquet(self._folder(area, name))
+        write_marked(rows.observe(seen, F.count("*").alias("rows")), self._folder(area, name))
         return seen.get["rows"]
 
     def _folder(self, area: str, name: str) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.csv_text import closes_quote, opens_quote, stays_in_quote
 from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
 from stallbook.sources.text_files import SPLIT
+from stallbook.storage.scratch import checkpoint
 
 # Quotes further apart than this are two stray ones, not the ends of one field.
 MAX_RECORD_LINES = 1_000_000
@@ -25,24 +26,34 @@ MAX_RECORD_LINES = 1_000_000
 def join_long_records(lines: DataFrame, separator: str) -> DataFrame:
     """Merge the lines of each multi-line record into its first one; other lines pass unchanged.
 
-    ``lines`` has the columns ``source_file``, ``split_start``, ``line_number`` and ``text``.
+    ``lines`` has the columns ``source_file``, ``split_start``, ``line_number`` and ``text``. A line
+    that may start or end such a record shows it by its text, and only those lines are shuffled. The
+    bulk is merely checked against the positions of middle lines, which are far fewer.
     """
-    members, measures = checkpoint_and_measure(_lines_of_long_records(lines))
-    members = broadcast_if_small(members, measures["bytes"])
-    marked = lines.join(members, ["source_file", "line_number"], "left")
+    text, place, is_middle = F.col("text"), ["source_file", "line_number"], F.col("is_middle")
+    members, measures = checkpoint_and_measure(
+        _lines_of_long_records(lines),
+        F.zeroifnull(F.avg(is_middle.cast("int"))).alias("middle_share"),
+    )
+    middle_bytes = measures["bytes"] * measures["middle_share"]
+    middles = broadcast_if_small(members.where(is_middle), middle_bytes)
+
+    is_end = opens_quote(text) | closes_quote(text)
+    parts, bulk = lines.where(is_end).join(members, place, "left"), lines.where(~is_end)
+    if middle_bytes:
+        parts, bulk = parts.union(bulk.join(middles, place)), bulk.join(middles, place, "anti")
+
     pieces = F.sort_array(F.collect_list(F.struct("line_number", "text")))
-    text = F.array_join(pieces["text"], separator)
-    joined = (
-        marked.where(F.col("first_line").isNotNull())
-        .groupBy("source_file", F.col("first_line").alias("starts_at"))
-        .agg(F.min("split_start").alias("split_start"), text.alias("text"))
-        .withColumnRenamed("starts_at", "line_number")
+    start = F.coalesce("first_line", "line_number").alias("start")
+    merged = parts.groupBy("source_file", start).agg(
+        F.min("split_start").alias("split_start"),
+        F.array_join(pieces["text"], separator).alias("text"),
     )
-    return marked.where(F.col("first_line").isNull()).drop("first_line").unionByName(joined)
+    return bulk.unionByName(checkpoint(merged.withColumnRenamed("start", "line_number")))
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """``(source_file, line_number, first_line)`` for every line of a multi-line record."""
+    """Every line of a multi-line record, with the record's ``first_line`` and ``is_middle``."""
     text, opens, closes = F.col("text"), F.col("opens"), F.col("closes")
     in_split = Window.partitionBy(*SPLIT).orderBy("line_number")
     in_file = Window.partitionBy("source_file").orderBy("split_start")
@@ -72,12 +83,14 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     flipped_entry = (F.col("on_entry") + F.lag("flips", 1, 0).over(in_split)) % 2
     starts_inside = F.coalesce(F.lag("inside").over(in_split), flipped_entry) == 1
     previous_turn = F.coalesce(F.lag("line_number").over(in_split), "turn_before_split")
+    first, line, last = F.col("first_line"), F.col("line_number"), F.col("last_line")
     return (
         turns.join(entries, SPLIT)
         .withColumn("first_line", F.when(starts_inside & closes, previous_turn))
-        .where(F.col("line_number") - F.col("first_line") < MAX_RECORD_LINES)
-        .withColumn("line_number", F.explode(F.sequence("first_line", "line_number")))
-        .select("source_file", "line_number", "first_line")
+        .withColumnRenamed("line_number", "last_line")
+        .where(last - first < MAX_RECORD_LINES)
+        .withColumn("line_number", F.explode(F.sequence(first, last)))
+        .select("source_file", line, first, ((first < line) & (line < last)).alias("is_middle"))
     )
 
 

@@ -1,10 +1,10 @@
-"""The few questions about files that the DataFrame API cannot ask."""
+"""Paths and folders, through Hadoop, so that any URI that Spark can reach will do."""
 
 from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, name: str) -> str:
@@ -38,3 +38,14 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it. An existing file is an error."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def write_marked(rows: DataFrame, folder: str) -> None:
+    """Store the rows as the folder's content, and mark it once they are all there."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("overwrite").parquet(folder)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the last :func:`write_marked` to the folder ran to its end."""
+    return exists(spark, child(folder, "_SUCCESS"))

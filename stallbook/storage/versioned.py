@@ -19,10 +19,9 @@ from pyspark.sql.types import StructType
 from stallbook.operators.frames import no_rows, stack, sum_by
 from stallbook.operators.joins import join_lookup
 from stallbook.operators.keys import keep_first_per_key
-from stallbook.storage.files import child, exists, list_names
+from stallbook.storage.files import child, is_complete, list_names, write_marked
 
 _FOLDER_NAME = "([0-9]{12})-(full|changes)"
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Version(NamedTuple):
@@ -69,7 +68,7 @@ class SnapshotTable:
         live = []
         for version in reversed(self._versions()):
             in_range = before is None or version.number < before
-            if in_range and exists(self.spark, child(version.folder, "_SUCCESS")):
+            if in_range and is_complete(self.spark, version.folder):
                 live.append(version)
                 if version.is_full:
                     break
@@ -78,9 +77,10 @@ class SnapshotTable:
     def _open(self, version: _Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(version.folder)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.select(*self.columns).write.mode("overwrite").option(_MARK_COMPLETE, "true")
-        writer.parquet(child(self.path, f"{version:012d}-{kind}"))
+    def _write(self, rows: DataFrame, version: int, kind: str) -> _Version:
+        folder = child(self.path, f"{version:012d}-{kind}")
+        write_marked(rows.select(*self.columns), folder)
+        return _Version(version, kind == "full", folder)
 
 
 class KeyedTable(SnapshotTable, ABC):
@@ -111,12 +111,10 @@ class KeyedTable(SnapshotTable, ABC):
 
     def update(self, changes: DataFrame, version: int) -> None:
         """Apply ``changes``, which hold at most one row per key."""
-        live = self._live_versions(before=version)
-        if len(live) < self.compact_every:
-            self._write(changes, version, "changes")
-        else:
-            layers = [changes.select(self.columns), *map(self._open, live)]
-            self.replace(self._merge(layers), version)
+        earlier = self._live_versions(before=version)
+        stored = self._write(changes, version, "changes")
+        if len(earlier) >= self.compact_every:
+            self.replace(self._merge([self._open(each) for each in (stored, *earlier)]), version)
 
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) < 2:

@@ -10,7 +10,7 @@ from stallbook.operators.joins import join_lookup
 from stallbook.plans.kpis import count_matches_by_manager
 from stallbook.plans.marketplace import Marketplace
 from stallbook.storage.files import child
-from stallbook.storage.scratch import cached
+from stallbook.storage.scratch import checkpoint
 from stallbook.storage.versioned import TotalsTable
 from stallbook.streaming.totals import TotalsJob
 
@@ -43,9 +43,9 @@ class RecentListingSalesStream(TotalsJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(sum_by(self._counts.keys, batch)) as new:
-            self._counts.update(new, batch_id)
-            self.table.update(self._added(new, self._counts.history(before=batch_id)), batch_id)
+        new = checkpoint(sum_by(self._counts.keys, batch))
+        self._counts.update(new, batch_id)
+        self.table.update(self._added(new, self._counts.history(before=batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         return sum_by(self.keys, self.table.history(), self.market.reported_managers)

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import re
 
 import pytest
 
@@ -66,6 +67,35 @@ def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
     assert rejected == bag((line, "broken_quoting", text) for line, text in broken.items())
 
 
+def read_in_sequence(text, width):
+    """The plain way to read a file: record after record, skipping one line where none fits."""
+    field = r'"(?:[^"]|"")*"|[^,"\r\n]*'
+    record = re.compile(rf"((?:{field})(?:,(?:{field}))*)\r?\n")
+    rows, reasons, position = [], [], 0
+    while position < len(text):
+        found = record.match(text, position)
+        position = found.end() if found else text.index("\n", position) + 1
+        if not found:
+            reasons.append("broken_quoting")
+        elif found[1].strip(" "):
+            values = [value or None for value in next(csv.reader([found[1]]))]
+            if len(values) > width:
+                reasons.append("surplus_fields")
+            else:
+                rows.append(values + [None] * (width - len(values)))
+    return bag(rows), sorted(reasons)
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_noise_read_in_splits_equals_noise_read_in_sequence(spark, tmp_path, seed):
+    pieces = ["a", " ", ",", ",", '"', '"', ',"', '",', "\n", "\n", "\n", "\r\n", "\r"]
+    noise = "".join(random.Random(seed).choices(pieces, k=12_000)) + "\n"
+    (tmp_path / "one.csv").write_bytes(f"a,b,c\n{noise}".encode())
+    with tiny_splits(spark, 211):
+        found, rejected = read(spark, tmp_path, list("abc"))
+    assert (found, sorted(reason for _, reason, _ in rejected)) == read_in_sequence(noise, 3)
+
+
 def test_quotes_too_far_apart_do_not_swallow_the_records_between(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(multi_line, "MAX_RECORD_LINES", 5)
     (tmp_path / "one.csv").write_text('a\n"open\n' + "x\n" * 4 + 'close"\n')

@@ -1,6 +1,7 @@
 """Landing and the daily job. All file contents, corrupted or not, are made up for the tests."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -45,6 +46,16 @@ def test_an_unreadable_file_stops_the_run_and_spares_the_older_copy(spark, tmp_p
     assert bag(LandingZone(spark, target).table(name)) == older
 
 
+def test_a_half_written_table_is_not_served_until_it_is_landed_again(spark, tmp_path, target):
+    source, zone = deliver(tmp_path / "source", {"a.csv": "x\n1\n"}), LandingZone(spark, target)
+    ingest_extracts(spark, source, target, ["a.csv"])
+    Path(target, "tables", "a.csv", "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError):
+        zone.table("a.csv")
+    ingest_extracts(spark, source, target, ["a.csv"])
+    assert in_order(zone.table("a.csv")) == [("1",)]
+
+
 @pytest.mark.parametrize("name", ["", "..", "../elsewhere.csv"])
 def test_an_extract_name_cannot_lead_out_of_its_folder(spark, tmp_path, target, name):
     with pytest.raises(ValueError):

@@ -71,6 +71,7 @@ def test_stream_ends_at_the_batch_result(spark, awkward_dump, tmp_path, target,
         market.open_table(name).repartition(3).write.parquet(str(tmp_path / name))
     streams = arrivals(spark, tmp_path, *names, files_per_batch=1)
     job = job_type(market.with_tables(**streams), target)
+    job.table.compact_every = 2
     catch_up_after_crash(job, in_batch=1)
     assert job.table.next_version() == 3
     assert bag(job.read()) == bag(exact(awkward_dump, "manager_kpis", BATCH_RESULTS[job_type]))
