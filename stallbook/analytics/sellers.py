@@ -33,6 +33,7 @@ def top_unmanaged_sellers(market: Marketplace, places: int = 100) -> DataFrame:
         .orderBy(*order)
         .limit(places)
     )
+    # The window sees only the rows that the limit kept.
     return best.select(
         "seller_id",
         F.row_number().over(Window.orderBy(*order)).alias("place"),
@@ -59,7 +60,8 @@ def seller_cancellation_rates(market: Marketplace) -> DataFrame:
         )
     )
     months = paid.groupBy("sale_month").agg(lost_rate.alias("market_rate"))
-    return join_lookup(sellers, months, ["sale_month"])
+    # Four-digit years allow 108,000 months at most, so this side is small whatever the data.
+    return join_lookup(sellers, F.broadcast(months), ["sale_month"])
 
 
 def seller_growth_accounting(market: Marketplace) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import join_lookup
+from stallbook.operators.frames import stack
 from stallbook.storage.scratch import checkpoint
 
 
@@ -59,18 +59,21 @@ def running_totals(
         .select(
             *groups,
             "_range",
-            *(F.sum(name).over(earlier_ranges).alias(f"_before_{name}") for name in totals),
-            *(F.sum(name).over(whole_group).alias(f"{name}_overall") for name in totals),
+            *(F.zeroifnull(F.sum(name).over(earlier_ranges)).alias(name) for name in totals),
+            *(F.zeroifnull(F.sum(n).over(whole_group)).alias(f"{n}_overall") for n in totals),
         )
     )
+    # What is carried over goes in as an extra row at the head of its range, which saves a join.
     so_far = (
         Window.partitionBy(*groups, "_range")
-        .orderBy(*order)
+        .orderBy(F.asc_nulls_first("_is_row"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within_range = ranges.withColumns({name: F.sum(name).over(so_far) for name in totals})
+    running = {name: F.sum(name).over(so_far) for name in totals}
+    overall = {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in totals}
     return (
-        join_lookup(within_range, carried, [*groups, "_range"], match_nulls=True)
-        .withColumns({n: F.zeroifnull(n) + F.zeroifnull(f"_before_{n}") for n in totals})
-        .drop("_range", *(f"_before_{name}" for name in totals))
+        stack(ranges.withColumn("_is_row", F.lit(True)), carried)
+        .withColumns(running | overall)
+        .where("_is_row")
+        .drop("_range", "_is_row")
     )

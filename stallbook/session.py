@@ -16,6 +16,8 @@ SETTINGS = {
     # Lookup joins count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark keeps only average block sizes, which would hide that key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Checkpoints are working copies, which Spark may discard once nothing uses them.

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
 from stallbook.operators.frames import stack, sum_by
 from stallbook.operators.joins import join_lookup
 from stallbook.plans.kpis import count_matches_by_manager
 from stallbook.plans.marketplace import Marketplace
 from stallbook.storage.files import child
-from stallbook.storage.scratch import checkpoint
 from stallbook.storage.versioned import TotalsTable
 from stallbook.streaming.totals import TotalsJob
 
@@ -43,27 +43,29 @@ class RecentListingSalesStream(TotalsJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(sum_by(self._counts.keys, batch))
+        new, measures = checkpoint_and_measure(sum_by(self._counts.keys, batch))
+        skus = broadcast_if_small(new.select("sku").distinct(), measures["bytes"])
+        stored = self._counts.history(before=batch_id)
+        earlier = join_lookup(stored, skus, ["sku"], "semi", match_nulls=True)
         self._counts.update(new, batch_id)
-        self.table.update(self._added(new, self._counts.history(before=batch_id)), batch_id)
+        self.table.update(self._added(new, earlier), batch_id)
 
     def read(self) -> DataFrame:
         return sum_by(self.keys, self.table.history(), self.market.reported_managers)
 
     def _added(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
-        skus = new.select("sku").distinct()
-        touched = join_lookup(earlier, skus, ["sku"], "semi", match_nulls=True)
-        counts = stack(new.withColumn("is_new", F.lit(True)), touched)
+        counts = stack(new.withColumn("is_new", F.lit(True)), earlier)
         is_new, listings = F.col("is_new"), F.col("listings")
-        listed = counts.where(listings > 0).groupBy("sku").agg(
-            F.sum(listings).alias("all_listings"),
-            F.sum(F.when(is_new, listings)).alias("new_listings"),
+        listed = (
+            counts.where(listings > 0)
+            .groupBy("sku")
+            .agg(F.sum(listings).alias("so_far"), F.sum(F.when(is_new, listings)).alias("just_now"))
         )
-        unmatched = F.when(is_new, F.col("all_listings")).otherwise(F.col("new_listings"))
+        not_yet_counted = F.when(is_new, F.col("so_far")).otherwise(F.col("just_now"))
         sold = counts.where(F.col("lines") > 0)
         matched = join_lookup(sold, listed, ["sku"], "inner", match_nulls=True)
         return count_matches_by_manager(
-            matched.withColumn("listing_matches", unmatched),
-            self.market.managed_shops,
+            matched.withColumn("listing_matches", not_yet_counted),
+            self.managed_shops,
             self.market.reported_managers,
         )

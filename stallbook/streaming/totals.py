@@ -7,6 +7,8 @@ count, so the results do not depend on arrival order or batching.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from stallbook.plans.marketplace import Marketplace
 from stallbook.plans.sales import sales_per_seller
 from stallbook.plans.shops import shops_per_seller
 from stallbook.storage.files import child
+from stallbook.storage.scratch import checkpoint
 from stallbook.storage.versioned import KeyedTable, TotalsTable, UpsertTable
 from stallbook.streaming.job import StreamJob
 
@@ -40,6 +43,11 @@ class TotalsJob(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @cached_property
+    def managed_shops(self) -> DataFrame:
+        """The seller and manager of each managed shop, worked out once rather than per batch."""
+        return checkpoint(self.market.managed_shops.select("seller_id", "manager"))
+
 
 class SellerGmvStream(TotalsJob):
     """Every seller's sales and GMV per month. A batch stores only the totals that it moved."""
@@ -109,7 +117,7 @@ class ManagerDailyGmvStream(TotalsJob):
         return self.market.sales.select("seller_id", "sale_day", "gmv")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        managers = shops_per_seller(self.market.managed_shops)
+        managers = shops_per_seller(self.managed_shops)
         added = (
             join_lookup(sales_per_seller(batch, "sale_day"), managers, ["seller_id"], "inner")
             .groupBy(*self.keys)

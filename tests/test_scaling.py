@@ -83,3 +83,11 @@ def test_the_partition_of_a_hot_key_is_split(spark, lopsided, analysis, hot_keys
         plan = final_plan(analysis(lopsided))
     assert set(re.findall(r"Join\(skew=true\) \[coalesce\((\w+)#", plan)) == hot_keys
     assert not re.search("Broadcast|Cartesian|Python", plan)
+
+
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, lopsided):
+    many = {"spark.sql.shuffle.partitions": "2500", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    larger_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    with session_settings(spark, SMALL_SKEW | many | larger_tasks):
+        plan = final_plan(kpis.join_line_recent_listing(lopsided.sales, lopsided.listings))
+    assert "skew=true" in plan
