@@ -85,7 +85,8 @@ def approx_heavy_sellers(market: Marketplace, share: float = 0.005) -> DataFrame
     It is sized for an error below a quarter of ``share``, and the cut is made midway between
     ``share`` and its half, so that no miscount can carry a seller across either bound.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(12 / share)
+    candidates = math.ceil(2 / share)
+    tracked = math.ceil(12 / share)
     top = F.call_function("approx_top_k", F.col("seller_id"), F.lit(candidates), F.lit(tracked))
     sellers = F.inline("top").alias("seller_id", "estimated_lines")
     return (

@@ -19,7 +19,8 @@ from stallbook.plans.sales import is_net_line, type_order_lines
 
 def marketplace_monthly_totals(market: Marketplace) -> DataFrame:
     """Per month: orders before and after cancellations, sellers, GMV, listings and new shops."""
-    is_net, numbered = is_net_line(market.config.net_line_statuses), F.col("order_number")
+    is_net = is_net_line(market.config.net_line_statuses)
+    numbered = F.col("order_number")
     orders = (
         where_filled(type_order_lines(market.order_lines), "sale_month")
         .groupBy(F.col("sale_month").alias("report_month"), "order_number")
@@ -75,7 +76,8 @@ def replay_daily_order_count(market: Marketplace, first_month: str) -> DataFrame
     sales up to the day before. An order is counted on its first day only, so the running sum is an
     exact distinct count and no line is joined to the runs that see it.
     """
-    config, keys = market.config, ["report_month", "run_date"]
+    config = market.config
+    keys = ["report_month", "run_date"]
     sales = slice_months(market.sales, "ordered_at", first_month, config.month)
     sales = where_filled(sales, "sale_day").withColumns(
         {"report_month": F.col("sale_month"), "run_date": F.date_add("sale_day", 1)}

@@ -110,7 +110,8 @@ def seller_growth_accounting(market: Marketplace) -> DataFrame:
 
 def seller_gmv_concentration(market: Marketplace) -> DataFrame:
     """All sellers with positive two-month GMV, ranked, with their own and cumulative shares."""
-    month, gmv = market.config.month, F.col("gmv_2m")
+    month = market.config.month
+    gmv = F.col("gmv_2m")
     sellers = seller_gmv(market.sales, month).where(gmv > 0)
     ranked = running_totals(
         sellers.select(F.lit(month).alias("report_month"), "seller_id", gmv),

@@ -39,7 +39,8 @@ def month_restatement(prior: Marketplace, current: Marketplace) -> DataFrame:
     keys = ["report_month", "order_number"]
     orders = sum_by(keys, sales(prior, "prior"), sales(current, "current"))
     numbered = F.col("order_number").isNotNull()
-    before, now = numbered & (F.col("prior_lines") > 0), numbered & (F.col("current_lines") > 0)
+    before = numbered & (F.col("prior_lines") > 0)
+    now = numbered & (F.col("current_lines") > 0)
     return orders.groupBy("report_month").agg(
         F.count_if(before).alias("prior_orders"),
         F.count_if(now).alias("current_orders"),

@@ -55,7 +55,8 @@ def manager_lookup_audit(market: Marketplace) -> DataFrame:
     The ``problem`` is a ``near_miss``, a name that differs from a reported one only in case,
     accents or outer spaces, or a ``repeated_id``, an id given to reported managers more than once.
     """
-    name, names = F.col("manager"), market.config.managers
+    name = F.col("manager")
+    names = market.config.managers
     is_reported = name.isin(*names)
     per_id = sum_by(
         ["am_id"],

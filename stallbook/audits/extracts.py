@@ -19,7 +19,9 @@ def extract_header_audit(records: DataFrame) -> DataFrame:
     needed = F.map_from_arrays(
         F.lit(extract_names), F.lit([list(extract.columns) for extract in REPORT_EXTRACTS])
     )[F.col("extract_name")]
-    names, record, width = F.split("header_line", ","), F.col("record_text"), F.col("width")
+    names = F.split("header_line", ",")
+    record = F.col("record_text")
+    width = F.col("width")
 
     def only_in(these: Column, others: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, others)), "|")

@@ -33,7 +33,8 @@ def column_profile(market: Marketplace) -> DataFrame:
         "source_table string, column_name string, copies bigint",
         [(name, column, 0) for name, rows in tables.items() for column in rows.columns],
     )
-    filled, copies = F.col("value").isNotNull(), F.col("copies")
+    filled = F.col("value").isNotNull()
+    copies = F.col("copies")
     top = F.min(F.when(filled, F.struct((-copies).alias("rarity"), "value")))
     return (
         stack(*frequencies, every_column)

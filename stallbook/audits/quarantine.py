@@ -14,6 +14,7 @@ def quarantine_unreadable_values(market: Marketplace, target: str) -> DataFrame:
 
     Each comes with its reason in ``check_name`` and its whole input row in ``record``.
     """
-    folder, found = child(target, "quarantine"), find_faults(market, VALUE_CHECKS)
+    folder = child(target, "quarantine")
+    found = find_faults(market, VALUE_CHECKS)
     found.hint("rebalance").write.mode("overwrite").parquet(folder)
     return market.spark.read.schema(found.schema).parquet(folder)

@@ -18,15 +18,18 @@ from stallbook.session import run_together
 
 def backfill_scorecards(market: Marketplace, target: str, first: str, last: str) -> DataFrame:
     """Store the scorecard of every month from ``first`` to ``last``, and read them back."""
-    table, months = Outputs(market.spark, target).scorecards, month_range(first, last)
+    table = Outputs(market.spark, target).scorecards
+    months = month_range(first, last)
     table.replace_months(scorecards_by_month(market, first, last), months)
     return table.read(*months)
 
 
 def backfill_kpi_histories(market: Marketplace, target: str, first: str, last: str) -> DataFrame:
     """Store both KPIs of every month from ``first`` to ``last``, and read them back together."""
-    outputs, months = Outputs(market.spark, target), month_range(first, last)
-    managers, orders = outputs.manager_history, outputs.order_history
+    outputs = Outputs(market.spark, target)
+    months = month_range(first, last)
+    managers = outputs.manager_history
+    orders = outputs.order_history
     manager_kpi = recent_listing_sales_by_month(market, first, last)
     order_count = order_count_by_month(market, first, last)
     run_together(

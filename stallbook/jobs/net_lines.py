@@ -21,7 +21,7 @@ _SCHEMA = (
 
 
 def net_lines_table(spark: SparkSession, target: str) -> MonthTable:
-    """The stored sales. Its rows can be passed to the functions of :mod:`stallbook.plans.sales`."""
+    """The stored sales. Pass some of its months to :meth:`Marketplace.with_stored_sales`."""
     return MonthTable(spark, child(target, "net_lines"), _SCHEMA)
 
 
@@ -34,7 +34,8 @@ def store_net_lines(market: Marketplace, target: str) -> MonthTable:
     """Replace the stored sales by those of this dump. Months that it no longer has vanish."""
     table = net_lines_table(market.spark, target)
     net_lines = filter_net_order_lines(market.order_lines, market.config.net_line_statuses)
-    undated, bad_amount = month_of("ordered_at").isNull(), ~is_amount("gmv")
+    undated = month_of("ordered_at").isNull()
+    bad_amount = ~is_amount("gmv")
     reason = F.when(undated, "no_month").when(bad_amount, "unreadable_amount")
     unreadable = where_filled(net_lines.withColumn("reason", reason), "reason").hint("rebalance")
     run_together(

@@ -55,7 +55,8 @@ def publish_month(
     and running it again is all that is needed. ``on_written`` is told of each stored output.
     """
     faults.enforce(market)
-    outputs, month = Outputs(market.spark, target), market.config.month
+    outputs = Outputs(market.spark, target)
+    month = market.config.month
     report, manager_kpi, order_count, _ = run_together(
         market.spark,
         [

@@ -39,10 +39,8 @@ def listing_sale_model(market: Marketplace) -> Prediction:
     kinds = market.shops.groupBy("shop_id").agg(
         F.bool_or(F.col("shop_type") == "pro").alias("is_pro")
     )
-    examples = checkpoint(
-        launches.transform(join_lookup, _shop_records(launches), ["shop_id", "listed_on"])
-        .transform(join_lookup, kinds, ["shop_id"])
-    )
+    with_record = join_lookup(launches, _shop_records(launches), ["shop_id", "listed_on"])
+    examples = checkpoint(join_lookup(with_record, kinds, ["shop_id"]))
     scored = predict_probability(
         examples.where(listed_on < training_end),
         examples.where(listed_on >= scoring_start),
@@ -65,12 +63,14 @@ def _launches(market: Marketplace) -> DataFrame:
 
 
 def _with_outcome(launches: DataFrame, market: Marketplace) -> DataFrame:
-    # A SKU's set of sale days is bounded by the calendar, however often it sells.
+    """Add ``sold``. A launch meets its SKU's distinct sale days, however often the SKU sold."""
     sale_days = where_filled(market.sales, "sku", "sale_day").select("sku", "sale_day").distinct()
-    sale_days = sale_days.groupBy("sku").agg(F.collect_list("sale_day").alias("sale_days"))
-    sold = F.exists("sale_days", lambda d: F.datediff(d, "listed_on").between(0, HORIZON_DAYS - 1))
-    with_days = launches.join(sale_days, "sku", "left")
-    return with_days.select(*launches.columns, sold.eqNullSafe(True).alias("sold"))
+    in_time = F.datediff("sale_day", "listed_on").between(0, HORIZON_DAYS - 1)
+    return (
+        launches.join(sale_days, "sku", "left")
+        .groupBy(*launches.columns)
+        .agg((F.count_if(in_time) > 0).alias("sold"))
+    )
 
 
 def _shop_records(launches: DataFrame) -> DataFrame:

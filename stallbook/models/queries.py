@@ -1,37 +1,75 @@
-"""The models as named queries over a folder of tables. Their quality goes to the log."""
+"""The models as named queries over a folder of tables.
+
+How a model fared is logged, and added as JSON to ``<side_outputs>/<query name>``, where its record
+builds up month by month. Without ``side_outputs`` that is a scratch folder.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.config import DEFAULT_CONFIG, ReportConfig
 from stallbook.models import listing_sale, segments, seller_outlook
+from stallbook.models.training import Prediction
 from stallbook.plans.marketplace import Marketplace
+from stallbook.storage.files import child
+from stallbook.storage.scratch import new_scratch_folder
 
 
 def listing_sale_model(
-    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportConfig = DEFAULT_CONFIG,
+    side_outputs: str | None = None,
 ) -> DataFrame:
     """Recent listings with their probability of selling within thirty days."""
-    return listing_sale.listing_sale_model(Marketplace.read(spark, data_dir, config)).rows
+    market = Marketplace.read(spark, data_dir, config)
+    return _run(listing_sale.listing_sale_model, market, side_outputs)
 
 
 def seller_lapse_model(
-    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportConfig = DEFAULT_CONFIG,
+    side_outputs: str | None = None,
 ) -> DataFrame:
     """Active sellers with their probability of selling nothing in the reporting month."""
-    return seller_outlook.seller_lapse_model(Marketplace.read(spark, data_dir, config)).rows
+    market = Marketplace.read(spark, data_dir, config)
+    return _run(seller_outlook.seller_lapse_model, market, side_outputs)
 
 
 def seller_gmv_forecast(
-    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportConfig = DEFAULT_CONFIG,
+    side_outputs: str | None = None,
 ) -> DataFrame:
     """Active sellers with their forecast and actual GMV of the reporting month."""
-    return seller_outlook.seller_gmv_forecast(Marketplace.read(spark, data_dir, config)).rows
+    market = Marketplace.read(spark, data_dir, config)
+    return _run(seller_outlook.seller_gmv_forecast, market, side_outputs)
 
 
 def seller_segments(
-    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportConfig = DEFAULT_CONFIG,
+    side_outputs: str | None = None,
 ) -> DataFrame:
     """The last twelve months' sellers in five segments."""
-    return segments.seller_segments(Marketplace.read(spark, data_dir, config)).rows
+    market = Marketplace.read(spark, data_dir, config)
+    return _run(segments.seller_segments, market, side_outputs)
+
+
+def _run(
+    model: Callable[[Marketplace], Prediction | segments.Segmentation],
+    market: Marketplace,
+    side_outputs: str | None,
+) -> DataFrame:
+    result = model(market)
+    folder = child(side_outputs or new_scratch_folder(market.spark, "models"), model.__name__)
+    evaluation = result.evaluation().withColumn("report_month", F.lit(market.config.month))
+    evaluation.write.mode("append").json(folder)
+    return result.rows

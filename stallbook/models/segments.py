@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import total_or_zero
 from stallbook.models.training import feature_vector
+from stallbook.operators.frames import literal_rows
 from stallbook.operators.months import slice_months
 from stallbook.periods import shift_month
 from stallbook.plans.marketplace import Marketplace
@@ -27,6 +28,11 @@ class Segmentation(NamedTuple):
     rows: DataFrame
     profiles: list[Row]
 
+    def evaluation(self) -> DataFrame:
+        """The profiles as a table."""
+        schema = "segment int, sellers bigint, line_count double, gmv double, active_months double"
+        return literal_rows(self.rows.sparkSession, schema, self.profiles)
+
 
 def seller_segments(market: Marketplace, segments: int = 5, seed: int = 0) -> Segmentation:
     """Cluster the sellers of the last twelve months with k-means.

@@ -16,8 +16,8 @@ from stallbook.functions.amounts import total, total_or_zero
 from stallbook.functions.dates import month_number
 from stallbook.models.training import (
     Prediction,
-    feature_vector,
     evaluate_ranking,
+    feature_vector,
     linear_score,
     predict_probability,
 )
@@ -31,7 +31,9 @@ logger = logging.getLogger(__name__)
 
 # A seller is active with a sale in this many months before the predicted one.
 ACTIVE_MONTHS = 3
+# How far back a seller's features look.
 HISTORY_MONTHS = 6
+# How many earlier months supply training examples.
 TRAINING_MONTHS = 6
 
 
@@ -41,8 +43,8 @@ def seller_lapse_model(market: Marketplace) -> Prediction:
     The baseline ranks those with the fewest recent sales first.
     """
     training, scoring = _outlooks(market)
-    counts = ["lines_1", "lines_2", "recent_lines", "older_lines", "active_months", "idle_days"]
-    features = [F.log1p(count) for count in counts]
+    volume = ["lines_prev_m", "lines_m_2", "recent_lines", "older_lines"]
+    features = [F.log1p(count) for count in (*volume, "active_months", "idle_days")]
     scored = predict_probability(training, scoring, features, "lapsed", "lapse_probability")
     rows = scored.select("seller_id", "recent_lines", "lapsed", "lapse_probability")
     quietness = -F.col("recent_lines")
@@ -60,7 +62,7 @@ def seller_gmv_forecast(market: Marketplace) -> Prediction:
     breaks with the pattern that the regression learnt from them.
     """
     training, scoring = _outlooks(market)
-    features = [F.col("gmv_prev_m"), F.col("gmv_late_prev_m"), F.col("gmv_2")]
+    features = [F.col("gmv_prev_m"), F.col("gmv_late_prev_m"), F.col("gmv_m_2")]
     expected = F.col("gmv_prev_m").cast("double")
     if not training.where((F.col("gmv_m") != 0) & (F.col("gmv_prev_m") != 0)).isEmpty():
         regression = LinearRegression(labelCol="gmv_m", loss="huber", fitIntercept=False, tol=1e-5)
@@ -113,9 +115,9 @@ def _outlooks(market: Marketplace) -> tuple[DataFrame, DataFrame]:
             amount("gmv", 0).alias("gmv_m"),
             amount("gmv", 1).alias("gmv_prev_m"),
             amount("gmv_late", 1).alias("gmv_late_prev_m"),
-            amount("gmv", 2).alias("gmv_2"),
-            lines(1, 1).alias("lines_1"),
-            lines(2, 2).alias("lines_2"),
+            amount("gmv", 2).alias("gmv_m_2"),
+            lines(1, 1).alias("lines_prev_m"),
+            lines(2, 2).alias("lines_m_2"),
             lines(1, ACTIVE_MONTHS).alias("recent_lines"),
             lines(ACTIVE_MONTHS + 1, HISTORY_MONTHS).alias("older_lines"),
             F.count_if(age > 0).alias("active_months"),

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.frames import literal_rows
 from stallbook.session import run_together
 
 
@@ -27,6 +28,12 @@ class Prediction(NamedTuple):
     model: float | None
     baseline: float | None
 
+    def evaluation(self) -> DataFrame:
+        """The measures as a table of one row."""
+        schema = "measure string, model double, baseline double"
+        measures = self.measure, self.model, self.baseline
+        return literal_rows(self.rows.sparkSession, schema, [measures])
+
     def __str__(self) -> str:
         return f"{self.measure}: model {self.model}, baseline {self.baseline}"
 

@@ -44,20 +44,22 @@ def find_faults(market: Marketplace, checks: Sequence[str] = ALL_CHECKS) -> Data
     ``blocks_report`` only within the two reported months. A date always does, because its row
     might belong to them. Tables that none of the ``checks`` concerns are not read.
     """
-    config, found = market.config, []
+    config = market.config
+    found = []
     if REPEATED_SHOP in checks:
+        repeated = repeated_shop_ids(market.assignments)
         fault = _fault(REPEATED_SHOP, "shop_id", F.lit(True))
-        found.append(_list(repeated_shop_ids(market.assignments), "shops", "shop_id", fault))
+        found.append(_fault_rows(repeated, "shops", "shop_id", fault))
     if LISTING_DATE in checks:
         listings = filter_listed_products(market.products, config.listed_statuses)
         fault = _fault(LISTING_DATE, "created_at", ~has_month("created_at"))
-        found.append(_list(listings, "products", "product_id", fault))
+        found.append(_fault_rows(listings, "products", "product_id", fault))
     if LINE_DATE in checks or LINE_AMOUNT in checks:
         lines = filter_net_order_lines(market.order_lines, config.net_line_statuses)
         is_reported = within_months("ordered_at", *config.period).eqNullSafe(True)
         bad_date = _fault(LINE_DATE, "ordered_at", ~has_month("ordered_at"))
         bad_amount = _fault(LINE_AMOUNT, "gmv", ~is_amount("gmv"), is_reported)
-        found.append(_list(lines, "order_lines", "order_number", bad_date, bad_amount))
+        found.append(_fault_rows(lines, "order_lines", "order_number", bad_date, bad_amount))
     return stack(*found).where(F.col("check_name").isin(*checks))
 
 
@@ -71,7 +73,8 @@ def write_faults(market: Marketplace, target: str) -> None:
 
     It leaves out the whole records, so that every run need not read every column.
     """
-    table, found = fault_table(market.spark, target), find_faults(market).drop("record")
+    table = fault_table(market.spark, target)
+    found = find_faults(market).drop("record")
     written = table.replace_month(found.hint("rebalance"), market.config.month)
     if written.rows:
         logger.info("Listed %d faults in %s", written.rows, table.path)
@@ -110,7 +113,7 @@ def _fault(check: str, column: str, applies: Column, blocks: Column | bool = Tru
     return F.when(applies, details)
 
 
-def _list(rows: DataFrame, table: str, key: str, *faults: Column) -> DataFrame:
+def _fault_rows(rows: DataFrame, table: str, key: str, *faults: Column) -> DataFrame:
     return (
         rows.where(F.coalesce(*faults).isNotNull())
         .withColumn("fault", F.explode(F.array_compact(F.array(*faults))))

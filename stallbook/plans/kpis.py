@@ -90,7 +90,8 @@ def pivot_manager_kpi(history: DataFrame, managers: Sequence[str]) -> DataFrame:
 
 def recent_listing_sales_by_month(market: Marketplace, first: str, last: str) -> DataFrame:
     """:func:`recent_listing_sales` for a range of reporting months, from one scan of each table."""
-    span, months = (shift_month(first, -1), last), month_range(first, last)
+    span = (shift_month(first, -1), last)
+    months = month_range(first, last)
     in_range = F.col("report_month").isin(*months)
 
     lines = lines_per_seller_sku(slice_months(market.sales, "ordered_at", *span), "sale_month")

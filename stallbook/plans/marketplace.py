@@ -9,6 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.config import ReportConfig
+from stallbook.functions.dates import day_of
 from stallbook.operators.frames import literal_rows
 from stallbook.operators.months import slice_months
 from stallbook.plans.listings import filter_listed_products, type_products
@@ -30,6 +31,7 @@ class Marketplace:
     spark: SparkSession
     config: ReportConfig
     open_table: Callable[[str], DataFrame]
+    stored_sales: DataFrame | None = None
 
     @classmethod
     def read(
@@ -47,6 +49,10 @@ class Marketplace:
         """The same dump with some tables exchanged, for example for streams."""
         return replace(self, open_table=lambda t: tables[t] if t in tables else self.open_table(t))
 
+    def with_stored_sales(self, sales: DataFrame) -> Marketplace:
+        """The same dump, taking its sales from months of the stored net lines."""
+        return replace(self, stored_sales=sales)
+
     def with_config(self, **settings: object) -> Marketplace:
         """The same dump with some settings changed, for example the run date."""
         return replace(self, config=replace(self.config, **settings))
@@ -74,6 +80,8 @@ class Marketplace:
     @cached_property
     def sales(self) -> DataFrame:
         """The net order lines, with ``gmv`` as an amount, ``sale_month`` and ``sale_day``."""
+        if self.stored_sales is not None:
+            return self.stored_sales.withColumn("sale_day", day_of("ordered_at"))
         net_lines = filter_net_order_lines(self.order_lines, self.config.net_line_statuses)
         return type_order_lines(net_lines)
 

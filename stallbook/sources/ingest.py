@@ -79,14 +79,16 @@ class LandingZone:
         A name ending in ``.txt`` lands one line per row; any other is read as CSV. If there is no
         file, or only empty ones, the older copy stays. Any other failure is raised.
         """
-        name, text_format = extract.name, TextFormat(extract.encoding, self.line_ending)
+        name = extract.name
+        text_format = TextFormat(extract.encoding, self.line_ending)
         found = exists(self.spark, source)
         lines = text_format.read_lines(self.spark.read, source) if found else None
         if lines is None or lines.isEmpty():
             logger.warning("Extract %s is missing at %s", name, source)
             return Outcome(name, "missing")
         if name.endswith(".txt"):
-            rows, rejected_rows = self._land_text(name, lines, text_format), 0
+            rows = self._land_text(name, lines, text_format)
+            rejected_rows = 0
         else:
             with CsvFiles.open(lines, text_format) as files:
                 rows, rejected_rows = self._land_csv(extract, files)

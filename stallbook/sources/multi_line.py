@@ -30,7 +30,9 @@ def join_long_records(lines: DataFrame, separator: str) -> DataFrame:
     that may start or end such a record shows it by its text, and only those lines are shuffled. The
     bulk is merely checked against the positions of middle lines, which are far fewer.
     """
-    text, place, is_middle = F.col("text"), ["source_file", "line_number"], F.col("is_middle")
+    text = F.col("text")
+    place = ["source_file", "line_number"]
+    is_middle = F.col("is_middle")
     members, measures = checkpoint_and_measure(
         _lines_of_long_records(lines),
         F.zeroifnull(F.avg(is_middle.cast("int"))).alias("middle_share"),
@@ -39,9 +41,11 @@ def join_long_records(lines: DataFrame, separator: str) -> DataFrame:
     middles = broadcast_if_small(members.where(is_middle), middle_bytes)
 
     is_end = opens_quote(text) | closes_quote(text)
-    parts, bulk = lines.where(is_end).join(members, place, "left"), lines.where(~is_end)
+    parts = lines.where(is_end).join(members, place, "left")
+    bulk = lines.where(~is_end)
     if middle_bytes:
-        parts, bulk = parts.union(bulk.join(middles, place)), bulk.join(middles, place, "anti")
+        parts = parts.union(bulk.join(middles, place))
+        bulk = bulk.join(middles, place, "anti")
 
     pieces = F.sort_array(F.collect_list(F.struct("line_number", "text")))
     start = F.coalesce("first_line", "line_number").alias("start")

@@ -62,7 +62,8 @@ class MonthTable:
         computing leaves the stored months as they were.
         """
         folders = {month: self._folder(month) for month in months}
-        month, seen = self.columns[0], Observation()
+        month = self.columns[0]
+        seen = Observation()
         rows = rows.select(*self.columns).where(F.col(month).isin(*months))
         metrics = F.count("*").alias("rows"), F.collect_set(month).alias("months")
         self._write(rows.observe(seen, *metrics), "dynamic")

@@ -1,3 +1,5 @@
+"""The commands, run on the hand-worked example."""
+
 from pathlib import Path
 
 from stallbook.cli import FAULTY_INPUT, main

@@ -1,3 +1,5 @@
+"""Column expressions and settings. The malformed values are made up for the tests."""
+
 import random
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext

@@ -1,3 +1,5 @@
+"""Reruns, stops and refusals of the writing jobs. Malformed values are made up for the tests."""
+
 from datetime import date
 from pathlib import Path
 
@@ -10,9 +12,9 @@ from stallbook.jobs.export import export_report_csv
 from stallbook.jobs.net_lines import store_net_lines, unreadable_lines_folder
 from stallbook.jobs.outputs import FINISHED, STARTED, Outputs
 from stallbook.jobs.product_merge import ProductTable
-from stallbook.plans.sales import seller_gmv
+from stallbook.plans.scorecard import shop_report
 from tests.support.compare import bag, in_order
-from tests.support.example import ROWS, example, listing, sale, table
+from tests.support.example import REPORT_ROWS, ROWS, example, listing, sale, table
 
 RECEIPT = [
     ("shop_report", "2018-01", 5, 85, 3),
@@ -85,10 +87,12 @@ def test_a_backfill_replaces_its_range_only(spark, target):
     assert bag(sold) == bag([("2018-01", "Ada", 2), ("2018-01", "Zoé", 5)])
 
 
-def test_stored_net_lines_give_the_same_gmv_from_two_months(spark, target):
+def test_two_months_of_stored_net_lines_give_the_same_report(spark, target):
     market = example(spark, order_lines=[*ROWS["order_lines"], sale(at="soon"), sale(at=None)])
     recent = store_net_lines(market, target).read(*market.config.period)
-    assert bag(seller_gmv(recent, "2018-01")) == bag(seller_gmv(market.sales, "2018-01"))
+    assert not any("2017-11" in file for file in recent.inputFiles())
+    from_store = example(spark, order_lines=[]).with_stored_sales(recent)
+    assert in_order(shop_report(from_store)) == REPORT_ROWS
     unreadable = spark.read.parquet(unreadable_lines_folder(target)).select("ordered_at", "gmv")
     assert bag(unreadable) == bag([("soon", "10"), (None, "10"), ("2017-11-30 12:00:00", "oops")])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook import Marketplace
 from stallbook.config import DEFAULT_CONFIG
+from stallbook.models import queries
 from stallbook.models.listing_sale import listing_sale_model
 from stallbook.models.segments import seller_segments
 from stallbook.models.seller_outlook import seller_gmv_forecast, seller_lapse_model
@@ -63,6 +64,25 @@ def test_models_cope_without_anything_to_learn_from(spark, model, size):
     assert all(row[-1] == rows[0][-1] >= 0 for row in rows)
 
 
+@pytest.mark.parametrize(
+    "months, amounts",
+    [([11, 12], ["5"]), (range(1, 13), ["5"]), (range(1, 13), ["5", "-70", "900"])],
+    ids=["one example", "constant", "perfect fit"],
+)
+def test_forecast_stays_sensible_on_degenerate_history(spark, months, amounts):
+    sales = [sale(at=f"2017-{m:02d}-20", seller=gmv, gmv=gmv) for m in months for gmv in amounts]
+    for row in seller_gmv_forecast(example(spark, order_lines=sales)).rows.collect():
+        steady = max(float(row.gmv_prev_m), 0)
+        assert steady / 2 <= row.forecast_gmv <= steady * 1.5
+
+
+def test_the_evaluation_is_kept_as_a_side_output(spark, awkward_dump, target):
+    queries.seller_lapse_model(spark, awkward_dump, side_outputs=target)
+    (kept,) = spark.read.json(f"{target}/seller_lapse_model").collect()
+    assert (kept.report_month, kept.measure) == ("2018-01", "ROC area")
+    assert 0 < kept.model < 1 and 0 < kept.baseline < 1
+
+
 def test_lapse_model_holds_up_on_the_held_out_month(spark, large_dump):
     prediction = seller_lapse_model(read(spark, large_dump))
     rows = prediction.rows.toPandas()

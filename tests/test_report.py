@@ -1,4 +1,4 @@
-"""The report on an example whose results were worked out by hand."""
+"""The report on an example worked out by hand. Malformed values are made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

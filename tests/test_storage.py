@@ -1,3 +1,5 @@
+"""What the tables replace, what they leave alone, and what they survive."""
+
 from pathlib import Path
 from types import SimpleNamespace
 
