@@ -64,14 +64,19 @@ def top_shops_per_manager(market: Marketplace, places: int = 20) -> DataFrame:
         [F.desc("gmv"), "shop_id"],
         {"place": F.lit(1)},
     )
-    period, place, gmv = F.col("period"), F.col("place"), F.col("gmv")
-    best = ranked.where((period == "gmv_m") & (place <= places)).select(
-        "manager", place.alias("place_m"), "shop_id", gmv.alias("gmv_m")
-    )
-    before = ranked.where(period == "gmv_prev_m").select(
-        "shop_id", place.alias("place_prev_m"), gmv.alias("gmv_prev_m")
+    is_current = F.col("period") == "gmv_m"
+    place, gmv = F.col("place"), F.col("gmv")
+    return (
+        ranked.groupBy("manager", "shop_id")
+        .agg(
+            F.max(F.when(is_current, place)).alias("place_m"),
+            F.max(F.when(is_current, gmv)).alias("gmv_m"),
+            F.max(F.when(~is_current, place)).alias("place_prev_m"),
+            F.max(F.when(~is_current, gmv)).alias("gmv_prev_m"),
+        )
+        .where(F.col("place_m") <= places)
+        .select("manager", "place_m", "shop_id", "gmv_m", "place_prev_m", "gmv_prev_m")
     )
-    return best.join(before, "shop_id", "left").select(*best.columns, "place_prev_m", "gmv_prev_m")
 
 
 def gmv_rollup_by_shop_type(market: Marketplace) -> DataFrame:
