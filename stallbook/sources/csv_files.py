@@ -20,18 +20,21 @@ from stallbook.functions.csv_text import (
     count_fields,
     is_blank,
     null_if_missing,
-    opens_quote,
     split_fields,
     unquote,
 )
 from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
-from stallbook.sources.multi_line import join_long_records
-from stallbook.sources.text_files import SPLIT, TextFormat
+from stallbook.operators.frames import stack
+from stallbook.sources.multi_line import mark_quotes, take_out_long_records
+from stallbook.sources.text_files import TextFormat
 from stallbook.storage.scratch import cached
 
 # More names than this mean that the files start with data instead of a header.
 MAX_COLUMNS = 10_000
 
+# The columns that identify a split: a run of lines of one file, read by one task.
+_SPLIT = ["source_file", "split_start"]
+
 
 class ParsedCsv(NamedTuple):
     """The two outcomes of a record. Blank records are in neither.
@@ -62,11 +65,13 @@ class CsvFiles:
     def open(cls, lines: DataFrame, text_format: TextFormat) -> Iterator[CsvFiles]:
         """Index the lines from :meth:`TextFormat.read_lines`, for use within a ``with`` block.
 
-        The lines are cached until the block ends. That spares further reads of the source, and it
-        fixes the file splits, so that every pass, or its retry, numbers the lines alike.
+        The lines are examined once and cached until the block ends. That spares further reads of
+        the source, and it fixes the file splits, so that every pass, or its retry, numbers the
+        lines alike.
         """
-        with cached(lines.withColumn("_id", F.monotonically_increasing_id())) as numbered:
-            yield cls(numbered, text_format)
+        examined = _examine(mark_quotes(lines), text_format)
+        with cached(examined.withColumn("_id", F.monotonically_increasing_id())) as indexed:
+            yield cls(indexed, text_format)
 
     def column_names(self) -> list[str]:
         """The names found in any header, in the order of their leftmost position."""
@@ -84,18 +89,15 @@ class CsvFiles:
         file's records are rejected. Short records are padded with nulls. Where a header repeats a
         name, the first column of that name is taken.
         """
-        record = F.col("record_text")
-        fits = count_fields(record) <= F.col("width")
+        record = self._format.without_ending(F.col("text"))
         reason = (
             F.when(F.col("header_line").isNull(), "no_header")
             .when(F.col("lacks_columns"), "missing_columns")
-            .when(~F.is_valid_utf8(record), "bad_encoding")
-            .when(fits, None)
-            .when(fits.isNull(), "broken_quoting")
-            .otherwise("surplus_fields")
+            .when(~F.col("is_utf8"), "bad_encoding")
+            .when(F.col("field_count").isNull(), "broken_quoting")
+            .when(F.col("field_count") > F.col("width"), "surplus_fields")
         )
-        checked = self._records().join(self._layouts(columns, required), SPLIT)
-        checked = checked.withColumn("reason", reason)
+        checked = self._records(self._layouts(columns, required)).withColumn("reason", reason)
 
         fields = [F.get("fields", F.col("positions")[index]) for index in range(len(columns))]
         values = (
@@ -115,12 +117,12 @@ class CsvFiles:
 
     def _describe_splits(self) -> DataFrame:
         """Per file split, its file's header and the shift from its lines' ids to their numbers."""
-        splits = self._lines.groupBy(*SPLIT).agg(
+        splits = self._lines.groupBy(*_SPLIT).agg(
             F.min("_id").alias("first_id"),
             F.min_by("text", "_id").alias("first_line"),
             F.count("*").alias("size"),
             # With a set among the aggregates Spark hashes the groups; else it would sort the lines.
-            F.collect_set(opens_quote(F.col("text"))).alias("opens"),
+            F.collect_set("opens").alias("opens"),
         )
         in_file = Window.partitionBy("source_file").orderBy("split_start")
         lines_before = F.sum("size").over(in_file) - F.col("size")
@@ -131,8 +133,9 @@ class CsvFiles:
         )
         return (
             splits.select(
-                *SPLIT,
+                *_SPLIT,
                 (lines_before + 1 - F.col("first_id")).alias("shift"),
+                F.first("first_id").over(in_file).alias("file_id"),
                 F.first("first_line").over(in_file).alias("first_line"),
                 F.array_contains("opens", True).alias("has_open_quote"),
             )
@@ -147,7 +150,9 @@ class CsvFiles:
         wanted, needed = (F.lit(list(group)).cast("array<string>") for group in (columns, required))
         positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
         layouts = self._splits.select(
-            *SPLIT,
+            *_SPLIT,
+            "file_id",
+            "shift",
             "header_line",
             F.size(names).alias("width"),
             positions.alias("positions"),
@@ -156,16 +161,29 @@ class CsvFiles:
         position_bytes = self._measures["splits"] * len(columns) * 4
         return broadcast_if_small(layouts, self._measures["bytes"] + position_bytes)
 
-    def _records(self) -> DataFrame:
-        """The non-blank records, each with the split and the number of its first line."""
-        splits = broadcast_if_small(self._splits, self._measures["bytes"])
-        line_number = (F.col("_id") + F.col("shift")).alias("line_number")
-        lines = self._lines.join(splits, SPLIT).select(*SPLIT, line_number, "text")
-        lines = lines.where(F.col("line_number") > 1)
+    def _records(self, layouts: DataFrame) -> DataFrame:
+        """The non-blank records, each with its file's layout and the number of its first line."""
+        records = (
+            self._lines.join(layouts, _SPLIT)
+            .withColumn("line_number", F.col("_id") + F.col("shift"))
+            .where(F.col("line_number") > 1)
+        )
         if self._measures["has_open_quote"]:
-            lines = join_long_records(lines, self._format.separator)
-        record = self._format.without_ending(F.col("text"))
-        return lines.where(~is_blank(record)).withColumn("record_text", record).drop("text")
+            bulk, others = take_out_long_records(records, self._format.separator)
+            records = stack(bulk, _examine(others, self._format).join(layouts, _SPLIT))
+        return records.where(~F.col("is_blank"))
+
+
+def _examine(records: DataFrame, text_format: TextFormat) -> DataFrame:
+    """Add all that can be said of a record without knowing its header."""
+    record = text_format.without_ending(F.col("text"))
+    return records.withColumns(
+        {
+            "is_blank": is_blank(record),
+            "is_utf8": F.is_valid_utf8(record),
+            "field_count": count_fields(record),
+        }
+    )
 
 
 def _distinct_labels(names: Sequence[str]) -> list[str]:

@@ -16,61 +16,76 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.csv_text import closes_quote, opens_quote, stays_in_quote
 from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
-from stallbook.sources.text_files import SPLIT
 from stallbook.storage.scratch import checkpoint
 
 # Quotes further apart than this are two stray ones, not the ends of one field.
 MAX_RECORD_LINES = 1_000_000
 
+_SPLIT = ["file_id", "split_start"]
+_LINE = ["file_id", "line_number"]
 
-def join_long_records(lines: DataFrame, separator: str) -> DataFrame:
-    """Merge the lines of each multi-line record into its first one; other lines pass unchanged.
 
-    ``lines`` has the columns ``source_file``, ``split_start``, ``line_number`` and ``text``. A line
-    that may start or end such a record shows it by its text, and only those lines are shuffled. The
-    bulk is merely checked against the positions of middle lines, which are far fewer.
-    """
+def mark_quotes(lines: DataFrame) -> DataFrame:
+    """Add what each line's ``text`` could do to a quoted field: open it, close it, stay in it."""
     text = F.col("text")
-    place = ["source_file", "line_number"]
+    return lines.withColumns(
+        {"opens": opens_quote(text), "closes": closes_quote(text), "stays": stays_in_quote(text)}
+    )
+
+
+def take_out_long_records(lines: DataFrame, separator: str) -> tuple[DataFrame, DataFrame]:
+    """Part marked, numbered lines into those that are a record each and the rest, put together.
+
+    A line that may start or end a multi-line record shows it by its text, and only such lines are
+    shuffled. The bulk is merely checked against the positions of middle lines, which are far fewer.
+
+    Returns:
+        The bulk, unchanged; and the other records as ``source_file``, ``text``, and the
+        ``split_start`` and ``line_number`` of their first line.
+    """
     is_middle = F.col("is_middle")
     members, measures = checkpoint_and_measure(
         _lines_of_long_records(lines),
         F.zeroifnull(F.avg(is_middle.cast("int"))).alias("middle_share"),
     )
-    middle_bytes = measures["bytes"] * measures["middle_share"]
-    middles = broadcast_if_small(members.where(is_middle), middle_bytes)
-
-    is_end = opens_quote(text) | closes_quote(text)
-    parts = lines.where(is_end).join(members, place, "left")
-    bulk = lines.where(~is_end)
-    if middle_bytes:
-        parts = parts.union(bulk.join(middles, place))
-        bulk = bulk.join(middles, place, "anti")
+    middles = members.where(is_middle).drop("first_line")
+    middles = broadcast_if_small(middles, measures["bytes"] * measures["middle_share"])
+    marked = lines.join(middles, _LINE, "left")
+    is_part = F.col("opens") | F.col("closes") | is_middle.isNotNull()
 
     pieces = F.sort_array(F.collect_list(F.struct("line_number", "text")))
-    start = F.coalesce("first_line", "line_number").alias("start")
-    merged = parts.groupBy("source_file", start).agg(
-        F.min("split_start").alias("split_start"),
-        F.array_join(pieces["text"], separator).alias("text"),
+    records = (
+        marked.where(is_part)
+        .join(members.drop("is_middle"), _LINE, "left")
+        .groupBy("source_file", F.coalesce("first_line", "line_number").alias("start"))
+        .agg(
+            F.min("split_start").alias("split_start"),
+            F.array_join(pieces["text"], separator).alias("text"),
+        )
+        .withColumnRenamed("start", "line_number")
     )
-    return bulk.unionByName(checkpoint(merged.withColumnRenamed("start", "line_number")))
+    return marked.where(~is_part).drop("is_middle"), checkpoint(records)
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """Every line of a multi-line record, with the record's ``first_line`` and ``is_middle``."""
-    text, opens, closes = F.col("text"), F.col("opens"), F.col("closes")
-    in_split = Window.partitionBy(*SPLIT).orderBy("line_number")
-    in_file = Window.partitionBy("source_file").orderBy("split_start")
+    opens, closes = F.col("opens"), F.col("closes")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_number")
+    in_file = Window.partitionBy("file_id").orderBy("split_start")
 
     turns = (
-        lines.where(~stays_in_quote(text))
-        .withColumns({"opens": opens_quote(text), "closes": closes_quote(text)})
-        .withColumn("flips", (opens & closes).cast("int"))
-        .withColumn("inside", F.when(~(opens & closes), opens.cast("int")))
+        lines.where(~F.col("stays"))
+        .select(
+            *_SPLIT,
+            "line_number",
+            closes,
+            (opens & closes).cast("int").alias("flips"),
+            F.when(~(opens & closes), opens.cast("int")).alias("inside"),
+        )
         .transform(_carry_state, in_split)
     )
     exits = (
-        turns.groupBy(*SPLIT)
+        turns.groupBy(*_SPLIT)
         .agg(
             F.max_by("inside", "line_number").alias("inside"),
             F.max("flips").alias("flips"),
@@ -79,7 +94,7 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
         .transform(_carry_state, in_file)
     )
     entries = exits.select(
-        *SPLIT,
+        *_SPLIT,
         F.lag(F.coalesce("inside", F.col("flips") % 2), 1, 0).over(in_file).alias("on_entry"),
         F.lag("last_turn").over(in_file).alias("turn_before_split"),
     )
@@ -89,12 +104,12 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     previous_turn = F.coalesce(F.lag("line_number").over(in_split), "turn_before_split")
     first, line, last = F.col("first_line"), F.col("line_number"), F.col("last_line")
     return (
-        turns.join(entries, SPLIT)
+        turns.join(entries, _SPLIT)
         .withColumn("first_line", F.when(starts_inside & closes, previous_turn))
         .withColumnRenamed("line_number", "last_line")
         .where(last - first < MAX_RECORD_LINES)
         .withColumn("line_number", F.explode(F.sequence(first, last)))
-        .select("source_file", line, first, ((first < line) & (line < last)).alias("is_middle"))
+        .select("file_id", line, first, ((first < line) & (line < last)).alias("is_middle"))
     )
 
 

@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-# The columns that identify a split: a run of lines of one file, read by one task.
-SPLIT = ["source_file", "split_start"]
-
 
 @dataclass(frozen=True)
 class TextFormat:
