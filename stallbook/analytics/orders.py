@@ -20,15 +20,14 @@ from stallbook.plans.sales import is_net_line, type_order_lines
 def marketplace_monthly_totals(market: Marketplace) -> DataFrame:
     """Per month: orders before and after cancellations, sellers, GMV, listings and new shops."""
     is_net = is_net_line(market.config.net_line_statuses)
-    numbered = F.col("order_number")
     orders = (
         where_filled(type_order_lines(market.order_lines), "sale_month")
         .groupBy(F.col("sale_month").alias("report_month"), "order_number")
         .agg(F.bool_or(is_net).alias("is_net"))
         .groupBy("report_month")
         .agg(
-            F.count(numbered).alias("gross_orders"),
-            F.count(F.when(F.col("is_net"), numbered)).alias("net_orders"),
+            F.count("order_number").alias("gross_orders"),
+            F.count(F.when(F.col("is_net"), F.col("order_number"))).alias("net_orders"),
             F.count("*").alias("activity"),
         )
     )
@@ -56,6 +55,7 @@ def marketplace_monthly_totals(market: Marketplace) -> DataFrame:
         F.lit(1).alias("activity"),
     )
 
+    # The month after a sale always has a GMV to compare with, but needs activity to be shown.
     months = sum_by(["report_month"], orders, sales, listings).where(F.col("activity") > 0)
     return months.select(
         "report_month",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.config import PAID
 from stallbook.functions.amounts import MONEY, or_zero, ratio, total_or_zero
 from stallbook.functions.dates import month_number, month_text
+from stallbook.functions.logic import holds
 from stallbook.operators.frames import stack
 from stallbook.operators.joins import join_lookup
 from stallbook.operators.keys import where_filled
@@ -47,7 +48,7 @@ def seller_cancellation_rates(market: Marketplace) -> DataFrame:
     """Per seller and month, the paid lines that did not stay sales, beside the market's rate."""
     paid = type_order_lines(market.order_lines.where(F.col("order_status") == PAID))
     paid = where_filled(paid, "sale_month")
-    is_lost = ~is_net_line(market.config.net_line_statuses).eqNullSafe(True)
+    is_lost = ~holds(is_net_line(market.config.net_line_statuses))
     lost_rate = ratio(F.count_if(is_lost), F.count("*"))
     sellers = (
         where_filled(paid, "seller_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import apply_rate, or_zero, ratio, total
 from stallbook.functions.dates import month_number, month_text
+from stallbook.functions.logic import holds
 from stallbook.operators.components import connected_components
 from stallbook.operators.frames import stack
 from stallbook.operators.joins import join_asof, join_lookup
@@ -54,7 +55,7 @@ def dormant_managed_shops(market: Marketplace) -> DataFrame:
     )
     return (
         join_lookup(_for_managed_shops(market, listed), sold, ["seller_id"])
-        .where(~(F.col("has_listed") | F.col("has_sold")).eqNullSafe(True))
+        .where(~holds(F.col("has_listed") | F.col("has_sold")))
         .drop("seller_id", "has_listed", "has_sold")
         .withColumn("past_gmv", or_zero("past_gmv"))
     )

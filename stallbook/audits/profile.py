@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import parse_amount, total_or_zero
 from stallbook.functions.dates import month_number, month_of, month_text
+from stallbook.functions.logic import holds
 from stallbook.operators.frames import literal_rows, stack
 from stallbook.plans.listings import is_listing
 from stallbook.plans.marketplace import Marketplace
@@ -72,7 +73,7 @@ def _coverage(is_counted: Column, amount: str, date: str) -> list[Column]:
     # Comparing months as numbers keeps this a hash aggregate; comparing text would sort the rows.
     month = month_number(month_of(date))
     return [
-        is_counted.eqNullSafe(True).alias("is_counted"),
+        holds(is_counted).alias("is_counted"),
         F.count("*").alias("row_count"),
         total_or_zero(parse_amount(amount)).alias("total_amount"),
         month_text(F.min(month)).alias("first_month"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stallbook.errors import DuplicateKeyError, UnreadableValueError
 from stallbook.functions.amounts import is_amount
 from stallbook.functions.dates import has_month, within_months
+from stallbook.functions.logic import holds
 from stallbook.operators.frames import literal_rows, stack, sum_by
 from stallbook.plans.listings import filter_listed_products
 from stallbook.plans.marketplace import Marketplace
@@ -56,7 +57,7 @@ def find_faults(market: Marketplace, checks: Sequence[str] = ALL_CHECKS) -> Data
         found.append(_fault_rows(listings, "products", "product_id", fault))
     if LINE_DATE in checks or LINE_AMOUNT in checks:
         lines = filter_net_order_lines(market.order_lines, config.net_line_statuses)
-        is_reported = within_months("ordered_at", *config.period).eqNullSafe(True)
+        is_reported = holds(within_months("ordered_at", *config.period))
         bad_date = _fault(LINE_DATE, "ordered_at", ~has_month("ordered_at"))
         bad_amount = _fault(LINE_AMOUNT, "gmv", ~is_amount("gmv"), is_reported)
         found.append(_fault_rows(lines, "order_lines", "order_number", bad_date, bad_amount))

@@ -83,12 +83,10 @@ def sort_by_first_listing(shops: DataFrame) -> DataFrame:
 def unordered_scorecard(market: Marketplace) -> DataFrame:
     """The scorecard's rows, without the cost of sorting them."""
     month = market.config.month
-    return (
-        market.managed_shops
-        .transform(attach_listing_summary, shop_listing_summary(market.listings, month))
-        .transform(attach_seller_gmv, seller_gmv(market.sales, month))
-        .transform(project_report_layout)
-    )
+    listed = shop_listing_summary(market.listings, month)
+    sold = seller_gmv(market.sales, month)
+    shops = attach_seller_gmv(attach_listing_summary(market.managed_shops, listed), sold)
+    return project_report_layout(shops)
 
 
 def shop_scorecard(market: Marketplace) -> DataFrame:

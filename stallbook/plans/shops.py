@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.logic import holds
 from stallbook.operators.joins import join_lookup
 
 
 def flag_reported_managers(lookup: DataFrame, managers: Sequence[str]) -> DataFrame:
     """The lookup with ``is_reported``, which shows near misses such as a lost accent."""
-    return lookup.withColumn("is_reported", F.col("manager").isin(*managers).eqNullSafe(True))
+    return lookup.withColumn("is_reported", holds(F.col("manager").isin(*managers)))
 
 
 def join_shop_manager(shops: DataFrame, managers: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Every named query against its independent statement in SQL: columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallbook.catalog import named_queries
 from stallbook.crosscheck import crosscheck_sql
-from stallbook.session import session_settings
 from tests.support.compare import AS_IF_HUGE, assert_matches_sql
 
 QUERIES = named_queries()
@@ -24,27 +25,42 @@ NEVER_EMPTY = [
     "strict_publish_gate",
 ]
 
+CASES = [
+    *((name, "sample_dump") for name in WITH_SQL),
+    *((name, "awkward_dump") for name in WITH_SQL),
+    *((name, "empty_dump") for name in NEVER_EMPTY),
+]
+
 
 def check(spark, name, folder):
     assert_matches_sql(QUERIES[name](spark, folder), crosscheck_sql(QUERIES[name]), folder)
 
 
-def test_only_estimates_and_models_lack_sql():
-    for name in QUERIES.keys() - WITH_SQL:
-        assert name.startswith("approx_") or QUERIES[name].__module__.startswith("stallbook.models")
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The selected cases, started a few at a time, since one small query leaves most cores idle.
 
+    Those on awkward rows run with shuffle joins, many partitions and a far time zone.
+    """
+    strained = spark.newSession()
+    for key, value in (AS_IF_HUGE | {"spark.sql.session.timeZone": "Pacific/Kiritimati"}).items():
+        strained.conf.set(key, value)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_dump(spark, sample_dump, name):
-    check(spark, name, sample_dump)
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.function is test_query_matches_its_sql:
+            name, dump = item.callspec.params["name"], item.callspec.params["dump"]
+            session = strained if dump == "awkward_dump" else spark
+            started[name, dump] = pool.submit(check, session, name, request.getfixturevalue(dump))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_with_shuffle_joins_in_a_far_time_zone(spark, awkward_dump, name):
-    with session_settings(spark, AS_IF_HUGE | {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-        check(spark, name, awkward_dump)
+@pytest.mark.parametrize("name, dump", CASES)
+def test_query_matches_its_sql(running, name, dump):
+    running[name, dump].result()
 
 
-@pytest.mark.parametrize("name", NEVER_EMPTY)
-def test_on_empty_tables(spark, empty_dump, name):
-    check(spark, name, empty_dump)
+def test_only_estimates_and_models_lack_sql():
+    for name in QUERIES.keys() - WITH_SQL:
+        assert name.startswith("approx_") or QUERIES[name].__module__.startswith("stallbook.models")
