@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import join_lookup
-from stallbook.storage.scratch import checkpoint
+from stallbook.storage.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplify(edges)
     merges = []
     while not edges.isEmpty():
-        merges.append(checkpoint(_choose_merges(edges, seed=len(merges))))
+        merges.append(scratch_table(_choose_merges(edges, seed=len(merges))))
         edges = _simplify(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplify(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return checkpoint(links.select(*ends).distinct())
+    return scratch_table(links.select(*ends).distinct())
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:

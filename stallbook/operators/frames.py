@@ -8,15 +8,15 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A few rows that become part of the plan itself, so that no Python worker has to start."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.fieldNames(), row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    rows = list(rows)
+    columns = {field.name: [row[index] for row in rows] for index, field in enumerate(fields)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

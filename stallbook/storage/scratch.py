@@ -42,6 +42,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back. Use this in a loop of joins.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies, until planning
+    drowns in numbers with millions of digits. A written table is planned with its true size.
+    """
+    folder = child(new_scratch_folder(rows.sparkSession, "table"), "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block. Spark recomputes any that get lost."""

@@ -1,6 +1,7 @@
 """The distributed operators against brute force, cut into many partitions."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -91,6 +92,14 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert sorted(map(sorted, groups.values())) == expected
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_a_long_chain(spark):
+    chain = spark.range(1500).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labels = connected_components(chain)
+    estimate = labels._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    assert not re.search(r"E\+[0-9]{3}", estimate)
+    assert [row["count"] for row in labels.groupBy("component").count().collect()] == [1501]
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(100_000, True), (1_000, False)])
 def test_a_table_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", limit)
