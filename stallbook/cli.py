@@ -69,6 +69,7 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "leave further files to the next batch"},
     "--state-partitions": {"type": int, "help": "fixed by the first run (default: one per core)"},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
+    "--side-outputs": {"help": "folder for the scorecard's faults or a model's evaluation"},
 }
 _REPORT = ["--managers", "--run-date", "--cutoff-day", "--listed-statuses", "--net-line-statuses"]
 _STREAM = ["--every", "--files-per-batch"]
@@ -138,8 +139,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
     function = named_queries()[args.name]
-    takes_config = "config" in inspect.signature(function).parameters
-    result = function(spark, args.tables, *([_config(args)] if takes_config else []))
+    offered = {"config": _config(args), "side_outputs": args.side_outputs}
+    accepted = offered.keys() & inspect.signature(function).parameters
+    result = function(spark, args.tables, **{name: offered[name] for name in accepted})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -156,7 +158,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     merge_products: ["tables", "target"],
     land_orders: ["source", "target", *_STREAM],
     stream: ["job", "tables", "target", *_REPORT, *_STREAM, "--state-partitions"],
-    query: ["name", "tables", *_REPORT, "--strict", "--output"],
+    query: ["name", "tables", *_REPORT, "--strict", "--output", "--side-outputs"],
 }
 
 

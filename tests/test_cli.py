@@ -8,7 +8,7 @@ from stallbook.jobs.outputs import Outputs
 from stallbook.jobs.product_merge import ProductTable
 from tests.support.awkward import write_tables
 from tests.support.compare import in_order
-from tests.support.example import REPORT, ROWS, example, write_example_files
+from tests.support.example import FILES, REPORT, ROWS, example, write_example_files
 
 JANUARY = ["--managers", "Ada", "Zoé", "Ben", "--run-date", "2018-01-15"]
 
@@ -45,6 +45,22 @@ def test_named_query_to_parquet(spark, tmp_path, target):
     assert in_order(spark.read.parquet(target)) == [("2018-01", "2", "5", "0")]
 
 
+def test_a_query_keeps_its_side_output_where_it_is_told(spark, tmp_path, target):
+    tables = write_tables(tmp_path / "tables", **ROWS)
+    assert main(["query", "shop_scorecard", tables, *JANUARY, "--side-outputs", target]) == 0
+    assert in_order(Outputs(spark, target).faults.read().select("raw_value")) == [("oops",)]
+
+
+def test_ingest_and_continuous_landing(spark, tmp_path, target):
+    inbox = tmp_path / "source" / "order.csv"
+    inbox.mkdir(parents=True)
+    (inbox / "monday.csv").write_text(FILES["order.csv"])
+    assert main(["ingest", str(inbox.parent), f"{target}/batch"]) == 0
+    assert main(["land-orders", str(inbox), f"{target}/stream"]) == 0
+    for landed in ("batch/tables/order.csv", "stream/order_lines"):
+        assert spark.read.parquet(f"{target}/{landed}").count() == len(ROWS["order_lines"])
+
+
 def test_stream_catches_up_and_shows_its_result(spark, tmp_path, target, capsys):
     example(spark).order_lines.write.parquet(str(tmp_path / "order_lines.parquet"))
     assert main(["stream", "order-count", str(tmp_path), target, *JANUARY]) == 0
