@@ -69,4 +69,5 @@ def manager_lookup_audit(market: Marketplace) -> DataFrame:
         join_lookup(resembling.distinct(), per_id, ["am_id"], match_nulls=True)
         .where(problem.isNotNull())
         .select("am_id", "manager", problem.alias("problem"), "shop_rows")
+        .fillna(0, ["shop_rows"])
     )

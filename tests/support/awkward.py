@@ -36,6 +36,7 @@ MANAGERS = [
     ("a1", "Ada"), ("a2", "Zoé"), ("a3", "Ben"), ("a4", "Ada"), ("a5", "Zoe"), ("a6", "Ben "),
     ("a7", "Ada"), ("a7", "Ben"), ("a8", "Zoé"), ("a8", "Zoé"), ("a9", None), (None, "Ben"),
     (None, None), ("NA", 'Łucja, "L"\n🙂'), ("a1", "Other"), ("#\r", " a\r\n\x85\\"),
+    ("shopless", "ADA"),
 ]
 
 
