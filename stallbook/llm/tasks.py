@@ -10,12 +10,14 @@ from pathlib import Path
 from typing import Any
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stallbook.llm.arrays import matrix_of
 from stallbook.llm.corpus import text
 from stallbook.llm.texts import Texts
 from stallbook.storage.files import child, locate
@@ -103,3 +105,20 @@ def per_text(
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     return F.arrow_udf(examine, StructType.fromDDL(schema))(text())
+
+
+def sum_vectors(vectors: DataFrame, dtype: type) -> DataFrame:
+    """Add up rows of an int key and the bytes of a numpy vector, giving one such row per key.
+
+    A task keeps one running sum per key, however many rows the key has.
+    """
+    key, value = vectors.columns
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for name, vector in zip(batch[0].to_pylist(), matrix_of(batch[1], dtype), strict=True):
+                totals[name] = totals.get(name, 0) + vector
+        yield list(totals), [total.tobytes() for total in totals.values()]
+
+    return map_partitions(vectors.repartition(key), add, f"{key} int, {value} binary")
