@@ -64,6 +64,13 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys[0]))
 
 
+def common_prefixes(keys: np.ndarray) -> np.ndarray:
+    """The length of the prefix that each row shares with the row before it."""
+    differs = np.ones((len(keys), keys.shape[1] + 1), bool)
+    np.not_equal(keys[1:], keys[:-1], out=differs[1:, :-1])
+    return differs.argmax(axis=1)
+
+
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of each sequence as one Arrow value."""
     ends = pa.array(offsets * values.itemsize, pa.int32())

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays, corpus
-from stallbook.llm.tasks import Columns, map_partitions, per_text, sum_vectors
+from stallbook.llm.tasks import Columns, collect_sum, map_partitions, per_text
 from stallbook.llm.texts import Texts, is_between, is_space
 from stallbook.operators.joins import join_lookup
 
@@ -197,20 +197,15 @@ def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.nda
 
 def _solve_ridge(model: QualityModel, examples: DataFrame, ridge: float) -> np.ndarray:
     waves = len(model.phases)
-    schema = "equation int, terms binary"
 
-    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def normal_equations(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros((waves, waves + 1))
         for statistics, labels in _labelled_blocks(batches):
             features = model.features(statistics)
             total += features.T @ np.column_stack([features, labels - model.base_rate])
-        if total.any():
-            yield np.arange(waves), arrays.binary_rows(total)
+        return total
 
-    equations = np.zeros((waves, waves + 1))
-    shares = map_partitions(examples, partition_sums, schema)
-    for equation, terms in sum_vectors(shares, np.float64).collect():
-        equations[equation] = np.frombuffer(terms)
+    equations = collect_sum(examples, normal_equations, (waves, waves + 1))
     return np.linalg.solve(equations[:, :-1] + ridge * np.eye(waves), equations[:, -1])
 
 

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from stallbook.llm import corpus
 from stallbook.llm.decontamination import find_contamination
 from stallbook.llm.exact_dedup import exact_duplicates
+from stallbook.llm.language_model import score_texts, train_language_model
+from stallbook.llm.licenses import find_licenses
+from stallbook.llm.near_dedup import near_duplicates
 from stallbook.llm.packing import pack_sequences
 from stallbook.llm.quality import QualityModel, fit_quality_model, score_quality
+from stallbook.llm.secret_scan import DETECTORS, find_secrets
+from stallbook.llm.suffix_dedup import remove_repeats
 from stallbook.llm.token_counts import count_tokens
 from stallbook.llm.tokenizer import tokenizer_path
 from stallbook.storage.files import child
@@ -21,6 +26,8 @@ from stallbook.storage.files import child
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
+LANGUAGE_MODEL_FOLDS = 10
+
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
@@ -44,12 +51,44 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it repeats earlier documents, and a digest of the rest."""
+    sizes = F.transform("removed", lambda span: span["end"] - span["start"])
+    return remove_repeats(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its bytes and tokens, and whether these overflow the context."""
     counts = count_tokens(read_table(spark, folder), tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability under a model of the documents that are not held out."""
+    docs, held_out = read_table(spark, folder), corpus.held_out(LANGUAGE_MODEL_FOLDS)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out,
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the one that stays of those connected to it by a similarity of 0.75."""
+    return near_duplicates(read_table(spark, folder)).drop("text_key")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document, its place there, a checksum of its ids and its sequence."""
     return pack(read_table(spark, folder)).select(
@@ -63,11 +102,45 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of its plain secrets, and the spans of encoded ones too."""
+    plain = F.filter("findings", lambda finding: F.size(finding["encodings"]) == 0)
+    span = "kind", "start", "end"
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda finding: finding["kind"] == kind)).cast("long")
+
+    return find_secrets(read_table(spark, folder)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in DETECTORS),
+        F.sha2(_listed(plain, *span), 256).alias("base_sha256"),
+        _listed(F.col("findings"), *span).alias("spans"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the one that stays of those with the same text but for white space."""
     return exact_duplicates(read_table(spark, folder)).drop("text_key")
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licences that it names, those whose notice it has too, and the best fit."""
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return find_licenses(read_table(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        joined(F.col("mentions.label")).alias("base_labels"),
+        joined(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its probability of being good, learnt from the labels that are not held out."""
     docs = read_table(spark, folder)

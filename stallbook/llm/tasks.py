@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stallbook.llm.arrays import matrix_of
-from stallbook.llm.corpus import text
+from stallbook.llm.corpus import freeing_shuffles, text
 from stallbook.llm.texts import Texts
 from stallbook.storage.files import child, locate
 from stallbook.storage.scratch import new_scratch_folder
@@ -29,6 +29,8 @@ BLOCK_BYTES = 1 << 19
 # Arrays or lists of equal length, in the order of a schema.
 Columns = Sequence[Any]
 
+_SLICE_VALUES, _MOST_SLICES = 1024, 512
+
 _PACKAGE = Path(__file__).parents[1]
 _shipped: WeakSet = WeakSet()
 _shipping = threading.Lock()
@@ -81,6 +83,24 @@ def map_partitions(
     return rows.mapInArrow(task, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    schema: str,
+    work: Callable[..., Iterable[Columns]],
+    *arguments: Any,
+) -> DataFrame:
+    """The rows that ``work`` makes of each group's table. The caller must bound the groups' size."""
+    ship_package(rows.sparkSession)
+    fields = arrow_schema(schema)
+
+    def task(group: pa.Table) -> pa.Table:
+        batches = [record_batch(columns, fields) for columns in work(group, *arguments)]
+        return pa.Table.from_batches(batches, fields)
+
+    return rows.groupBy(*keys).applyInArrow(task, schema)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
@@ -107,18 +127,37 @@ def per_text(
     return F.arrow_udf(examine, StructType.fromDDL(schema))(text())
 
 
-def sum_vectors(vectors: DataFrame, dtype: type) -> DataFrame:
-    """Add up rows of an int key and the bytes of a numpy vector, giving one such row per key.
+def collect_sum(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+    dtype: type = np.float64,
+) -> np.ndarray:
+    """The sum of the arrays of this shape that ``work`` makes of the partitions.
 
-    A task keeps one running sum per key, however many rows the key has.
+    The arrays are cut into slices, and each slice is added up by a task that keeps only a running
+    sum. However many partitions there are, a single array comes back.
     """
-    key, value = vectors.columns
+    size = math.prod(shape)
+    slices = min(math.ceil(size / _SLICE_VALUES), _MOST_SLICES)
+    schema = "slice int, values binary"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = np.array_split(work(batches).astype(dtype, copy=False).ravel(), slices)
+        filled = [number for number, part in enumerate(parts) if part.any()]
+        yield filled, [parts[number].tobytes() for number in filled]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for name, vector in zip(batch[0].to_pylist(), matrix_of(batch[1], dtype), strict=True):
-                totals[name] = totals.get(name, 0) + vector
+            for number, values in zip(batch["slice"].to_pylist(), batch["values"], strict=True):
+                totals[number] = totals.get(number, 0) + np.frombuffer(values.as_buffer(), dtype)
         yield list(totals), [total.tobytes() for total in totals.values()]
 
-    return map_partitions(vectors.repartition(key), add, f"{key} int, {value} binary")
+    total = np.zeros(size, dtype)
+    parts = np.array_split(total, slices)
+    sums = map_partitions(map_partitions(rows, cut, schema).repartition("slice"), add, schema)
+    with freeing_shuffles(rows.sparkSession):
+        for number, values in sums.collect():
+            parts[number][:] = np.frombuffer(values, dtype)
+    return total.reshape(shape)
