@@ -11,6 +11,7 @@ import bz2
 import html
 import io
 import lzma
+import math
 import re
 import unicodedata
 import zlib
@@ -24,6 +25,7 @@ import xxhash
 import zstandard
 
 Span = tuple[int, int]
+SpanMap = Callable[[int, int], Span]
 
 # Where a rewritten character may begin. Looking ahead for one spares trying every pattern.
 _ESCAPE_START = "[%\\\\&\xad\xc2-\xf4\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
@@ -51,6 +53,7 @@ _UNESCAPE: dict[str, Callable[[str], str]] = {
 _DIGIT64 = "[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rf"{_DIGIT64}{{16,}}(?:(?<={_DIGIT64}{{60}})\r?\n{_DIGIT64}+)*")
 _HEX = re.compile("(?:[0-9A-Fa-f]{2}){12,}")
+_DIGIT_BITS = {"base64": 6, "hex": 4}
 
 # The first bytes of each compressed format.
 _MAGIC = re.compile(
@@ -71,29 +74,21 @@ class Layer(NamedTuple):
 
     Attributes:
         text: ``None`` for a compressed stream that was too large to unpack.
-        encoding: What was undone to get it from its parent.
-        to_parent: Gives the span of the parent that a span of this text was decoded from.
+        to_parent: Gives the span of the parent that a span of this text was decoded from, and the
+            encoding that it had there.
     """
 
     text: str | None
     parent: Layer | None = None
-    encoding: str = ""
-    to_parent: Callable[[int, int], Span] | None = None
+    to_parent: Callable[[int, int], tuple[int, int, str]] | None = None
 
-    def origin(self, start: int, end: int) -> Span:
-        """The span of the original text behind a span of this layer."""
-        layer = self
+    def trace(self, start: int, end: int) -> tuple[int, int, list[str]]:
+        """The original text's span behind a span of this layer, and its encodings, outermost first."""
+        layer, encodings = self, []
         while layer.parent:
-            (start, end), layer = layer.to_parent(start, end), layer.parent
-        return start, end
-
-    def encodings(self) -> list[str]:
-        """The encodings from the outermost in; none for the original text."""
-        layer, path = self, []
-        while layer.parent:
-            path.insert(0, layer.encoding)
-            layer = layer.parent
-        return path
+            (start, end, encoding), layer = layer.to_parent(start, end), layer.parent
+            encodings.insert(0, encoding)
+        return start, end, encodings
 
 
 def unwrap(text: str, max_unpacked_bytes: int) -> Iterator[Layer]:
@@ -116,24 +111,31 @@ def unwrap(text: str, max_unpacked_bytes: int) -> Iterator[Layer]:
         for found in inner:
             content = found.text or " "
             digest = xxhash.xxh3_128_digest(content.encode("utf-8", "surrogatepass"))
-            if (visit := (digest, found.origin(0, len(content)))) not in seen:
+            if (visit := (digest, found.trace(0, len(content))[:2])) not in seen:
                 seen.add(visit)
                 worklist.append(found)
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
     """The whole text with its escaped and disguised characters written out, if it has any."""
-    edits, kinds = [], set()
+    edits, kinds = [], []
     for match in _ESCAPES.finditer(layer.text):
         if (plain := _UNESCAPE[match.lastgroup](match[0])) != match[0]:
             edits.append((*match.span(), plain))
-            kinds.add(match.lastgroup)
-    if edits:
-        text, to_parent = _edited(layer.text, edits)
-        yield Layer(text, layer, "+".join(sorted(kinds)), to_parent)
+            kinds.append(match.lastgroup)
+    if not edits:
+        return
+    text, before_edits = _edited(layer.text, edits)
+
+    def to_parent(start: int, end: int) -> tuple[int, int, str]:
+        start, end = before_edits(start, end)
+        within = kinds[bisect_right(edits, (start,)) : bisect_right(edits, (end,))]
+        return start, end, "+".join(sorted(set(within))) or "beside an escape"
+
+    yield Layer(text, layer, to_parent)
 
 
-def _edited(text: str, edits: list[tuple[int, int, str]]) -> tuple[str, Callable[[int, int], Span]]:
+def _edited(text: str, edits: list[tuple[int, int, str]]) -> tuple[str, SpanMap]:
     """The text with ordered spans replaced, and the way back from a span of it."""
     pieces, new_starts, done, size = [], [], 0, 0
     for start, end, replacement in edits:
@@ -158,13 +160,13 @@ def _from_digits(layer: Layer) -> Iterator[Layer]:
         breaks = [(*found.span(), "") for found in re.finditer(r"\r?\n", match[0])]
         digits, in_match = _edited(match[0], breaks)
         # Base64 may follow other letters directly, so each of its four alignments is tried.
-        readings = [("base64", 6, skipped, _base64(digits[skipped:])) for skipped in range(4)]
-        readings += [("hex", 4, run.start(), bytes.fromhex(run[0])) for run in _HEX.finditer(digits)]
-        for encoding, bits, skipped, content in readings:
+        readings = [("base64", skipped, _base64(digits[skipped:])) for skipped in range(4)]
+        readings += [("hex", run.start(), bytes.fromhex(run[0])) for run in _HEX.finditer(digits)]
+        for encoding, skipped, content in readings:
             text = content.decode("latin-1")
             if _READABLE.search(text) or _MAGIC.search(text):
-                to_parent = partial(_digits_behind, match.start(), in_match, skipped, bits)
-                yield Layer(text, layer, encoding, to_parent)
+                to_parent = partial(_digits_behind, encoding, match.start(), in_match, skipped)
+                yield Layer(text, layer, to_parent)
 
 
 def _base64(digits: str) -> bytes:
@@ -173,10 +175,11 @@ def _base64(digits: str) -> bytes:
 
 
 def _digits_behind(
-    first: int, in_match: Callable[[int, int], Span], skipped: int, bits: int, start: int, end: int
-) -> Span:
-    start, end = in_match(skipped + 8 * start // bits, skipped - (-8 * end // bits))
-    return first + start, first + end
+    encoding: str, first: int, in_match: SpanMap, skipped: int, start: int, end: int
+) -> tuple[int, int, str]:
+    bits = _DIGIT_BITS[encoding]
+    start, end = in_match(skipped + 8 * start // bits, skipped + math.ceil(8 * end / bits))
+    return first + start, first + end, encoding
 
 
 def _decompressed(layer: Layer, room: int) -> Iterator[tuple[Layer, int]]:
@@ -188,11 +191,11 @@ def _decompressed(layer: Layer, room: int) -> Iterator[tuple[Layer, int]]:
             content, unused = _decompress(match.lastgroup, data[match.start() :], room + 1)
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             continue
-        span = match.start(), len(data) - unused
+        stream = match.start(), len(data) - unused, match.lastgroup
         text = content.decode("latin-1") if len(content) <= room else None
         taken = min(len(content), room)
         room -= taken
-        yield Layer(text, layer, match.lastgroup, lambda *_, span=span: span), taken
+        yield Layer(text, layer, lambda *_, stream=stream: stream), taken
 
 
 def _decompress(encoding: str, data: memoryview, limit: int) -> tuple[bytes, int]:

@@ -60,8 +60,8 @@ def scan(text: str, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> list[tuple]
     for layer in unwrap(text, max_unpacked_bytes):
         spans = [(OVERSIZED, (0, 1))] if layer.text is None else _plain_secrets(layer.text)
         for kind, span in spans:
-            start, end = layer.origin(*span)
-            found.setdefault((start, _KINDS.index(kind), end), layer.encodings())
+            start, end, encodings = layer.trace(*span)
+            found.setdefault((start, _KINDS.index(kind), end), encodings)
     return [(_KINDS[kind], start, end, path) for (start, kind, end), path in sorted(found.items())]
 
 
