@@ -55,7 +55,7 @@ def test_plain_secrets(text, expected):
         ("\uff54oken\uff1dabc\u200bdef", ["fullwidth+invisible"]),
         (quote("\uff54oken=abcdef"), ["url", "utf8", "fullwidth"]),
         (b64(f"{ACCESS}0"), ["base64"]),
-        (b64(b64(quote("token = abcdefg"))), ["base64", "base64", "url"]),
+        (b64(b64(quote("token = abcdefghijklm"))), ["base64", "base64", "url"]),
         (ACCESS.encode().hex().upper(), ["hex"]),
     ],
 )
