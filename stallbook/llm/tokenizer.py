@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
+from array import array
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +40,8 @@ _SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
+# One word to any of these tokenizers, which they normalise character by character.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -84,6 +88,7 @@ class Encoder:
         self.library.no_padding()
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self._cuts_between = _certain_cuts(self.specials).ravel()
+        self._spelling = self._plain_spelling()
         self._capacity = capacity
         self._pieces = pa.array([], pa.string())
         self._uses = np.zeros(0, np.int64)
@@ -102,12 +107,15 @@ class Encoder:
         ids = self._ids[arrays.ranges(arrays.offsets_of(self._sizes)[entries], sizes)]
         return ids, arrays.offsets_of(sizes)[offsets]
 
+    def certain_cuts(self, texts: Texts) -> np.ndarray:
+        """Whether a text that is parted before each byte still has the same tokens."""
+        return self._cuts_between[(np.roll(texts.data, 1).astype(np.uint16) << 8) | texts.data]
+
     def _look_up(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The entry of each piece of the texts, and the offsets of each text's pieces."""
         if len(self._pieces) > self._capacity or self._pieces.nbytes > 64 * self._capacity:
             self._forget_rare_pieces()
-        byte_pairs = (np.roll(texts.data, 1).astype(np.uint16) << 8) | texts.data
-        pieces, offsets = texts.cut_before(self._cuts_between[byte_pairs])
+        pieces, offsets = texts.cut_before(self.certain_cuts(texts))
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces.to_arrow()]).dictionary_encode()
         self._learn(numbered.dictionary[known:])
@@ -115,16 +123,35 @@ class Encoder:
         self._uses += np.bincount(entries, minlength=len(self._uses))
         return entries, offsets
 
-    def _learn(self, pieces: pa.StringArray, at_once: int = 2000) -> None:
-        sizes, ids = [self._sizes], [self._ids]
-        for first in range(0, len(pieces), at_once):
-            some = pieces[first : first + at_once].to_numpy(zero_copy_only=False).tolist()
-            found = [e.ids for e in self.library.encode_batch_fast(some, add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+    def _learn(self, pieces: pa.StringArray) -> None:
+        tokenize_word, sizes, ids = self.library.model.tokenize, array("q"), array("I")
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            if self._spelling and _PLAIN_WORD.fullmatch(piece):
+                found = [token.id for token in tokenize_word(piece.translate(self._spelling))]
+            else:
+                found = self.library.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+            sizes.append(len(found))
+            ids.fromlist(found)
         self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._uses = np.concatenate([self._uses, np.zeros(len(pieces), np.int64)])
-        self._sizes, self._ids = np.concatenate(sizes), np.concatenate(ids)
+        self._sizes = np.concatenate([self._sizes, sizes])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _plain_spelling(self) -> list[str]:
+        """By code point, what the library makes of each character of a plain word.
+
+        With this such a word goes straight to the BPE model, which is five times as fast. There is
+        no table if a special string could hide in a plain word.
+        """
+
+        def spelt(word: str) -> str:
+            normalizer = self.library.normalizer
+            word = normalizer.normalize_str(word) if normalizer else word
+            return self.library.pre_tokenizer.pre_tokenize_str(word)[0][0]
+
+        if any(_PLAIN_WORD.fullmatch(f"{special}a") for special in self.specials):
+            return []
+        return [spelt(f"{chr(point)}a").removesuffix("a") for point in range(256)]
 
     def _forget_rare_pieces(self) -> None:
         short = np.flatnonzero(Texts.of(self._pieces).lengths <= 32)
