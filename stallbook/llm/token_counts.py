@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from stallbook.llm import arrays, corpus
 from stallbook.llm.tasks import Columns, map_partitions, per_text, text_blocks
 from stallbook.llm.texts import Texts
-from stallbook.llm.tokenizer import ENCODER_BLOCK_BYTES, encoder_for, share_tokenizer
+from stallbook.llm.tokenizer import ENCODER_BLOCK_BYTES, Encoder, encoder_for, share_tokenizer
 from stallbook.operators.frames import stack
 from stallbook.operators.joins import join_lookup
 
 _WIDENING = 8
 # The split patterns decide where a word ends from at most this many characters after it.
 _LOOKAHEAD = 3
+_MOST_BYTES_PER_CHAR = 4
 
 _CHUNKS = "digest string, chunk long, is_last boolean, first_char long, text string"
 # Both maps lead from the character at which a word begins to the chunk's tokens before it.
@@ -103,18 +104,36 @@ def _encode(
     encoder = encoder_for(definition.value)
     # A special string that the end of a chunk cuts off is read there as ordinary words.
     reach = overlap - _LOOKAHEAD - max(map(len, encoder.specials), default=0)
-    for rows, _ in text_blocks(batches):
-        summaries = []
-        for row in rows.to_pylist():
-            tokens = encoder.library.encode(row["text"], add_special_tokens=False)
-            before = np.flatnonzero(arrays.starts_run(np.array(tokens.word_ids)))
-            spans = tokens.offsets
-            places = row["first_char"] + np.array([spans[t][0] for t in before.tolist()], np.int64)
-            seams = row["chunk"] * step, (row["chunk"] + 1) * step
-            near = (np.abs(places - seam) <= reach for seam in seams)
-            ends = (list(zip(places[n].tolist(), before[n].tolist(), strict=True)) for n in near)
-            summaries.append((row["digest"], row["chunk"], row["is_last"], len(tokens), *ends))
-        yield list(zip(*summaries, strict=True))
+    for rows, chunks in text_blocks(batches, ENCODER_BLOCK_BYTES):
+        thirds = _set_off_ends(encoder, chunks, 2 * overlap * _MOST_BYTES_PER_CHAR)
+        counts, parts = encoder.count(thirds).reshape(-1, 3), thirds.to_arrow().to_pylist()
+        heads, tails = [], []
+        for index, row in enumerate(rows.select(["chunk", "first_char"]).to_pylist()):
+            head, middle, tail = parts[3 * index : 3 * index + 3]
+            tail_char = row["first_char"] + len(head) + len(middle)
+            words = _word_starts(encoder, head, row["first_char"], 0)
+            words |= _word_starts(encoder, tail, tail_char, int(counts[index, :2].sum()))
+            for offered, seam in (heads, row["chunk"] * step), (tails, (row["chunk"] + 1) * step):
+                offered.append([word for word in words.items() if abs(word[0] - seam) <= reach])
+        yield rows["digest"], rows["chunk"], rows["is_last"], counts.sum(axis=1), heads, tails
+
+
+def _set_off_ends(encoder: Encoder, chunks: Texts, size: int) -> Texts:
+    """Each chunk as three texts with the same tokens. Only the ends, of ``size`` bytes or more,
+    reach into overlaps and need the slower encoding with offsets.
+    """
+    starts, ends = chunks.offsets[:-1], chunks.offsets[1:]
+    cuts = chunks.cut_before(encoder.certain_cuts(chunks))[0].offsets
+    middles = cuts[np.searchsorted(cuts, np.minimum(starts + size, ends))]
+    tails = cuts[np.searchsorted(cuts, np.maximum(ends - size, middles), "right") - 1]
+    return Texts(chunks.data, np.append(np.column_stack([starts, middles, tails]), ends[-1]))
+
+
+def _word_starts(encoder: Encoder, text: str, first_char: int, first_token: int) -> dict[int, int]:
+    """The number of each word's first token, by the character at which the word begins."""
+    tokens = encoder.library.encode(text, add_special_tokens=False)
+    spans, firsts = tokens.offsets, np.flatnonzero(arrays.starts_run(np.array(tokens.word_ids)))
+    return {first_char + spans[token][0]: first_token + token for token in firsts.tolist()}
 
 
 def _splice(encoded: DataFrame) -> DataFrame:
