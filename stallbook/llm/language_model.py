@@ -2,10 +2,12 @@
 
 Tokens are the runs of bytes between ASCII white space, with A to Z in lower case, and one end mark
 per text. Their exact counts stay in a table. Only the most frequent words, a bounded number, are
-broadcast; the others are looked up by a join, which is therefore free of hot keys.
+broadcast, to be found by their 64-bit hashes; the others are looked up by a join, which is
+therefore free of hot keys.
 
-Weights are trained by iterative parameter mixing (McDonald, Hall and Mann, 2010): every task follows
-the gradient on its own texts, and the changes are averaged slot by slot, weighted by their evidence.
+Weights are trained by iterative parameter mixing (McDonald, Hall and Mann, 2010): every task
+follows the gradient on its own texts, and the changes are averaged slot by slot, weighted by their
+evidence.
 """
 
 from __future__ import annotations
@@ -16,15 +18,15 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays, corpus
-from stallbook.llm.maxent import BRANCHES, MaxEnt, Tokens, cut_cells, sortable_endings
-from stallbook.llm.tasks import Columns, collect_sum, map_partitions, text_blocks
+from stallbook.llm.maxent import BRANCHES, MaxEnt, Tokens, cut_cells
+from stallbook.llm.tasks import BLOCK_BYTES, Columns, collect_sum, map_partitions, text_blocks
 from stallbook.llm.texts import Texts
 from stallbook.operators.joins import join_lookup
 
@@ -33,7 +35,7 @@ SMOOTHING = 0.1
 
 # The end mark's entry in the vocabulary. No word is empty.
 _END = ""
-_BLOCK_BYTES = 2 << 20
+_COUNTING_BYTES = 32 << 20
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, evidence double, gain double, others array<string>"
 )
@@ -79,8 +81,8 @@ def train_language_model(
     """
     texts = docs.select(corpus.text())
     vocabulary = corpus.stored(
-        map_partitions(texts, _count_words, "word string, ending long, count long")
-        .groupBy("word", "ending")
+        map_partitions(texts, _count_words, "word string, count long")
+        .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
     tier = F.floor(4 * F.log2("count"))
@@ -93,23 +95,23 @@ def train_language_model(
             is_frequent = (tier >= lowest) & (F.octet_length("word") <= 64)
     frequent = vocabulary.where(is_frequent).toArrow().combine_chunks()
 
-    cuts = cut_cells(frequent["ending"].to_numpy(), frequent["count"].to_numpy())
+    endings = _entries(frequent["word"].combine_chunks()).endings
+    cuts = cut_cells(endings, frequent["count"].to_numpy())
     # Each cell has one more word, which stands for all unknown words with its endings.
-    mass = SMOOTHING + collect_sum(vocabulary.drop("word"), partial(_weigh, cuts), (BRANCHES**2,))
+    mass = SMOOTHING + collect_sum(vocabulary, partial(_weigh, cuts), (BRANCHES**2,))
     maxent = MaxEnt.untrained(cuts, mass / mass.sum(), hash_bits)
     for step in range(mixing_steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == step)
         maxent = _mixed(maxent, share, rate, caution)
-    rare = vocabulary.where(~is_frequent).drop("ending")
-    return LanguageModel(frequent.drop_columns("ending"), rare, n_tokens, n_words, maxent)
+    return LanguageModel(frequent, vocabulary.where(~is_frequent), n_tokens, n_words, maxent)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score each input row, repeated ones and those without an id included.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``score`` (the text's
-    log10 probability) and ``base_score`` (the same under smoothed word frequencies alone). A null or
-    empty text is scored as its end mark.
+    log10 probability) and ``base_score`` (the same under smoothed word frequencies alone). A null
+    or empty text is scored as its end mark.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.maxent))
     rows = docs.select(corpus.doc_id(), corpus.text())
@@ -139,17 +141,24 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for _, texts in text_blocks(batches, 2 * _BLOCK_BYTES):
-        words, counts = texts.lower().words().to_arrow().value_counts().flatten()
-        yield words, sortable_endings(Texts.of(words).words()), counts
-        yield [_END], [0], [len(texts)]
+    for _, texts in text_blocks(batches, _COUNTING_BYTES):
+        words = [block.lower().words().to_arrow() for _, block in texts.blocks(BLOCK_BYTES)]
+        yield pa.chunked_array(words).value_counts().flatten()
+        yield [_END], [len(texts)]
+
+
+def _entries(words: pa.StringArray) -> Tokens:
+    """Entries of the vocabulary as one token each: the first that they would have as texts."""
+    tokens = Tokens.of(Texts.of(words).words())
+    firsts = tokens.offsets[:-1]
+    return Tokens(tokens.hashes[firsts], tokens.endings[firsts], np.arange(len(firsts) + 1))
 
 
 def _weigh(cuts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """The smoothed count of the words in each cell."""
     mass = np.zeros(BRANCHES**2)
     for batch in batches:
-        cells = np.searchsorted(cuts, batch["ending"].to_numpy(), "right")
+        cells = np.searchsorted(cuts, _entries(batch["word"]).endings, "right")
         mass += np.bincount(cells, batch["count"].to_numpy() + SMOOTHING, len(mass))
     return mass
 
@@ -159,7 +168,7 @@ def _mixed(maxent: MaxEnt, texts: DataFrame, rate: float, caution: float) -> Max
     shared = texts.sparkSession.sparkContext.broadcast(maxent)
 
     def weighted_changes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own = replace(shared.value, weights=shared.value.weights.copy())
+        own = shared.value.working_copy()
         seen = np.zeros(len(own.weights), np.float32)
         for _, block in text_blocks(batches):
             own.learn(Tokens.of(block.lower().words()), seen, rate, caution)
@@ -172,21 +181,21 @@ def _mixed(maxent: MaxEnt, texts: DataFrame, rate: float, caution: float) -> Max
 
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """``evidence`` is what the known words add to the log10 probability of as many unknown ones."""
-    frequent, maxent = shared.value
-    known_words, counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    evidence = np.append(np.log10(1 + counts / SMOOTHING), 0.0)
-    for rows, texts in text_blocks(batches, _BLOCK_BYTES):
+    frequent, maxent = shared.value[0], shared.value[1].working_copy()
+    index = pd.Index(_entries(frequent["word"].combine_chunks()).hashes)
+    evidence = np.append(np.log10(1 + frequent["count"].to_numpy() / SMOOTHING), 0.0)
+    for rows, texts in text_blocks(batches):
         words = texts.lower().words()
         tokens = Tokens.of(words)
+        entries = index.get_indexer(tokens.hashes)
+        n_known, sizes = arrays.sums(entries >= 0, tokens.offsets), np.diff(tokens.offsets)
         lengths = np.insert(words.lengths, words.offsets[1:], len(_END))
         spelt = Texts(words.data[words.in_word], arrays.offsets_of(lengths)).to_arrow()
-        entries = pc.index_in(spelt, known_words).fill_null(-1).to_numpy()
-        known, sizes = arrays.sums(entries >= 0, tokens.offsets), np.diff(tokens.offsets)
-        others = pa.array(arrays.offsets_of(sizes - known), pa.int32()), spelt.filter(entries < 0)
+        others = pa.array(arrays.offsets_of(sizes - n_known), pa.int32()), spelt.filter(entries < 0)
         yield (
             rows["doc_id"],
             sizes,
-            known,
+            n_known,
             arrays.sums(evidence[entries], tokens.offsets, np.float64),
             maxent.context_gains(tokens),
             pa.ListArray.from_arrays(*others),

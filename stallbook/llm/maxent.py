@@ -1,20 +1,20 @@
 """A maximum-entropy language model with hashed features and a class-factored softmax.
 
-After Goodman, "Classes for fast maximum entropy training", 2001, and Mikolov et al., "Strategies for
-training large scale neural network language models", 2011. Words are ordered by their endings and
-cut into cells: a frequent word is a cell of its own, and rarer words that end alike share one.
+After Goodman, "Classes for fast maximum entropy training", 2001, and Mikolov et al., "Strategies
+for training large scale neural network language models", 2011. Words are ordered by their endings
+and cut into cells: a frequent word is a cell of its own, and rarer words that end alike share one.
 Neighbouring cells form a class, and
 
     P(word | context) = P(class | context) P(cell | class, context) P(word | cell).
 
-The first two factors are softmaxes over sums of feature weights. Features are hashed into a table of
-fixed size, so the model does not grow with the corpus. The last factor follows from word counts.
+The first two factors are softmaxes over sums of feature weights. Features are hashed into a table
+of fixed size, so the model does not grow with the corpus. The last factor follows from word counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,7 @@ FEATURES = (
 )
 
 _BATCH_TOKENS = 2048
+_LARGEST_LOGIT = np.float32(60)
 
 
 class Tokens(NamedTuple):
@@ -49,16 +50,11 @@ class Tokens(NamedTuple):
         ends = words.offsets[1:]
         return cls(
             np.insert(words.hashes(), ends, 0),
-            np.insert(sortable_endings(words), ends, 0),
+            np.insert((words.endings() >> 1).view(np.int64), ends, 0),
             arrays.offsets_of(words.counts + 1),
         )
 
 
-def sortable_endings(words: Words) -> np.ndarray:
-    """The words' endings as numbers that fit a signed long."""
-    return (words.endings() >> 1).view(np.int64)
-
-
 def cut_cells(endings: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ending at which each cell but the first begins, for words with these counts."""
     endings, word = np.unique(endings, return_inverse=True)
@@ -92,31 +88,40 @@ class MaxEnt:
         slots = 2 * len(FEATURES) << hash_bits
         return cls(cuts, cell_shares, np.zeros((slots, BRANCHES), np.float32))
 
+    def working_copy(self) -> MaxEnt:
+        """A copy in which each slot fills exactly one line of the processor's cache."""
+        space = np.empty(self.weights.size + BRANCHES, np.float32)
+        skipped = -space.ctypes.data // space.itemsize % BRANCHES
+        weights = space[skipped : skipped + self.weights.size].reshape(self.weights.shape)
+        weights[:] = self.weights
+        return replace(self, weights=weights)
+
     def context_gains(self, tokens: Tokens) -> np.ndarray:
         """Per text, by how much context raises its log10 probability."""
         gains = np.zeros(len(tokens.hashes))
-        for batch, _, outcomes, priors, chances in self._predictions(tokens):
-            chosen = np.arange(len(outcomes)) * BRANCHES + outcomes
-            gains[batch] += np.log10(chances.take(chosen) / priors.take(chosen))
-        return arrays.sums(gains, tokens.offsets, np.float64)
+        for softmax in self._softmaxes(tokens):
+            gains[softmax.batch] += softmax.chosen_logits - np.log(softmax.totals)
+        return arrays.sums(gains, tokens.offsets, np.float64) / np.log(10)
 
     def learn(self, tokens: Tokens, seen: np.ndarray, rate: float, caution: float) -> None:
-        """Follow the gradient of the log likelihood in small batches, changing the weights in place.
+        """Follow the log likelihood's gradient in small batches. The weights change in place.
 
         A slot's step is ``rate / (caution + seen)``, where ``seen`` counts its uses so far.
         """
         # Scattered additions cost by the element, so the weights are added two at a time.
-        pairs, within = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        for _, slots, outcomes, _, errors in self._predictions(tokens):
-            errors.ravel()[np.arange(len(outcomes)) * BRANCHES + outcomes] -= 1
-            for rows in slots:
-                np.add.at(seen, rows, np.float32(1))
-                steps = errors * (-rate / (caution + seen.take(rows)))[:, None]
-                places = rows[:, None] * len(within) + within
-                np.add.at(pairs, places.ravel(), steps.view(np.complex64).ravel())
-
-    def _predictions(self, tokens: Tokens) -> Iterator[tuple]:
-        """Per batch and softmax: the active slots, the outcomes, and their priors and chances."""
+        pairs = self.weights.view(np.complex64).ravel()
+        for softmax in self._softmaxes(tokens):
+            softmax.odds.ravel()[softmax.chosen] -= softmax.totals
+            errors = np.ascontiguousarray(softmax.odds.view(np.complex64).T).view(np.float32)
+            for slots in softmax.slots:
+                np.add.at(seen, slots, np.float32(1))
+                sizes = -rate / (caution + seen.take(slots)) / softmax.totals
+                places = slots * (BRANCHES // 2)
+                for column, steps in enumerate((errors * sizes.repeat(2)).view(np.complex64)):
+                    np.add.at(pairs[column:], places, steps)
+
+    def _softmaxes(self, tokens: Tokens) -> Iterator[_Softmax]:
+        """For each batch of tokens, the choice of their classes and then that of their cells."""
         cells = np.searchsorted(self.cuts, tokens.endings, "right")
         contexts = _contexts(tokens, cells)
         table = self.cell_shares.reshape(BRANCHES, BRANCHES)
@@ -130,12 +135,31 @@ class MaxEnt:
             choices = (np.zeros_like(classes), classes), (classes + 1, members)
             for first, (node, outcomes) in zip(firsts, choices, strict=True):
                 slots = first + ((contexts[:, batch] + node) & (stretch - 1))
-                chances = self.weights.take(slots, axis=0).sum(axis=0)
-                np.exp(chances.clip(-30, 30, out=chances), out=chances)
-                prior = priors.take(node, axis=0)
-                chances *= prior
-                chances /= (chances @ ones)[:, None]
-                yield batch, slots, outcomes, prior, chances
+                odds = self.weights.take(slots[0], axis=0)
+                for further in slots[1:]:
+                    odds += self.weights.take(further, axis=0)
+                chosen = np.arange(0, odds.size, BRANCHES) + outcomes
+                chosen_logits = np.minimum(odds, _LARGEST_LOGIT, out=odds).take(chosen)
+                np.exp(odds, out=odds)
+                odds *= priors.take(node, axis=0)
+                yield _Softmax(batch, slots, odds, odds @ ones, chosen, chosen_logits)
+
+
+class _Softmax(NamedTuple):
+    """One choice of each token of a batch. ``odds / totals`` are the chances of the branches.
+
+    Attributes:
+        slots: The active slot of each feature and token.
+        chosen: The place in ``odds`` of the branch that each token takes.
+        chosen_logits: The sums of the weights for those branches.
+    """
+
+    batch: slice
+    slots: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    chosen: np.ndarray
+    chosen_logits: np.ndarray
 
 
 def _contexts(tokens: Tokens, cells: np.ndarray) -> np.ndarray:
