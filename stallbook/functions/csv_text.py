@@ -8,6 +8,8 @@ The patterns are possessive: they take linear time and no stack, however long a
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,14 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\r\n]*+)'
 _UP_TO_OPEN_QUOTE = f'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 
 
+def header_names(line: str) -> list[str]:
+    """The names in a header. If its quoting is broken, they are whatever the commas part."""
+    fields = re.findall(r'("(?:[^"]|"")*"|[^,"\r\n]*),', f"{line},")
+    if ",".join(fields) != line:
+        return line.split(",")
+    return [name[1:-1].replace('""', '"') if name.startswith('"') else name for name in fields]
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only spaces."""
     return F.ltrim(text) == ""

@@ -2,188 +2,160 @@
 
 Spark's own reader binds all files to the first header by position, reads a file with multi-line
 fields in one task, and repairs broken quoting silently. This one reads splits of text, binds each
-file's columns by its own header, and sets aside what it cannot place. One-line records go from the
-scan to the output without a shuffle, as long as the small side tables fit in a broadcast.
+file's columns by its own header, and sets aside what it cannot place.
+
+The files are read twice and never cached: once for a summary of each split, and once for the
+records. Only the splits that hold a multi-line record are shuffled. Neither records nor headers
+have a limit of size; one that is too large for Spark fails the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.errors import DataQualityError
 from stallbook.functions.csv_text import (
     count_fields,
+    header_names,
     is_blank,
     null_if_missing,
     split_fields,
     unquote,
 )
-from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
-from stallbook.operators.frames import stack
-from stallbook.sources.multi_line import mark_quotes, take_out_long_records
+from stallbook.operators.frames import literal_rows, stack
+from stallbook.sources.multi_line import join_long_records
+from stallbook.sources.splits import describe_splits, with_fixed_ids
 from stallbook.sources.text_files import TextFormat
-from stallbook.storage.scratch import cached
 
-# More names than this mean that the files start with data instead of a header.
-MAX_COLUMNS = 10_000
+# Every parsed record has these two columns after its values. The second is null if it has landed.
+OUTCOME, REJECTION = "record_outcome", "record_rejection"
+LANDED, REJECTED = "landed", "rejected"
 
-# The columns that identify a split: a run of lines of one file, read by one task.
-_SPLIT = ["source_file", "split_start"]
+_SPLITS = (
+    "source_file string, split_start bigint, header int, shift bigint, has_long_records boolean, "
+    "home bigint, lent_through bigint"
+)
+_LAYOUTS = "array<struct<line: string, width: int, positions: array<int>, lacks_columns: boolean>>"
 
 
-class ParsedCsv(NamedTuple):
-    """The two outcomes of a record. Blank records are in neither.
+def landed_rows(records: DataFrame) -> DataFrame:
+    """The values of the parsed records that fit their header."""
+    return records.where(F.col(OUTCOME) == LANDED).drop(OUTCOME, REJECTION)
 
-    Attributes:
-        rows: One text column per header name asked for, with null for missing values.
-        rejected: ``(source_file, line_number, reason, header_line, record_text)``.
-    """
 
-    rows: DataFrame
-    rejected: DataFrame
+def rejected_records(records: DataFrame) -> DataFrame:
+    """``(source_file, line_number, reason, header_line, record_text)`` of the others."""
+    return records.where(F.col(OUTCOME) == REJECTED).select(f"{REJECTION}.*")
 
 
 class CsvFiles:
-    """The records of a set of files. Get one from :meth:`open`."""
+    """The records in the lines from :meth:`TextFormat.read_lines`."""
 
     def __init__(self, lines: DataFrame, text_format: TextFormat) -> None:
-        self._lines = lines
+        self._lines = with_fixed_ids(lines)
         self._format = text_format
-        self._splits, self._measures = checkpoint_and_measure(
-            self._describe_splits(),
-            F.count("*").alias("splits"),
-            F.bool_or("has_open_quote").alias("has_open_quote"),
-        )
+        self._splits = describe_splits(self._lines, text_format)
+        headers = dict.fromkeys(split.header_line for split in self._splits)
+        self._headers = {line: header_names(line) if line else [] for line in headers}
 
-    @classmethod
-    @contextmanager
-    def open(cls, lines: DataFrame, text_format: TextFormat) -> Iterator[CsvFiles]:
-        """Index the lines from :meth:`TextFormat.read_lines`, for use within a ``with`` block.
-
-        The lines are examined once and cached until the block ends. That spares further reads of
-        the source, and it fixes the file splits, so that every pass, or its retry, numbers the
-        lines alike.
-        """
-        examined = _examine(mark_quotes(lines), text_format)
-        with cached(examined.withColumn("_id", F.monotonically_increasing_id())) as indexed:
-            yield cls(indexed, text_format)
+    @property
+    def has_records(self) -> bool:
+        """Whether the files hold anything but headers and blank lines."""
+        return any(split.has_records for split in self._splits)
 
     def column_names(self) -> list[str]:
         """The names found in any header, in the order of their leftmost position."""
-        names = self._splits.select(F.posexplode("names").alias("position", "name"))
-        leftmost = names.groupBy("name").agg(F.min("position").alias("position"))
-        found = leftmost.orderBy("position", "name").take(MAX_COLUMNS + 1)
-        if len(found) > MAX_COLUMNS:
-            raise DataQualityError(f"over {MAX_COLUMNS} column names: do the files have headers?")
-        return [row.name for row in found]
+        placed = sorted(pair for names in self._headers.values() for pair in enumerate(names))
+        return list(dict.fromkeys(name for _, name in placed))
 
-    def parse(self, columns: Sequence[str], required: Sequence[str] = ()) -> ParsedCsv:
-        """Lay the records out under the header names in ``columns``.
+    def parse(self, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+        """A row per record that is not blank, laid out under the header names in ``columns``.
 
         A column that a file's header lacks is null there, unless it is ``required``: then the
         file's records are rejected. Short records are padded with nulls. Where a header repeats a
-        name, the first column of that name is taken.
+        name, the first column of that name is taken. :func:`landed_rows` and
+        :func:`rejected_records` part the result.
         """
-        record = self._format.without_ending(F.col("text"))
+        record, layout = F.col("record"), F.col("layout")
         reason = (
-            F.when(F.col("header_line").isNull(), "no_header")
-            .when(F.col("lacks_columns"), "missing_columns")
-            .when(~F.col("is_utf8"), "bad_encoding")
+            F.when(layout["line"].isNull(), "no_header")
+            .when(layout["lacks_columns"], "missing_columns")
+            .when(~F.is_valid_utf8(record), "bad_encoding")
             .when(F.col("field_count").isNull(), "broken_quoting")
-            .when(F.col("field_count") > F.col("width"), "surplus_fields")
-        )
-        checked = self._records(self._layouts(columns, required)).withColumn("reason", reason)
-
-        fields = [F.get("fields", F.col("positions")[index]) for index in range(len(columns))]
-        values = (
-            checked.where(F.col("reason").isNull())
-            .withColumn("fields", split_fields(record))
-            .select([unquote(field).alias(f"_{index}") for index, field in enumerate(fields)])
+            .when(F.col("field_count") > layout["width"], "surplus_fields")
         )
-        rows = values.select([null_if_missing(F.col(name)) for name in values.columns])
-        rejected = checked.where(F.col("reason").isNotNull()).select(
+        fits = F.col("reason").isNull()
+        rejection = F.struct(
             "source_file",
             "line_number",
             "reason",
-            "header_line",
+            layout["line"].alias("header_line"),
             F.make_valid_utf8(record).alias("record_text"),
         )
-        return ParsedCsv(rows.toDF(*_distinct_labels(columns)), rejected)
-
-    def _describe_splits(self) -> DataFrame:
-        """Per file split, its file's header and the shift from its lines' ids to their numbers."""
-        splits = self._lines.groupBy(*_SPLIT).agg(
-            F.min("_id").alias("first_id"),
-            F.min_by("text", "_id").alias("first_line"),
-            F.count("*").alias("size"),
-            # With a set among the aggregates Spark hashes the groups; else it would sort the lines.
-            F.collect_set("opens").alias("opens"),
-        )
-        in_file = Window.partitionBy("source_file").orderBy("split_start")
-        lines_before = F.sum("size").over(in_file) - F.col("size")
-        line = F.make_valid_utf8(self._format.without_ending(F.col("first_line")))
-        header = F.col("header_line")
-        names = F.when(count_fields(header).isNull(), F.split(header, ",")).otherwise(
-            F.transform(split_fields(header), unquote)
-        )
+        fields = {
+            f"_{index}": unquote(F.get("fields", layout["positions"][index]))
+            for index in range(len(columns))
+        }
         return (
-            splits.select(
-                *_SPLIT,
-                (lines_before + 1 - F.col("first_id")).alias("shift"),
-                F.first("first_id").over(in_file).alias("file_id"),
-                F.first("first_line").over(in_file).alias("first_line"),
-                F.array_contains("opens", True).alias("has_open_quote"),
+            self._records()
+            .withColumn("record", self._format.without_ending(F.col("text")))
+            .where(~is_blank(record))
+            .withColumn("layout", self._layout(columns, required))
+            .withColumn("field_count", count_fields(record))
+            .withColumn("reason", reason)
+            .withColumn("fields", F.when(fits, split_fields(record)))
+            .withColumns(fields)
+            .select(
+                *(null_if_missing(F.col(name)) for name in fields),
+                F.when(fits, LANDED).otherwise(REJECTED),
+                F.when(~fits, rejection),
             )
-            .withColumn("header_line", F.when(~is_blank(line), line))
-            .withColumn("names", names)
-            .drop("first_line")
+            .toDF(*_distinct_labels(columns), OUTCOME, REJECTION)
         )
 
-    def _layouts(self, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
-        """Per file split, where its header has each of ``columns``: from 0, or -1 for nowhere."""
-        names = F.col("names")
-        wanted, needed = (F.lit(list(group)).cast("array<string>") for group in (columns, required))
-        positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-        layouts = self._splits.select(
-            *_SPLIT,
-            "file_id",
-            "shift",
-            "header_line",
-            F.size(names).alias("width"),
-            positions.alias("positions"),
-            (F.size(F.array_except(needed, names)) > 0).alias("lacks_columns"),
-        )
-        position_bytes = self._measures["splits"] * len(columns) * 4
-        return broadcast_if_small(layouts, self._measures["bytes"] + position_bytes)
-
-    def _records(self, layouts: DataFrame) -> DataFrame:
-        """The non-blank records, each with its file's layout and the number of its first line."""
-        records = (
-            self._lines.join(layouts, _SPLIT)
-            .withColumn("line_number", F.col("_id") + F.col("shift"))
-            .where(F.col("line_number") > 1)
+    def _layout(self, columns: Sequence[str], required: Sequence[str]) -> Column:
+        """Where a record's header has each of ``columns``: from 0, or -1 for nowhere."""
+        layouts = []
+        for line, names in self._headers.items():
+            first = {name: position for position, name in reversed(list(enumerate(names)))}
+            layouts.append(
+                {
+                    "line": line,
+                    "width": len(names),
+                    "positions": [first.get(name, -1) for name in columns],
+                    "lacks_columns": not first.keys() >= set(required),
+                }
+            )
+        return F.from_json(F.lit(json.dumps(layouts)), _LAYOUTS)[F.col("header")]
+
+    def _records(self) -> DataFrame:
+        """Each record's ``text``, with its file, first line and the number of its ``header``."""
+        number = {line: index for index, line in enumerate(self._headers)}
+        splits = [
+            (s.source_file, s.split_start, number[s.header_line], s.shift)
+            + (s.has_long_records, s.home, s.lent_through)
+            for s in self._splits
+        ]
+        # A short row per split: no more than Spark sends out anyway to describe the scan's tasks.
+        splits = F.broadcast(literal_rows(self._lines.sparkSession, _SPLITS, splits))
+        line_number = (F.col("_id") + F.col("shift")).alias("line_number")
+        is_lent = line_number <= F.col("lent_through")
+        home = F.when(is_lent, F.col("home")).when(F.col("has_long_records"), F.col("split_start"))
+        lines = (
+            self._lines.join(splits, ["source_file", "split_start"])
+            .where(line_number > 1)
+            .select("source_file", "header", home.alias("home"), line_number, "text")
         )
-        if self._measures["has_open_quote"]:
-            bulk, others = take_out_long_records(records, self._format.separator)
-            records = stack(bulk, _examine(others, self._format).join(layouts, _SPLIT))
-        return records.where(~F.col("is_blank"))
-
-
-def _examine(records: DataFrame, text_format: TextFormat) -> DataFrame:
-    """Add all that can be said of a record without knowing its header."""
-    record = text_format.without_ending(F.col("text"))
-    return records.withColumns(
-        {
-            "is_blank": is_blank(record),
-            "is_utf8": F.is_valid_utf8(record),
-            "field_count": count_fields(record),
-        }
-    )
+        # Each part reads the files, so one that is known to be empty is left out.
+        kinds = {split.has_long_records for split in self._splits}
+        parts = [] if kinds == {True} else [lines.where(F.col("home").isNull())]
+        if True in kinds:
+            stretches = lines.where(F.col("home").isNotNull())
+            parts.append(join_long_records(stretches, self._format.separator))
+        return stack(*parts)
 
 
 def _distinct_labels(names: Sequence[str]) -> list[str]:
@@ -191,7 +163,7 @@ def _distinct_labels(names: Sequence[str]) -> list[str]:
     labels: dict[str, str] = {}
     for name in names:
         label = name or "unnamed"
-        while label.lower() in labels:
+        while label.lower() in labels or label.lower() in (OUTCOME, REJECTION):
             label += "_"
         labels[label.lower()] = label
     return list(labels.values())

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.errors import MissingColumnError, RejectedRecordError
+from stallbook.errors import DataQualityError, MissingColumnError, RejectedRecordError
 from stallbook.functions.csv_text import is_blank
 from stallbook.operators.frames import literal_rows
 from stallbook.session import run_together
-from stallbook.sources.csv_files import CsvFiles
+from stallbook.sources.csv_files import (
+    LANDED,
+    OUTCOME,
+    REJECTED,
+    CsvFiles,
+    landed_rows,
+    rejected_records,
+)
 from stallbook.sources.tables import Extract
 from stallbook.sources.text_files import TextFormat
-from stallbook.storage.files import child, exists, is_complete, write_marked
-from stallbook.storage.scratch import cached
+from stallbook.storage.files import child, exists
+from stallbook.storage.versioned_folder import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +58,10 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class LandingZone:
-    """A folder with ``tables/<extract name>`` and ``rejected/<extract name>``.
+    """A folder in which each landing of an extract is a new version, ``<extract name>/<number>``.
+
+    A version holds the rows and the rejected records as two partitions. It counts only once it is
+    complete, so no failure and no empty delivery can cost the older copy.
 
     Attributes:
         line_ending: The delivery's line ending, see :class:`TextFormat`.
@@ -62,39 +73,36 @@ class LandingZone:
     line_ending: str | None = None
     strict: bool = False
 
+    def versions(self, name: str) -> VersionedFolder:
+        """The landings of an extract."""
+        return VersionedFolder(self.spark, child(self.path, name))
+
     def table(self, name: str) -> DataFrame:
         """A landed extract, with its header names as column names."""
-        folder = self._folder("tables", name)
-        if not is_complete(self.spark, folder):
-            raise FileNotFoundError(f"there is no complete copy of {name} in {self.path}")
-        return self.spark.read.parquet(folder)
+        return landed_rows(self._current(name))
 
     def rejected(self, name: str) -> DataFrame:
         """The records of a CSV extract that were left out, each with its place and the reason."""
-        return self.spark.read.parquet(self._folder("rejected", name))
+        return rejected_records(self._current(name))
 
     def land(self, extract: Extract, source: str) -> Outcome:
         """Replace the extract's table by the file, or folder of files, at ``source``.
 
-        A name ending in ``.txt`` lands one line per row; any other is read as CSV. If there is no
-        file, or only empty ones, the older copy stays. Any other failure is raised.
+        A name ending in ``.txt`` lands one line per row; any other is read as CSV. An extract is
+        missing if there is no file, or nothing in the files but headers and blank lines. The older
+        copy then stays; without one, such files land as an empty table. Any other failure is
+        raised.
         """
-        name = extract.name
-        text_format = TextFormat(extract.encoding, self.line_ending)
-        found = exists(self.spark, source)
-        lines = text_format.read_lines(self.spark.read, source) if found else None
-        if lines is None or lines.isEmpty():
-            logger.warning("Extract %s is missing at %s", name, source)
-            return Outcome(name, "missing")
-        if name.endswith(".txt"):
-            rows = self._land_text(name, lines, text_format)
-            rejected_rows = 0
-        else:
-            with CsvFiles.open(lines, text_format) as files:
-                rows, rejected_rows = self._land_csv(extract, files)
-        stored = self.spark.read.schema(rows.schema).parquet(self._folder("tables", name))
-        outcome = Outcome(name, "loaded", stored.count(), rejected_rows)
-        logger.log(logging.WARNING if rejected_rows else logging.INFO, "%s", outcome)
+        name, versions = extract.name, self.versions(extract.name)
+        outcome = Outcome(name, "missing")
+        if exists(self.spark, source):
+            records, has_records = self._parse(extract, source)
+            if has_records:
+                outcome = Outcome(name, "loaded", *self._store(name, records))
+            elif versions.current() is None:
+                self._store(name, records)
+        is_sound = outcome.status == "loaded" and not outcome.rejected_rows
+        logger.log(logging.INFO if is_sound else logging.WARNING, "%s from %s", outcome, source)
         return outcome
 
     def land_all(self, extracts: Iterable[Extract], source: str) -> list[Outcome]:
@@ -104,42 +112,48 @@ class LandingZone:
 
     def read_extract(self, extract: Extract, source: str) -> DataFrame:
         """Land one of the report's inputs and return its needed columns under their own names."""
-        if self.land(extract, source).status == "missing":
-            raise FileNotFoundError(f"no {extract.name} at {source}")
+        self.land(extract, source)
         return extract.project(self.table(extract.name))
 
-    def _land_text(self, name: str, lines: DataFrame, text_format: TextFormat) -> DataFrame:
-        line = text_format.without_ending(F.col("text"))
-        with cached(lines.where(~is_blank(line)).select(line.alias("text"))) as rows:
-            # Read to the end first, so that a damaged file does not cost the older copy.
-            rows.count()
-            self._replace("tables", name, rows)
-        return rows
-
-    def _land_csv(self, extract: Extract, files: CsvFiles) -> tuple[DataFrame, int]:
-        name = extract.name
-        # Parquet needs a column even if no file has a header.
+    def _parse(self, extract: Extract, source: str) -> tuple[DataFrame, bool]:
+        """The records at ``source``, and whether there are any."""
+        text_format = TextFormat(extract.encoding, self.line_ending)
+        lines = text_format.read_lines(self.spark.read, source)
+        if extract.name.endswith(".txt"):
+            line = text_format.without_ending(F.col("text"))
+            rows = lines.where(~is_blank(line)).select(line.alias("text"))
+            return rows.withColumn(OUTCOME, F.lit(LANDED)), not rows.isEmpty()
+        files = CsvFiles(lines, text_format)
+        # A table needs a column even if no file has a header.
         columns = list(dict.fromkeys([*extract.columns, *files.column_names()])) or [""]
-        rows, rejected = files.parse(columns, [] if extract.lenient else list(extract.columns))
-        keep_rejected = partial(self._replace, "rejected", name, rejected)
-        keep_rows = partial(self._replace, "tables", name, rows)
-        if not self.strict:
-            return rows, run_together(self.spark, [keep_rejected, keep_rows])[0]
-        if count := keep_rejected():
-            first = self.rejected(name).orderBy("source_file", "line_number").first()
-            error = MissingColumnError if first.reason == "missing_columns" else RejectedRecordError
-            place = f"{first.source_file}:{first.line_number}"
-            raise error(f"{name} has {count} rejected records, first {first.reason} at {place}")
-        keep_rows()
-        return rows, 0
-
-    def _replace(self, area: str, name: str, rows: DataFrame) -> int:
-        seen = Observation()
-        write_marked(rows.observe(seen, F.count("*").alias("rows")), self._folder(area, name))
-        return seen.get["rows"]
-
-    def _folder(self, area: str, name: str) -> str:
-        return child(child(self.path, area), name)
+        required = [] if extract.lenient else list(extract.columns)
+        return files.parse(columns, required), files.has_records
+
+    def _store(self, name: str, records: DataFrame) -> tuple[int, int]:
+        """Write the records as the next version, and count the stored rows and rejections."""
+        with self.versions(name).new_version() as folder:
+            records.write.partitionBy(OUTCOME).parquet(folder)
+            stored = self.spark.read.schema(records.schema).parquet(folder)
+            counts = Counter(dict(stored.groupBy(OUTCOME).count().collect()))
+            if not counts:
+                # Without rows there is no partition, and so no file that keeps the column names.
+                records.drop(OUTCOME).limit(0).write.parquet(child(folder, f"{OUTCOME}={LANDED}"))
+            if self.strict and counts[REJECTED]:
+                raise _refusal(name, rejected_records(stored), counts[REJECTED], folder)
+        return counts[LANDED], counts[REJECTED]
+
+    def _current(self, name: str) -> DataFrame:
+        folder = self.versions(name).current()
+        if folder is None:
+            raise FileNotFoundError(f"there is no complete copy of {name} in {self.path}")
+        return self.spark.read.parquet(folder)
+
+
+def _refusal(name: str, rejected: DataFrame, count: int, folder: str) -> DataQualityError:
+    first = rejected.orderBy("source_file", "line_number").first()
+    error = MissingColumnError if first.reason == "missing_columns" else RejectedRecordError
+    example = f"{first.reason} at {first.source_file}:{first.line_number}"
+    return error(f"{name} has {count} rejected records, kept in {folder}; first {example}")
 
 
 def ingest_extracts(

@@ -1,28 +1,16 @@
-"""Finding the CSV records that run over several lines, without reading any file in one task.
+"""Putting together the CSV records that run over several lines, however many these are.
 
-Whether a line starts inside a quoted field depends on all lines before it. But only the lines
-that cannot be the middle of a quoted field matter, and each of these either settles the question
-for what follows, or flips it. So the answer is the last settled value plus the flips since. That is
-worked out within each file split, and then once more over one summary row per split.
-
-A quote that the next such line does not close properly is a stray one. Its line then stays a
-broken record of its own and does not swallow the sound records after it.
+Only turns matter: the lines that cannot be the middle of a quoted field. A record runs from a turn
+that opens a quote to the next turn, if that one closes it properly. Otherwise the quote is a stray
+one: its line stays a broken record of its own and does not swallow the sound records after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.csv_text import closes_quote, opens_quote, stays_in_quote
-from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
-from stallbook.storage.scratch import checkpoint
-
-# Quotes further apart than this are two stray ones, not the ends of one field.
-MAX_RECORD_LINES = 1_000_000
-
-_SPLIT = ["file_id", "split_start"]
-_LINE = ["file_id", "line_number"]
 
 
 def mark_quotes(lines: DataFrame) -> DataFrame:
@@ -33,89 +21,31 @@ def mark_quotes(lines: DataFrame) -> DataFrame:
     )
 
 
-def take_out_long_records(lines: DataFrame, separator: str) -> tuple[DataFrame, DataFrame]:
-    """Part marked, numbered lines into those that are a record each and the rest, put together.
-
-    A line that may start or end a multi-line record shows it by its text, and only such lines are
-    shuffled. The bulk is merely checked against the positions of middle lines, which are far fewer.
+def join_long_records(lines: DataFrame, separator: str) -> DataFrame:
+    """Make one row of the lines of each record, with the ``line_number`` of its first.
 
-    Returns:
-        The bulk, unchanged; and the other records as ``source_file``, ``text``, and the
-        ``split_start`` and ``line_number`` of their first line.
+    The columns other than ``line_number`` and ``text`` must name stretches of a file that no record
+    leaves. A stretch is worked through by one task.
     """
-    is_middle = F.col("is_middle")
-    members, measures = checkpoint_and_measure(
-        _lines_of_long_records(lines),
-        F.zeroifnull(F.avg(is_middle.cast("int"))).alias("middle_share"),
-    )
-    middles = members.where(is_middle).drop("first_line")
-    middles = broadcast_if_small(middles, measures["bytes"] * measures["middle_share"])
-    marked = lines.join(middles, _LINE, "left")
-    is_part = F.col("opens") | F.col("closes") | is_middle.isNotNull()
+    stretch = [column for column in lines.columns if column not in ("line_number", "text")]
+    in_order = Window.partitionBy(*stretch).orderBy("line_number")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line, opens, closes = F.col("line_number"), F.col("opens"), F.col("closes")
+    is_turn, flips = ~F.col("stays"), opens & closes
+
+    # A line ends inside quotes by the last turn that settled it, and the flips since.
+    settled = F.when(is_turn & ~flips, opens.cast("int") - F.col("flips"))
+    ends_inside = (F.zeroifnull(F.last(settled, True).over(so_far)) + F.col("flips")) % 2 == 1
+    goes_on = ends_inside & F.expr("lead(if(stays, null, closes)) ignore nulls").over(in_order)
+    begun_at = F.when(goes_on, F.last(F.when(is_turn, line), True).over(so_far))
 
     pieces = F.sort_array(F.collect_list(F.struct("line_number", "text")))
-    records = (
-        marked.where(is_part)
-        .join(members.drop("is_middle"), _LINE, "left")
-        .groupBy("source_file", F.coalesce("first_line", "line_number").alias("start"))
-        .agg(
-            F.min("split_start").alias("split_start"),
-            F.array_join(pieces["text"], separator).alias("text"),
-        )
-        .withColumnRenamed("start", "line_number")
-    )
-    return marked.where(~is_part).drop("is_middle"), checkpoint(records)
-
-
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Every line of a multi-line record, with the record's ``first_line`` and ``is_middle``."""
-    opens, closes = F.col("opens"), F.col("closes")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_number")
-    in_file = Window.partitionBy("file_id").orderBy("split_start")
-
-    turns = (
-        lines.where(~F.col("stays"))
-        .select(
-            *_SPLIT,
-            "line_number",
-            closes,
-            (opens & closes).cast("int").alias("flips"),
-            F.when(~(opens & closes), opens.cast("int")).alias("inside"),
-        )
-        .transform(_carry_state, in_split)
-    )
-    exits = (
-        turns.groupBy(*_SPLIT)
-        .agg(
-            F.max_by("inside", "line_number").alias("inside"),
-            F.max("flips").alias("flips"),
-            F.max("line_number").alias("last_turn"),
-        )
-        .transform(_carry_state, in_file)
-    )
-    entries = exits.select(
-        *_SPLIT,
-        F.lag(F.coalesce("inside", F.col("flips") % 2), 1, 0).over(in_file).alias("on_entry"),
-        F.lag("last_turn").over(in_file).alias("turn_before_split"),
-    )
-
-    flipped_entry = (F.col("on_entry") + F.lag("flips", 1, 0).over(in_split)) % 2
-    starts_inside = F.coalesce(F.lag("inside").over(in_split), flipped_entry) == 1
-    previous_turn = F.coalesce(F.lag("line_number").over(in_split), "turn_before_split")
-    first, line, last = F.col("first_line"), F.col("line_number"), F.col("last_line")
     return (
-        turns.join(entries, _SPLIT)
-        .withColumn("first_line", F.when(starts_inside & closes, previous_turn))
-        .withColumnRenamed("line_number", "last_line")
-        .where(last - first < MAX_RECORD_LINES)
-        .withColumn("line_number", F.explode(F.sequence(first, last)))
-        .select("file_id", line, first, ((first < line) & (line < last)).alias("is_middle"))
+        mark_quotes(lines)
+        .withColumn("flips", F.count_if(flips).over(so_far))
+        .withColumn("begun_at", begun_at)
+        .withColumn("first_line", F.coalesce(F.lag("begun_at").over(in_order), line))
+        .groupBy(*stretch, "first_line")
+        .agg(F.array_join(pieces["text"], separator).alias("text"))
+        .withColumnRenamed("first_line", "line_number")
     )
-
-
-def _carry_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make ``flips`` a running count, and fill ``inside`` from its last settled value."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    settled = F.last(F.col("inside") - F.col("flips"), ignorenulls=True).over(so_far)
-    counted = steps.withColumn("flips", F.sum("flips").over(so_far))
-    return counted.withColumn("inside", (settled + F.col("flips")) % 2)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_of
 from stallbook.session import run_together
-from stallbook.sources.csv_files import CsvFiles
+from stallbook.sources.csv_files import CsvFiles, landed_rows, rejected_records
 from stallbook.sources.tables import ORDER_EXTRACT
 from stallbook.sources.text_files import TextFormat
 from stallbook.storage.append_table import AppendTable
 from stallbook.storage.files import child
+from stallbook.storage.scratch import checkpoint
 from stallbook.streaming.job import StreamJob, arrivals_reader
 
 UNKNOWN_MONTH = "unknown"
@@ -50,16 +51,15 @@ class OrderLandingStream(StreamJob):
         names = list(ORDER_EXTRACT.columns)
         month = F.coalesce(month_of("ordered_at"), F.lit(UNKNOWN_MONTH))
         rejected_folder = child(self._rejected, f"batch_id={batch_id}")
-        with CsvFiles.open(batch, self._format) as files:
-            rows, rejected = files.parse(names, required=names)
-            lines = ORDER_EXTRACT.project(rows).withColumn("sale_month", month)
-            run_together(
-                self.spark,
-                [
-                    lambda: self._lines.append(lines, batch_id),
-                    lambda: rejected.write.mode("overwrite").parquet(rejected_folder),
-                ],
-            )
+        records = checkpoint(CsvFiles(batch, self._format).parse(names, required=names))
+        lines = ORDER_EXTRACT.project(landed_rows(records)).withColumn("sale_month", month)
+        run_together(
+            self.spark,
+            [
+                lambda: self._lines.append(lines, batch_id),
+                lambda: rejected_records(records).write.mode("overwrite").parquet(rejected_folder),
+            ],
+        )
 
     def read(self) -> DataFrame:
         return self._lines.read()

@@ -7,34 +7,27 @@ import re
 
 import pytest
 
-from stallbook.errors import DataQualityError
 from stallbook.functions.csv_text import NULL_TOKENS
-from stallbook.operators import broadcast
 from stallbook.session import session_settings
-from stallbook.sources import csv_files, multi_line
-from stallbook.sources.csv_files import CsvFiles
+from stallbook.sources.csv_files import CsvFiles, landed_rows, rejected_records
 from stallbook.sources.text_files import TextFormat
-from tests.support.compare import AS_IF_HUGE, bag
+from stallbook.storage.scratch import checkpoint
+from tests.support.compare import AS_IF_HUGE, bag, final_plan
 
 
 def read(spark, folder, columns, required=(), text_format=TextFormat()):
-    with CsvFiles.open(text_format.read_lines(spark.read, str(folder)), text_format) as files:
-        rows, rejected = files.parse(columns, required)
-        return bag(rows), bag(rejected.select("line_number", "reason", "record_text"))
+    files = CsvFiles(text_format.read_lines(spark.read, str(folder)), text_format)
+    records = checkpoint(files.parse(columns, required))
+    rejected = rejected_records(records).select("line_number", "reason", "record_text")
+    return bag(landed_rows(records)), bag(rejected)
 
 
 def tiny_splits(spark, size):
     return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
 
 
-@pytest.mark.parametrize(
-    "ending, quoting, broadcast_limit",
-    [("\n", csv.QUOTE_MINIMAL, 10**6), ("\r\n", csv.QUOTE_ALL, 0)],
-    ids=["broadcast", "shuffled"],
-)
-def test_any_text_survives_wherever_the_file_is_split(
-    spark, tmp_path, monkeypatch, ending, quoting, broadcast_limit
-):
+@pytest.mark.parametrize("ending, quoting", [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)])
+def test_any_text_survives_wherever_the_file_is_split(spark, tmp_path, ending, quoting):
     chance = random.Random(3)
     pieces = ["a", "é", " ", ",", '"', '"', "\n", "\n", "\r\n", "\\"]
     rows = [
@@ -44,7 +37,6 @@ def test_any_text_survives_wherever_the_file_is_split(
     with open(tmp_path / "one.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=ending, quoting=quoting).writerows([list("abc"), *rows])
 
-    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", broadcast_limit)
     with tiny_splits(spark, 97), session_settings(spark, AS_IF_HUGE):
         found, rejected = read(spark, tmp_path, list("abc"))
     assert found == bag([value or None for value in row] for row in rows)
@@ -96,11 +88,17 @@ def test_noise_read_in_splits_equals_noise_read_in_sequence(spark, tmp_path, see
     assert (found, sorted(reason for _, reason, _ in rejected)) == read_in_sequence(noise, 3)
 
 
-def test_quotes_too_far_apart_do_not_swallow_the_records_between(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(multi_line, "MAX_RECORD_LINES", 5)
-    (tmp_path / "one.csv").write_text('a\n"open\n' + "x\n" * 4 + 'close"\n')
-    found, rejected = read(spark, tmp_path, ["a"])
-    assert (found, len(rejected)) == ({("x",): 4}, 2)
+def test_a_record_of_over_a_million_lines_is_one_row(spark, tmp_path):
+    long = "open\n" + "x\n" * 1_000_001 + "close"
+    (tmp_path / "one.csv").write_text(f'a\n"{long}"\nafter\n')
+    with tiny_splits(spark, 300_000):
+        assert read(spark, tmp_path, ["a"]) == (bag([(long,), ("after",)]), {})
+
+
+def test_a_quote_in_the_header_opens_no_record(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('a,"b\n1,2\n"\n"\n')
+    with tiny_splits(spark, 3):
+        assert read(spark, tmp_path, ["a", '"b']) == (bag([("1", "2"), ("\n", None)]), {})
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -137,9 +135,15 @@ def test_a_named_line_ending_is_the_only_one(spark, tmp_path):
     assert rejected == bag([(4, "broken_quoting", "2,bare\nbreak")])
 
 
-def test_data_taken_for_headers_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 2)
-    (tmp_path / "one.csv").write_text("1,2,3\n")
-    lines = TextFormat().read_lines(spark.read, str(tmp_path))
-    with CsvFiles.open(lines, TextFormat()) as files, pytest.raises(DataQualityError):
-        files.column_names()
+def test_a_header_may_have_any_number_of_names(spark, tmp_path):
+    names = [f"c{number}" for number in range(10_050)]
+    (tmp_path / "one.csv").write_text(f"{','.join(names)}\n{',' * 10_049}last\n")
+    files = CsvFiles(TextFormat().read_lines(spark.read, str(tmp_path)), TextFormat())
+    assert files.column_names() == names
+    assert read(spark, tmp_path, names[-2:]) == ({(None, "last"): 1}, {})
+
+
+def test_one_line_records_are_neither_cached_nor_shuffled(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('a,b\n1,"x, y"\n')
+    files = CsvFiles(TextFormat().read_lines(spark.read, str(tmp_path)), TextFormat())
+    assert not re.search("InMemory|hashpartitioning", final_plan(files.parse(["a", "b"])))

@@ -1,7 +1,6 @@
 """Landing and the daily job. All file contents, corrupted or not, are made up for the tests."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +9,8 @@ from stallbook.errors import MissingColumnError, RejectedRecordError
 from stallbook.jobs.daily import landing_folder, run_daily
 from stallbook.jobs.outputs import Outputs
 from stallbook.sources.ingest import LandingZone, ingest_extracts
+from stallbook.sources.tables import ORDER_EXTRACT
+from stallbook.storage import versioned_folder
 from tests.support.compare import bag, in_order
 from tests.support.example import CONFIG, FILES, REPORT_ROWS, write_example_files
 
@@ -29,10 +30,10 @@ def test_tables_are_replaced_whole_and_a_missing_extract_keeps_its_copy(spark, t
     assert zone.table("a.csv").columns == ["X", "x_", "y.z"]
     assert bag(zone.table("a.csv")) == bag([(None, "1", "2"), ("3", "4", None)])
 
-    second = deliver(tmp_path / "second", {"a.csv": "x\n"})
+    second = deliver(tmp_path / "second", {"a.csv": "x\n5\n"})
     outcomes = ingest_extracts(spark, second, target, names)
-    assert in_order(outcomes) == [("a.csv", "loaded", 0, 0), ("b.txt", "missing", 0, 0)]
-    assert zone.table("a.csv").isEmpty() and zone.rejected("a.csv").isEmpty()
+    assert in_order(outcomes) == [("a.csv", "loaded", 1, 0), ("b.txt", "missing", 0, 0)]
+    assert in_order(zone.table("a.csv")) == [("5",)] and zone.rejected("a.csv").isEmpty()
     assert bag(zone.table("b.txt")) == bag([(' a,"b ',), ("NA",)])
 
 
@@ -46,14 +47,44 @@ def test_an_unreadable_file_stops_the_run_and_spares_the_older_copy(spark, tmp_p
     assert bag(LandingZone(spark, target).table(name)) == older
 
 
-def test_a_half_written_table_is_not_served_until_it_is_landed_again(spark, tmp_path, target):
-    source, zone = deliver(tmp_path / "source", {"a.csv": "x\n1\n"}), LandingZone(spark, target)
-    ingest_extracts(spark, source, target, ["a.csv"])
-    Path(target, "tables", "a.csv", "_SUCCESS").unlink()
-    with pytest.raises(FileNotFoundError):
-        zone.table("a.csv")
-    ingest_extracts(spark, source, target, ["a.csv"])
-    assert in_order(zone.table("a.csv")) == [("1",)]
+@pytest.mark.parametrize("name, nothing", [("a.csv", "x\n"), ("a.csv", "x\n \n"), ("a.txt", "\n")])
+def test_files_without_a_record_are_missing_and_spare_the_older_copy(
+    spark, tmp_path, target, name, nothing
+):
+    empty, zone = deliver(tmp_path / "empty", {name: nothing}), LandingZone(spark, target)
+    assert in_order(ingest_extracts(spark, empty, target, [name])) == [(name, "missing", 0, 0)]
+    assert zone.table(name).isEmpty()
+    ingest_extracts(spark, deliver(tmp_path / "good", {name: "x\n1\n"}), target, [name])
+    assert in_order(ingest_extracts(spark, empty, target, [name])) == [(name, "missing", 0, 0)]
+    assert ("1",) in bag(zone.table(name))
+
+
+def test_after_a_stop_the_older_copy_is_served_until_a_rerun(spark, tmp_path, target, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    zone, newer = LandingZone(spark, target), deliver(tmp_path / "newer", {"a.csv": "x\n2\n"})
+    ingest_extracts(spark, deliver(tmp_path / "older", {"a.csv": "x\n1\n"}), target, ["a.csv"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(versioned_folder, "touch", stop)
+        ingest_extracts(spark, newer, target, ["a.csv"])
+    assert in_order(zone.table("a.csv")) == [("1",)] and not zone.versions("a.csv").superseded()
+    ingest_extracts(spark, newer, target, ["a.csv"])
+    assert in_order(zone.table("a.csv")) == [("2",)]
+    assert len(zone.versions("a.csv").superseded()) == 2
+
+
+@pytest.mark.parametrize("lenient", [True, False])
+def test_only_a_lenient_extract_keeps_a_file_that_lacks_a_column(spark, tmp_path, target, lenient):
+    whole = ",".join(reversed(ORDER_EXTRACT.columns))
+    files = {"1": f"{whole}\n5,u1,k1,NEW,paid,NA,o1\n", "2": "Note,GMV,Order number\nx,7,o2\n"}
+    zone, extract = LandingZone(spark, target), replace(ORDER_EXTRACT, lenient=lenient)
+    rows = zone.read_extract(extract, deliver(tmp_path / "source", files))
+    assert rows.columns == list(ORDER_EXTRACT.columns.values())
+    padded = [("o2", None, None, None, None, None, "7")] if lenient else []
+    assert bag(rows) == bag([("o1", None, "paid", "NEW", "k1", "u1", "5"), *padded])
+    reasons = in_order(zone.rejected("order.csv").select("reason"))
+    assert reasons == ([] if lenient else [("missing_columns",)])
 
 
 @pytest.mark.parametrize("name", ["", "..", "../elsewhere.csv"])
@@ -75,6 +106,10 @@ def test_daily_job_from_raw_files(spark, tmp_path, target):
     without_shops = write_example_files(tmp_path / "tuesday", {"shop.csv": None})
     assert bag(run_daily(spark, without_shops, target, CONFIG)) == expected
 
+    header_only = {"order.csv": FILES["order.csv"].splitlines(keepends=True)[0]}
+    cut_short = write_example_files(tmp_path / "wednesday", header_only)
+    assert bag(run_daily(spark, cut_short, target, replace(CONFIG, strict=True))) == expected
+
 
 @pytest.mark.parametrize(
     "changed, error",

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.ranking import number_rows, running_totals
 from stallbook.session import session_settings
-from stallbook.sources.csv_files import CsvFiles
+from stallbook.sources.csv_files import CsvFiles, landed_rows
 from stallbook.sources.text_files import TextFormat
 from tests.support.compare import AS_IF_HUGE, bag, in_order
 
@@ -32,12 +32,10 @@ def test_csv_lines_keep_their_numbers_even_if_files_would_now_be_split_otherwise
     rows = [(str(n), f"first\nsecond\n{n}") for n in range(100)]
     (tmp_path / "one.csv").write_text("a,b\n" + "".join(f'{a},"{b}"\n' for a, b in rows))
     lines = TextFormat().read_lines(spark.read, str(tmp_path))
-    with (
-        session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}),
-        CsvFiles.open(lines, TextFormat()) as files,
-        session_settings(spark, {"spark.sql.files.maxPartitionBytes": "170"}),
-    ):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        files = CsvFiles(lines, TextFormat())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "170"}):
         lose_executors(spark)
-        parsed = files.parse(["a", "b"]).rows
+        parsed = landed_rows(files.parse(["a", "b"]))
         lose_executors(spark)
         assert bag(parsed) == bag(rows)
