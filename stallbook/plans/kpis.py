@@ -45,20 +45,24 @@ def join_line_recent_listing(
     return join_lookup(lines, listings_per_sku(listings), ["sku"], how, match_nulls=True)
 
 
+def weigh_matches(matched: DataFrame, managed_shops: DataFrame, *groups: str) -> DataFrame:
+    """Per seller and manager, ``lines_sold``: ``lines`` times ``listing_matches`` times shops."""
+    per_seller = matched.groupBy("seller_id", *groups).agg(
+        F.sum(F.col("lines") * F.col("listing_matches")).alias("matches")
+    )
+    lines_sold = (F.col("matches") * F.col("shop_matches")).alias("lines_sold")
+    return join_line_manager(per_seller, managed_shops).select(*groups, "manager", lines_sold)
+
+
 def count_matches_by_manager(
     matched: DataFrame, managed_shops: DataFrame, expected: DataFrame
 ) -> DataFrame:
-    """Sum ``lines`` times ``listing_matches`` into ``lines_sold`` for each of a seller's shops.
+    """The sums of :func:`weigh_matches`.
 
     ``expected`` holds the keys of the result, ``manager`` among them. Each gets a row, if only 0.
     """
     groups = [key for key in expected.columns if key != "manager"]
-    per_seller = matched.groupBy("seller_id", *groups).agg(
-        F.sum(F.col("lines") * F.col("listing_matches")).alias("matches")
-    )
-    lines_sold = (F.col("matches") * F.col("shop_matches")).alias("lines_sold")
-    weighted = join_line_manager(per_seller, managed_shops).select(*expected.columns, lines_sold)
-    return sum_by(expected.columns, weighted, expected)
+    return sum_by(expected.columns, weigh_matches(matched, managed_shops, *groups), expected)
 
 
 def recent_listing_sales(market: Marketplace) -> DataFrame:

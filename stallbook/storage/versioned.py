@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from stallbook.operators.frames import no_rows, stack, sum_by
 from stallbook.operators.joins import join_lookup
 from stallbook.operators.keys import keep_first_per_key
-from stallbook.storage.files import child, is_complete, list_names, write_marked
+from stallbook.storage.files import child, exists, is_complete, list_names, locate, write_marked
 
 _FOLDER_NAME = "([0-9]{12})-(full|changes)"
 
@@ -38,6 +38,7 @@ class SnapshotTable:
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self._made: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
@@ -59,6 +60,13 @@ class SnapshotTable:
         oldest = needed[-1].number if needed else 0
         return [version.folder for version in self._versions() if version.number < oldest]
 
+    def prune(self) -> None:
+        """Remove the :meth:`superseded` folders that this very object made, and no others."""
+        for folder in self._made.intersection(self.superseded()):
+            file_system, location = locate(self.spark, folder)
+            file_system.delete(location, True)
+            self._made.remove(folder)
+
     def _versions(self) -> list[_Version]:
         names = (re.fullmatch(_FOLDER_NAME, name) for name in list_names(self.spark, self.path))
         return [_Version(int(n[1]), n[2] == "full", child(self.path, n[0])) for n in names if n]
@@ -79,6 +87,8 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> _Version:
         folder = child(self.path, f"{version:012d}-{kind}")
+        if not exists(self.spark, folder):
+            self._made.add(folder)
         write_marked(rows.select(*self.columns), folder)
         return _Version(version, kind == "full", folder)
 

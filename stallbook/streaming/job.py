@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from stallbook.session import session_settings
 from stallbook.sources.tables import table_schema
 from stallbook.storage.files import child
+from stallbook.storage.versioned import SnapshotTable
 
 # State grows with the data, so it is kept on disk, not on the heap, unless the session says so.
 _STATE_STORE = {
@@ -63,14 +64,27 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def versioned_tables(self) -> list[SnapshotTable]:
+        """The job's tables that get a new version with each batch."""
+        return [table for table in vars(self).values() if isinstance(table, SnapshotTable)]
+
     def start(
-        self, every: str | None = None, state_partitions: int | None = None
+        self, every: str | None = None, state_partitions: int | None = None, prune: bool = False
     ) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or else until all present files are done.
 
-        The first start fixes the number of ``state_partitions`` for good. Each costs a commit in
-        every batch, so the default is one per core of the cluster.
+        Args:
+            state_partitions: By default the session's shuffle partitions. The first start fixes the
+                number for good, so size it for the state to come.
+            prune: After each batch, remove the versions that this run wrote and no longer needs.
         """
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self.write_batch(batch, batch_id)
+            if prune:
+                for table in self.versioned_tables():
+                    table.prune()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.spark, self._state_settings(state_partitions)):
             return (
@@ -78,7 +92,7 @@ class StreamJob(ABC):
                 .writeStream.outputMode("update" if self.keeps_state else "append")
                 .option("checkpointLocation", child(self.target, "progress"))
                 .trigger(**trigger)
-                .foreachBatch(self.write_batch)
+                .foreachBatch(take_in)
                 .start()
             )
 
@@ -90,5 +104,4 @@ class StreamJob(ABC):
         if not self.keeps_state:
             return {}
         store = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
-        partitions = partitions or self.spark.sparkContext.defaultParallelism
-        return {**store, "spark.sql.shuffle.partitions": str(partitions)}
+        return store | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})

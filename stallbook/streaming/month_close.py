@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,10 @@ from stallbook.storage.append_table import AppendTable
 from stallbook.storage.files import child
 from stallbook.storage.scratch import cached
 from stallbook.storage.versioned import SnapshotTable, UpsertTable
+from stallbook.streaming.clock import Clock, ClockRule
 from stallbook.streaming.job import StreamJob
 
+_CLOCK_SCHEMA = "day date, days array<date>, orders array<bigint>"
 _ORDER_SCHEMA = "report_month string, order_number string, line_count bigint, gmv decimal(18,2)"
 _FROZEN_SCHEMA = "report_month string, order_count bigint, line_count bigint, gmv decimal(18,2)"
 _CORRECTION_SCHEMA = (
@@ -30,23 +30,23 @@ _CORRECTION_SCHEMA = (
 class MonthCloseStream(StreamJob):
     """Freezes a month's orders and GMV once the stream reaches the next month's cutoff day.
 
-    The stream's clock is the latest day on any sale so far; a day still in the future is a typing
-    error and does not move it. Like a watermark, it moves after each batch, so the batch that
-    passes the cutoff still counts whole. Unlike a watermark, it drops nothing: a later sale of a
-    closed month goes to the corrections, and the frozen figures never change.
+    The stream's clock is the latest day for which enough orders vouch, as ``rule`` defines it; a
+    few mistyped dates do not move it. Like a watermark, it moves after each batch, so the batch
+    that passes the cutoff still counts whole. Unlike a watermark, it drops nothing: a later sale of
+    a closed month goes to the corrections, and the frozen figures never change.
     """
 
-    def __init__(self, market: Marketplace, target: str) -> None:
+    def __init__(self, market: Marketplace, target: str, rule: ClockRule = ClockRule()) -> None:
         spark = market.spark
         super().__init__(spark, target)
         self.market = market
-        self._clock = SnapshotTable(spark, child(target, "clock"), "day date")
+        self.rule = rule
+        self._clock = SnapshotTable(spark, child(target, "clock"), _CLOCK_SCHEMA)
         self._orders = AppendTable(spark, child(target, "orders"), _ORDER_SCHEMA)
         self._frozen = UpsertTable(spark, child(target, "frozen"), _FROZEN_SCHEMA, ["report_month"])
         self._corrections = AppendTable(spark, child(target, "corrections"), _CORRECTION_SCHEMA)
 
     def stream(self) -> DataFrame:
-        day = F.col("sale_day")
         return where_filled(self.market.sales, "sale_month").select(
             F.col("sale_month").alias("report_month"),
             "order_number",
@@ -54,14 +54,15 @@ class MonthCloseStream(StreamJob):
             "sku",
             "seller_id",
             "gmv",
-            F.when(day <= F.current_date(), day).alias("day"),
+            "sale_day",
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self._read_clock(before=batch_id)
         was_closed = self._is_closed(before)
         with cached(batch) as sales:
-            after = sales.agg(F.greatest(F.max("day"), F.lit(before))).first()[0]
+            orders = where_filled(sales, "sale_day").select("sale_day", "order_number").distinct()
+            after = before.after(dict(orders.groupBy("sale_day").count().collect()), self.rule)
             in_time = (
                 sales.where(~was_closed)
                 .groupBy("report_month", "order_number")
@@ -76,7 +77,8 @@ class MonthCloseStream(StreamJob):
             )
         if self._first_open_month(after) != self._first_open_month(before):
             self._frozen.update(self._figures(self._is_closed(after) & ~was_closed), batch_id)
-        self._clock.replace(literal_rows(self.spark, self._clock.schema, [(after,)]), batch_id)
+        reading = after.day, list(after.witnesses), list(after.witnesses.values())
+        self._clock.replace(literal_rows(self.spark, _CLOCK_SCHEMA, [reading]), batch_id)
 
     def read(self) -> DataFrame:
         """Per month, its frozen or still provisional figures and the sales that came too late."""
@@ -111,12 +113,12 @@ class MonthCloseStream(StreamJob):
             )
         )
 
-    def _read_clock(self, before: int | None = None) -> date | None:
-        stored = self._clock.read(before).first()
-        return stored.day if stored else None
+    def _read_clock(self, before: int | None = None) -> Clock:
+        row = self._clock.read(before).first()
+        return Clock(row.day, dict(zip(row.days, row.orders, strict=True))) if row else Clock()
 
-    def _first_open_month(self, clock: date | None) -> str:
-        return month_reported_on(clock, self.market.config.cutoff_day) if clock else ""
+    def _first_open_month(self, clock: Clock) -> str:
+        return month_reported_on(clock.day, self.market.config.cutoff_day) if clock.day else ""
 
-    def _is_closed(self, clock: date | None) -> Column:
+    def _is_closed(self, clock: Clock) -> Column:
         return F.col("report_month") < self._first_open_month(clock)

@@ -2,70 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.broadcast import broadcast_if_small, checkpoint_and_measure
 from stallbook.operators.frames import stack, sum_by
 from stallbook.operators.joins import join_lookup
-from stallbook.plans.kpis import count_matches_by_manager
+from stallbook.operators.keys import where_filled
+from stallbook.operators.months import into_two_month_periods
+from stallbook.plans.kpis import weigh_matches
 from stallbook.plans.marketplace import Marketplace
 from stallbook.storage.files import child
 from stallbook.storage.versioned import TotalsTable
 from stallbook.streaming.totals import TotalsJob
 
+_MATCH = ["report_month", "sku"]
+
 
 class RecentListingSalesStream(TotalsJob):
     """Keeps ``lines_sold`` per manager current from streams of order lines and of products.
 
     A stream-stream join would hold every row and emit every pair of a sale and a listing. This
     keeps only counts per SKU and seller, and adds what each batch contributes: its own sales times
-    all listings so far, plus the earlier sales times its own listings.
+    all listings so far, plus the earlier sales times its own listings. Each row counts towards both
+    reports that cover its month, so the next month's figure is ready when its cutoff day comes.
     """
 
     table_type = TotalsTable
-    schema = "manager string, lines_sold bigint"
-    keys = ("manager",)
+    schema = "report_month string, manager string, lines_sold bigint"
+    keys = ("report_month", "manager")
 
     def __init__(self, market: Marketplace, target: str) -> None:
         super().__init__(market, target)
         self._counts = TotalsTable(
             self.spark,
             child(target, "counts"),
-            "sku string, seller_id string, lines bigint, listings bigint",
-            ["sku", "seller_id"],
+            "report_month string, sku string, seller_id string, lines bigint, listings bigint",
+            [*_MATCH, "seller_id"],
         )
 
     def stream(self) -> DataFrame:
+        sales, listings = self.market.sales, self.market.listings
         return stack(
-            self.market.recent_sales.select("sku", "seller_id", F.lit(1).alias("lines")),
-            self.market.recent_listings.select("sku", F.lit(1).alias("listings")),
+            sales.select(F.col("sale_month").alias("month"), "sku", "seller_id", _one("lines")),
+            listings.select(F.col("listed_month").alias("month"), "sku", _one("listings")),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new, measures = checkpoint_and_measure(sum_by(self._counts.keys, batch))
-        skus = broadcast_if_small(new.select("sku").distinct(), measures["bytes"])
+        periods = into_two_month_periods(where_filled(batch, "month"), "month").drop("is_current")
+        new, measures = checkpoint_and_measure(sum_by(self._counts.keys, periods))
+        touched = broadcast_if_small(new.select(*_MATCH).distinct(), measures["bytes"])
         stored = self._counts.history(before=batch_id)
-        earlier = join_lookup(stored, skus, ["sku"], "semi", match_nulls=True)
+        earlier = join_lookup(stored, touched, _MATCH, "semi", match_nulls=True)
         self._counts.update(new, batch_id)
         self.table.update(self._added(new, earlier), batch_id)
 
-    def read(self) -> DataFrame:
-        return sum_by(self.keys, self.table.history(), self.market.reported_managers)
+    def read(self, month: str | None = None) -> DataFrame:
+        """The stored figures for a reporting month, by default that of the run date."""
+        is_asked = F.col("report_month") == (month or self.market.config.month)
+        stored = self.table.history().where(is_asked).drop("report_month")
+        return sum_by(["manager"], stored, self.market.reported_managers)
 
     def _added(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
         counts = stack(new.withColumn("is_new", F.lit(True)), earlier)
         is_new, listings = F.col("is_new"), F.col("listings")
         listed = (
             counts.where(listings > 0)
-            .groupBy("sku")
+            .groupBy(*_MATCH)
             .agg(F.sum(listings).alias("so_far"), F.sum(F.when(is_new, listings)).alias("just_now"))
         )
         not_yet_counted = F.when(is_new, F.col("so_far")).otherwise(F.col("just_now"))
         sold = counts.where(F.col("lines") > 0)
-        matched = join_lookup(sold, listed, ["sku"], "inner", match_nulls=True)
-        return count_matches_by_manager(
-            matched.withColumn("listing_matches", not_yet_counted),
-            self.managed_shops,
-            self.market.reported_managers,
-        )
+        matched = join_lookup(sold, listed, _MATCH, "inner", match_nulls=True)
+        matched = matched.withColumn("listing_matches", not_yet_counted)
+        return sum_by(self.keys, weigh_matches(matched, self.managed_shops, "report_month"))
+
+
+def _one(name: str) -> Column:
+    return F.lit(1).alias(name)

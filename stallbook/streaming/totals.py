@@ -2,20 +2,21 @@
 
 Each job takes a :class:`Marketplace` whose order lines or products are a stream. Every row is a new
 one, never a correction. There is no watermark, because a line may arrive months late and must still
-count, so the results do not depend on arrival order or batching.
+count, so the results do not depend on arrival order or batching. Nothing stored depends on the run
+date either: figures are kept for all months, and the reporting month is picked when they are read.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import total_or_zero
 from stallbook.operators.joins import join_lookup
 from stallbook.operators.keys import where_filled
-from stallbook.plans.listings import shop_listing_summary
+from stallbook.periods import shift_month
 from stallbook.plans.marketplace import Marketplace
 from stallbook.plans.sales import sales_per_seller
 from stallbook.plans.shops import shops_per_seller
@@ -67,13 +68,37 @@ class ShopListingsStream(TotalsJob):
     keeps_state = True
     table_type = UpsertTable
     schema = (
-        "shop_id string, first_listed_at string, last_listed_at string, listings_m bigint, "
-        "listings_prev_m bigint, listings_total bigint"
+        "shop_id string, listed_month string, first_listed_at string, last_listed_at string, "
+        "listings bigint"
     )
-    keys = ("shop_id",)
+    keys = ("shop_id", "listed_month")
 
     def stream(self) -> DataFrame:
-        return shop_listing_summary(self.market.listings, self.market.config.month)
+        return (
+            where_filled(self.market.listings, *self.keys)
+            .groupBy(*self.keys)
+            .agg(
+                F.min("created_at").alias("first_listed_at"),
+                F.max("created_at").alias("last_listed_at"),
+                F.count("sku").alias("listings"),
+            )
+        )
+
+    def read(self, month: str | None = None) -> DataFrame:
+        """The stored figures for a reporting month, by default that of the run date."""
+        month = month or self.market.config.month
+
+        def listed_in(period: str) -> Column:
+            return F.sum(F.when(F.col("listed_month") == period, F.col("listings")).otherwise(0))
+
+        shops = self.table.read().groupBy("shop_id")
+        return shops.agg(
+            F.min("first_listed_at").alias("first_listed_at"),
+            F.max("last_listed_at").alias("last_listed_at"),
+            listed_in(month).alias("listings_m"),
+            listed_in(shift_month(month, -1)).alias("listings_prev_m"),
+            F.sum("listings").alias("listings_total"),
+        )
 
 
 class OrderCountStream(TotalsJob):

@@ -2,18 +2,21 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallbook import Marketplace
 from stallbook.config import DEFAULT_CONFIG
+from stallbook.session import session_settings
 from stallbook.streaming import totals
+from stallbook.streaming.clock import Clock, ClockRule
 from stallbook.streaming.job import read_arrivals
 from stallbook.streaming.landing import OrderLandingStream
 from stallbook.streaming.month_close import MonthCloseStream
 from stallbook.streaming.recent_sales import RecentListingSalesStream
-from tests.support.compare import bag, exact, in_order
+from tests.support.compare import bag, duck, exact, in_order
 from tests.support.example import FILES, ROWS, example, listing, sale, table
 
 BATCH_RESULTS = {
@@ -90,6 +93,95 @@ def test_a_sale_is_matched_whichever_side_arrives_first(spark, tmp_path, target)
         assert dict(job.read().collect()) == {"Ada": 0, "Zoé": 0, "Ben": lines_sold}
 
 
+@pytest.mark.parametrize("keeps_running", [False, True])
+@pytest.mark.parametrize(
+    "job_type, january, february",
+    [
+        (totals.ShopListingsStream, [("s1", 3, 1, 4)], [("s1", 1, 3, 5)]),
+        (RecentListingSalesStream, [("Ben", 3)], [("Ben", 2)]),
+    ],
+)
+def test_the_figures_move_on_with_the_cutoff_day(
+    spark, tmp_path, target, job_type, january, february, keeps_running
+):
+    def job_on(day):
+        market = example(spark).with_config(run_date=date(2018, 2, day), managers=("Ben",))
+        streams = arrivals(spark, tmp_path, "order_lines", "products")
+        return job_type(market.with_tables(**streams), target)
+
+    def deliver(listed, sold):
+        arrive(spark, tmp_path, "products", [listing(sku=sku, at=at) for sku, at in listed])
+        arrive(spark, tmp_path, "order_lines", [sale("o", at, sku, "u3") for sku, at in sold])
+
+    def figures(rows):
+        return in_order(rows.drop("first_listed_at", "last_listed_at"))
+
+    listed = [("a", "2017-12-09"), ("b", "2018-01-09"), ("c", "2018-01-10"), ("d", "2018-01-11")]
+    deliver(listed, [("a", "2017-12-20"), ("a", "2018-01-20"), ("b", "2018-01-21")])
+    first = job_on(4)
+    running = first.start("0 seconds")
+    try:
+        running.processAllAvailable()
+        assert figures(first.read()) == january
+        if not keeps_running:
+            running.stop()
+            running = job_on(5).start("0 seconds")
+        deliver([("e", "2018-02-05")], [("a", "2018-02-05"), ("e", "2018-02-05")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert figures(job_on(5).read()) == figures(first.read("2018-02")) == february
+
+
+def test_state_follows_the_sessions_partitions_and_pruning_spares_earlier_runs(
+    spark, tmp_path, target
+):
+    def run(orders):
+        for order in orders:
+            arrive(spark, tmp_path, "order_lines", [sale(order)])
+        streams = arrivals(spark, tmp_path, "order_lines", files_per_batch=1)
+        job = totals.OrderCountStream(example(spark).with_tables(**streams), target)
+        job.table.compact_every = 1
+        job.start(prune=True).awaitTermination()
+        return job
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        run("a")
+    job = run("bcda")
+    assert sorted(part.name for part in Path(target).glob("progress/state/0/[0-9]*")) == list("012")
+    assert in_order(job.read()) == [("2018-01", 4)]
+    assert [Path(folder).name for folder in job.table.superseded()] == ["000000000000-changes"]
+
+
+def test_the_clock_needs_several_orders_which_may_come_one_by_one():
+    rule, clock = ClockRule(), Clock()
+    for day in (date(2018, 1, 6), date(2019, 1, 6)):
+        clock = clock.after({day: 1}, rule)
+    assert clock.day is None
+    for day in (7, 8, 9):
+        clock = clock.after({date(2018, 1, day): 1}, rule)
+    assert clock.day == date(2018, 1, 8)
+    assert clock.after({date(2017, 1, 1): 500}, rule) == Clock(date(2018, 1, 8))
+    assert clock.after({date(2019, 1, 1): 500}, ClockRule(not_after=date(2018, 12, 31))) == clock
+
+
+def test_on_a_recorded_feed_with_mistyped_years_the_clock_keeps_time(large_dump):
+    daily = duck(large_dump).sql(
+        """
+        SELECT CAST(arrived_at[:10] AS DATE) AS today, map(list(day), list(orders)) FROM (
+            SELECT arrived_at[:10] AS arrived_at, TRY_CAST(ordered_at[:10] AS DATE) AS day,
+                   count(DISTINCT order_number) AS orders
+            FROM order_arrivals WHERE day IS NOT NULL GROUP BY 1, 2
+        ) GROUP BY today ORDER BY today"""
+    )
+    clock, mistyped = Clock(), 0
+    for today, orders in daily.fetchall():
+        clock = clock.after(orders, ClockRule())
+        mistyped += (max(orders) - today).days > 300
+        assert clock.day is None or 0 <= (today - clock.day).days <= 10
+    assert mistyped > 0
+
+
 def test_a_month_freezes_on_the_cutoff_day_and_later_lines_are_diverted(spark, tmp_path, target):
     streams = arrivals(spark, tmp_path, "order_lines")
     job = MonthCloseStream(example(spark).with_tables(**streams), target)
@@ -97,14 +189,19 @@ def test_a_month_freezes_on_the_cutoff_day_and_later_lines_are_diverted(spark, t
     def january():
         return in_order(job.read().where("report_month = '2018-01'").drop("report_month"))[0]
 
-    mistyped = sale("o9", f"{date.today().year + 5}-01-01")
-    arrive(spark, tmp_path, "order_lines", [sale("o1"), sale("o2", "2018-02-04"), mistyped])
+    def orders_on(day, count=3):
+        return [sale(f"{day}/{number}", day) for number in range(count)]
+
+    arrive(spark, tmp_path, "order_lines", [sale("o1"), sale("o9", "2019-01-06")])
+    arrive(spark, tmp_path, "order_lines", orders_on("2018-02-04"))
     job.catch_up()
     assert january() == (False, 1, 1, Decimal(10), 0, Decimal(0))
+    assert dict(job.read().select("report_month", "line_count").collect())["2019-01"] == 1
 
-    arrive(spark, tmp_path, "order_lines", [sale("o1"), sale("o3"), sale("o4", "2018-02-05")])
+    arrive(spark, tmp_path, "order_lines", [sale("o1"), sale("o3"), *orders_on("2018-02-05")])
     catch_up_after_crash(job, in_batch=1)
     assert january() == (True, 2, 3, Decimal(30), 0, Decimal(0))
+    assert in_order(job.read().where("is_closed").select("report_month")) == [("2018-01",)]
 
     arrive(spark, tmp_path, "order_lines", [sale("o5", gmv="7"), sale("o6", "2018-02-01")])
     catch_up_after_crash(job, in_batch=2)
