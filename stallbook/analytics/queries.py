@@ -15,7 +15,8 @@ def manager_portfolio(
     spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each account manager's month, counting every seller once."""
-    return managers.manager_portfolio(Marketplace.read(spark, data_dir, config))
+    market = Marketplace.read(spark, data_dir, config)
+    return managers.manager_portfolio(market.with_shops_assigned())
 
 
 def top_shops_per_manager(
@@ -146,11 +147,18 @@ def unsold_listing_ageing(
 
 
 def approx_monthly_distincts(
-    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportConfig = DEFAULT_CONFIG,
+    side_outputs: str | None = None,
 ) -> DataFrame:
-    """Estimated distinct orders, sellers and SKUs, from sketches stored per month."""
+    """Estimated distinct orders, sellers and SKUs, from sketches stored per month.
+
+    The sketches are kept in the ``side_outputs`` folder, by default a scratch folder.
+    """
     market = Marketplace.read(spark, data_dir, config)
-    summaries = estimates.store_monthly_summaries(market, new_scratch_folder(spark, "summaries"))
+    target = side_outputs or new_scratch_folder(spark, "summaries")
+    summaries = estimates.store_monthly_summaries(market, target)
     return estimates.approx_monthly_distincts(summaries.read())
 
 

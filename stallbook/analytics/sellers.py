@@ -49,18 +49,17 @@ def seller_cancellation_rates(market: Marketplace) -> DataFrame:
     paid = type_order_lines(market.order_lines.where(F.col("order_status") == PAID))
     paid = where_filled(paid, "sale_month")
     is_lost = ~holds(is_net_line(market.config.net_line_statuses))
-    lost_rate = ratio(F.count_if(is_lost), F.count("*"))
-    sellers = (
-        where_filled(paid, "seller_id")
-        .groupBy("seller_id", "sale_month")
-        .agg(
+    totals = checkpoint(
+        paid.groupBy("seller_id", "sale_month").agg(
             F.count("*").alias("paid_lines"),
             F.count_if(is_lost).alias("lost_lines"),
             total_or_zero(F.when(is_lost, F.col("gmv"))).alias("lost_gmv"),
-            lost_rate.alias("lost_rate"),
         )
     )
-    months = paid.groupBy("sale_month").agg(lost_rate.alias("market_rate"))
+    sellers = where_filled(totals, "seller_id")
+    sellers = sellers.withColumn("lost_rate", ratio("lost_lines", "paid_lines"))
+    market_rate = ratio(F.sum("lost_lines"), F.sum("paid_lines")).alias("market_rate")
+    months = totals.groupBy("sale_month").agg(market_rate)
     # Four-digit years allow 108,000 months at most, so this side is small whatever the data.
     return join_lookup(sellers, F.broadcast(months), ["sale_month"])
 

@@ -31,11 +31,17 @@ def validate_one_to_many(
 
 
 def quarantine_unreadable_values(
-    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: ReportConfig = DEFAULT_CONFIG,
+    side_outputs: str | None = None,
 ) -> DataFrame:
-    """Every date and amount that the report cannot read, and whether it stops a strict run."""
+    """Every date and amount that the report cannot read, and whether it stops a strict run.
+
+    Their whole rows are kept in the ``side_outputs`` folder, by default a scratch folder.
+    """
     market = Marketplace.read(spark, data_dir, config)
-    target = new_scratch_folder(spark, "quarantine")
+    target = side_outputs or new_scratch_folder(spark, "quarantine")
     return quarantine.quarantine_unreadable_values(market, target).drop("check_name", "record")
 
 

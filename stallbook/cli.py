@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ from stallbook.config import LISTED_STATUSES, NET_LINE_STATUSES, ReportConfig
 from stallbook.errors import DataQualityError
 from stallbook.jobs.backfill import backfill_kpi_histories, backfill_scorecards
 from stallbook.jobs.daily import run_daily
-from stallbook.jobs.export import export_report_csv
+from stallbook.jobs.export import export_publication
+from stallbook.jobs.intake import DumpStore
 from stallbook.jobs.net_lines import store_net_lines
 from stallbook.jobs.outputs import Outputs
 from stallbook.jobs.product_merge import ProductTable
@@ -27,7 +29,8 @@ from stallbook.sources.ingest import EXTRACT_NAMES, ingest_extracts
 from stallbook.sources.tables import read_table
 from stallbook.storage.files import child
 from stallbook.streaming import totals
-from stallbook.streaming.job import read_arrivals
+from stallbook.streaming.clock import ClockRule
+from stallbook.streaming.job import StreamJob, read_arrivals
 from stallbook.streaming.landing import OrderLandingStream
 from stallbook.streaming.month_close import MonthCloseStream
 from stallbook.streaming.recent_sales import RecentListingSalesStream
@@ -49,7 +52,7 @@ _ARGUMENTS = {
     "source": {"help": "folder of raw extracts"},
     "tables": {"help": "folder of <table>.parquet"},
     "target": {"help": "folder of the outputs"},
-    "folder": {"help": "new folder for the files"},
+    "folder": {"help": "folder for the files"},
     "month": {"type": checked_month, "help": "yyyy-MM"},
     "first": {"type": checked_month, "help": "first month, as yyyy-MM"},
     "last": {"type": checked_month, "help": "last month, as yyyy-MM"},
@@ -67,12 +70,17 @@ _ARGUMENTS = {
     "--lookup": {"help": "ISO-8859-1 manager lookup (default: AM_id.csv in the source)"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "leave further files to the next batch"},
-    "--state-partitions": {"type": int, "help": "fixed by the first run (default: one per core)"},
+    "--state-partitions": {"type": int, "help": "set by the first run (default: as for shuffles)"},
+    "--prune": {"action": "store_true", "help": "remove this run's versions once superseded"},
+    "--not-after": {"type": date.fromisoformat, "help": "later order dates close no month"},
+    "--max-age-days": {"type": int, "default": 7, "help": "age allowed of a table's newest row"},
+    "--min-share": {"type": float, "default": 0.98, "help": "least size against the stored table"},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
-    "--side-outputs": {"help": "folder for the scorecard's faults or a model's evaluation"},
+    "--side-outputs": {"help": "folder for a query's faults, quarantine, sketches or evaluation"},
 }
 _REPORT = ["--managers", "--run-date", "--cutoff-day", "--listed-statuses", "--net-line-statuses"]
 _STREAM = ["--every", "--files-per-batch"]
+_STATE = ["--state-partitions", "--prune", "--not-after"]
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -102,8 +110,19 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write a published report as CSV for a spreadsheet."""
-    export_report_csv(spark, args.target, args.month, args.folder)
+    """Write a published report and both KPI histories as CSV for a spreadsheet."""
+    export_publication(spark, args.target, args.folder, args.month, args.managers)
+
+
+def accept(spark: SparkSession, args: Namespace) -> None:
+    """Store a dump as the report's input unless it is stale or has shrunk, and print its folder."""
+    store = DumpStore(spark, args.target)
+    delivery = partial(read_table, spark, args.tables, verify=True)
+    limits = args.max_age_days, args.min_share
+    verdicts = store.offer(delivery, args.run_date or date.today(), *limits, delivery("managers"))
+    if not verdicts.first().accepted:
+        raise DataQualityError("the dump is stale or has shrunk, so the stored one stays")
+    print(store.versions.current())
 
 
 def net_lines(spark: SparkSession, args: Namespace) -> None:
@@ -131,9 +150,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             return read_arrivals(spark, folder, table, args.files_per_batch)
         return read_table(spark, args.tables, table, verify=True)
 
-    job = STREAMS[args.job](Marketplace(spark, _config(args), open_table), args.target)
-    job.start(args.every, args.state_partitions).awaitTermination()
-    job.read().show()
+    job = _stream_job(Marketplace(spark, _config(args), open_table), args)
+    job.start(args.every, args.state_partitions, args.prune).awaitTermination()
+    show(spark, args)
+
+
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Show what a stream, running or not, has stored for the run date."""
+    _stream_job(Marketplace.of(spark, _config(args)), args).read().show()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +165,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     function = named_queries()[args.name]
     offered = {"config": _config(args), "side_outputs": args.side_outputs}
     accepted = offered.keys() & inspect.signature(function).parameters
+    if args.side_outputs and "side_outputs" not in accepted:
+        raise SystemExit(f"{args.name} has no side outputs")
     result = function(spark, args.tables, **{name: offered[name] for name in accepted})
     if args.output:
         result.write.parquet(args.output)
@@ -153,11 +179,13 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     daily: ["source", "target", *_REPORT, "--lookup", "--also-land", "--strict"],
     publish: ["tables", "target", *_REPORT, "--strict", "--gate"],
     backfill: ["tables", "target", "first", "last", *_REPORT],
-    export: ["target", "month", "folder"],
+    export: ["target", "month", "folder", "--managers"],
+    accept: ["tables", "target", "--run-date", "--max-age-days", "--min-share"],
     net_lines: ["tables", "target", *_REPORT],
     merge_products: ["tables", "target"],
     land_orders: ["source", "target", *_STREAM],
-    stream: ["job", "tables", "target", *_REPORT, *_STREAM, "--state-partitions"],
+    stream: ["job", "tables", "target", *_REPORT, *_STREAM, *_STATE],
+    show: ["job", "target", *_REPORT],
     query: ["name", "tables", *_REPORT, "--strict", "--output", "--side-outputs"],
 }
 
@@ -169,7 +197,7 @@ def build_parser() -> ArgumentParser:
     for run, arguments in _COMMANDS.items():
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, strict=False)
+        command.set_defaults(run=run, strict=False, not_after=None)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -199,5 +227,11 @@ def _config(args: Namespace) -> ReportConfig:
     )
 
 
+def _stream_job(market: Marketplace, args: Namespace) -> StreamJob:
+    if STREAMS[args.job] is MonthCloseStream:
+        return MonthCloseStream(market, args.target, ClockRule(not_after=args.not_after))
+    return STREAMS[args.job](market, args.target)
+
+
 def _market(spark: SparkSession, args: Namespace) -> Marketplace:
     return Marketplace.read(spark, args.tables, _config(args), verify=True)

@@ -19,3 +19,7 @@ class RejectedRecordError(DataQualityError):
 
 class MissingColumnError(DataQualityError):
     """An extract or a table lacks a column that the report needs."""
+
+
+class UnpublishedMonthError(DataQualityError):
+    """A month is asked for whose publication was never made, or did not finish."""

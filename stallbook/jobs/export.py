@@ -1,26 +1,83 @@
-"""Handing a published report to readers who work in a spreadsheet."""
+"""Handing a published month to readers who work in a spreadsheet."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from functools import partial
 
-from stallbook.jobs.outputs import STARTED, Outputs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stallbook.errors import UnpublishedMonthError
+from stallbook.jobs.outputs import FINISHED, STARTED, Outputs
+from stallbook.operators.frames import stack
+from stallbook.operators.ranking import number_rows
 from stallbook.plans.scorecard import REPORT_COLUMNS
+from stallbook.session import run_together
+from stallbook.storage.files import child
+
+EXPORTS = ("shop_report", "recent_listing_sales", "monthly_order_count")
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
+def export_publication(
+    spark: SparkSession, target: str, destination: str, month: str, managers: Sequence[str]
+) -> None:
+    """Write a month's stored report and both KPI histories as CSV, replacing an earlier export.
 
-def export_report_csv(spark: SparkSession, target: str, month: str, folder: str) -> None:
-    """Write a month's stored report as CSV files into a new ``folder``.
+    Each of the :data:`EXPORTS` is a folder in ``destination``. Taken in the order of their names,
+    its files hold the report in its order, or a history with the oldest month first. ``managers``
+    are the columns of their history. Null is an empty field and empty text is ``""``.
 
-    Taken in the order of their names, the files hold the rows in report order. Null is an empty
-    field and empty text is ``""``. A month whose publication is unfinished is refused.
+    Raises:
+        UnpublishedMonthError: Before anything is written, unless the month's publication finished.
     """
     outputs = Outputs(spark, target)
-    if outputs.state(month) == STARTED:
-        raise RuntimeError(f"the publication of {month} is unfinished; run it again first")
-    outputs.reports.read(month).orderBy("row_no").select(*REPORT_COLUMNS).write.csv(
-        folder,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    if (state := outputs.state(month)) != FINISHED:
+        problem = "is unfinished; run it again first" if state == STARTED else "has not been made"
+        raise UnpublishedMonthError(f"the publication of {month} in {target} {problem}")
+    sold = [F.sum(F.when(F.col("manager") == name, F.col("lines_sold"))) for name in managers]
+    months = outputs.manager_history.read().groupBy("report_month")
+    by_manager = months.agg(*map(F.zeroifnull, sold)).toDF("report_month", *managers)
+    histories = by_manager, outputs.order_history.read()
+    tables = [
+        outputs.reports.read(month).orderBy("row_no").select(*REPORT_COLUMNS),
+        *(history.repartition(1).sortWithinPartitions("report_month") for history in histories),
+    ]
+    writes = [
+        partial(rows.write.csv, child(destination, name), mode="overwrite", **_DIALECT)
+        for name, rows in zip(EXPORTS, tables, strict=True)
+    ]
+    run_together(spark, writes)
+
+
+def exported_cells(spark: SparkSession, destination: str) -> DataFrame:
+    """An export read back, to check what readers will see: each field with its place and header."""
+
+    def cells(name: str) -> DataFrame:
+        rows = spark.read.csv(child(destination, name), multiLine=True, lineSep="\n", **_DIALECT)
+        headers = rows.columns
+        placed = rows.select(
+            F.array("*").alias("cells"),
+            F.col("_metadata.file_name").alias("file"),
+            F.monotonically_increasing_id().alias("line"),
+        )
+        return (
+            number_rows(placed, ["file", "line"], "row_no")
+            .select("row_no", F.posexplode("cells"))
+            .select(
+                F.lit(name).alias("output_name"),
+                "row_no",
+                (F.col("pos") + 1).alias("column_no"),
+                F.lit(headers)[F.col("pos")].alias("column_name"),
+                F.coalesce("col", F.lit("")).alias("cell_text"),
+            )
+        )
+
+    return stack(*run_together(spark, [partial(cells, name) for name in EXPORTS]))

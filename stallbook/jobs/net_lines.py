@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import is_amount
@@ -13,6 +13,7 @@ from stallbook.plans.sales import filter_net_order_lines
 from stallbook.session import run_together
 from stallbook.storage.files import child
 from stallbook.storage.month_table import MonthTable
+from stallbook.storage.versioned_folder import VersionedFolder
 
 _SCHEMA = (
     "sale_month string, order_number string, ordered_at string, sku string, seller_id string, "
@@ -20,29 +21,49 @@ _SCHEMA = (
 )
 
 
+def net_lines_versions(spark: SparkSession, target: str) -> VersionedFolder:
+    """The stored sales and their side output, a version for each dump."""
+    return VersionedFolder(spark, child(target, "net_lines"))
+
+
 def net_lines_table(spark: SparkSession, target: str) -> MonthTable:
     """The stored sales. Pass some of its months to :meth:`Marketplace.with_stored_sales`."""
-    return MonthTable(spark, child(target, "net_lines"), _SCHEMA)
+    return _sales(spark, _current(spark, target))
 
 
-def unreadable_lines_folder(target: str) -> str:
+def unreadable_lines(spark: SparkSession, target: str) -> DataFrame:
     """The side output of sales without a month, which are left out, or without a sound amount."""
-    return child(target, "unreadable_net_lines")
+    return spark.read.parquet(child(_current(spark, target), "unreadable"))
 
 
 def store_net_lines(market: Marketplace, target: str) -> MonthTable:
-    """Replace the stored sales by those of this dump. Months that it no longer has vanish."""
-    table = net_lines_table(market.spark, target)
+    """Replace the stored sales by those of this dump. Months that it no longer has vanish.
+
+    Readers get the earlier sales until the new ones are complete.
+    """
     net_lines = filter_net_order_lines(market.order_lines, market.config.net_line_statuses)
     undated = month_of("ordered_at").isNull()
     bad_amount = ~is_amount("gmv")
     reason = F.when(undated, "no_month").when(bad_amount, "unreadable_amount")
     unreadable = where_filled(net_lines.withColumn("reason", reason), "reason").hint("rebalance")
-    run_together(
-        market.spark,
-        [
-            lambda: table.replace_all(where_filled(market.sales, "sale_month")),
-            lambda: unreadable.write.mode("overwrite").parquet(unreadable_lines_folder(target)),
-        ],
-    )
+    with net_lines_versions(market.spark, target).new_version() as folder:
+        table = _sales(market.spark, folder)
+        run_together(
+            market.spark,
+            [
+                lambda: table.replace_all(where_filled(market.sales, "sale_month")),
+                lambda: unreadable.write.parquet(child(folder, "unreadable")),
+            ],
+        )
     return table
+
+
+def _sales(spark: SparkSession, version: str) -> MonthTable:
+    return MonthTable(spark, child(version, "sales"), _SCHEMA)
+
+
+def _current(spark: SparkSession, target: str) -> str:
+    version = net_lines_versions(spark, target).current()
+    if version is None:
+        raise FileNotFoundError(f"there is no complete copy of the net lines in {target}")
+    return version

@@ -53,17 +53,29 @@ def publish_month(
     All three results are computed before any of them is stored, so a failure to compute leaves the
     earlier publication whole. If the run stops between its writes, :meth:`Outputs.state` says so,
     and running it again is all that is needed. ``on_written`` is told of each stored output.
+
+    The order lines and the shops are read once, and the little that the results share of them is
+    kept. The products are read once more, since a shop's first listing may lie anywhere in history.
     """
-    faults.enforce(market)
+    market, lines, products = run_together(
+        market.spark,
+        [
+            market.with_shops_assigned,
+            lambda: checkpoint(faults.recent_or_faulty_lines(market)),
+            lambda: checkpoint(faults.recent_or_faulty_products(market)),
+        ],
+    )
+    recent = market.with_tables(order_lines=lines, products=products)
+    faults.enforce(recent)
     outputs = Outputs(market.spark, target)
     month = market.config.month
     report, manager_kpi, order_count, _ = run_together(
         market.spark,
         [
-            lambda: shop_report(market),
-            lambda: checkpoint(recent_listing_sales(market)),
-            lambda: checkpoint(monthly_order_count(market)),
-            lambda: faults.write_faults(market, target),
+            lambda: shop_report(market.with_tables(order_lines=lines)),
+            lambda: checkpoint(recent_listing_sales(recent)),
+            lambda: checkpoint(monthly_order_count(recent)),
+            lambda: faults.write_faults(recent, target),
         ],
     )
     outputs.mark(month, STARTED)

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.config import DEFAULT_CONFIG, ReportConfig
-from stallbook.jobs import backfill, publish
+from stallbook.jobs import backfill, export, publish
+from stallbook.jobs.intake import DumpStore
 from stallbook.jobs.net_lines import store_net_lines
 from stallbook.jobs.outputs import FINISHED, Outputs
 from stallbook.jobs.product_merge import ProductTable
+from stallbook.operators.frames import stack
 from stallbook.periods import day_in, shift_month
 from stallbook.plans.marketplace import Marketplace, read_both_dumps
 from stallbook.storage.month_table import MonthTable
@@ -101,6 +103,29 @@ def publish_after_stop(
     return before.unionByName(summary("after"))
 
 
+def export_publication(
+    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Publish the reporting month and the one before, export them, and read every field back."""
+    market = Marketplace.read(spark, data_dir, config)
+    target, destination = new_scratch_folder(spark, "publish"), new_scratch_folder(spark, "export")
+    for month in config.period:
+        publish.publish_month(market.with_config(run_date=day_in(month, config.cutoff_day)), target)
+    export.export_publication(spark, target, destination, config.month, config.managers)
+    return export.exported_cells(spark, destination)
+
+
+def accept_complete_dump(
+    spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The verdicts on three deliveries: the prior dump, the current one, and the prior again."""
+    _, earlier, current, _ = _runs_of_the_month(spark, data_dir, config)
+    resent = earlier.with_config(run_date=config.run_date + timedelta(days=1))
+    store = DumpStore(spark, new_scratch_folder(spark, "dumps"))
+    dumps = earlier, current, resent
+    return stack(*(store.offer(dump.open_table, dump.config.run_date) for dump in dumps))
+
+
 def backfill_scorecards(
     spark: SparkSession, data_dir: str, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

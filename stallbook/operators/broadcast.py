@@ -1,7 +1,7 @@
 """Broadcasting a table only after measuring it.
 
 Adaptive execution also finds out that a join side is small, but only once it has shuffled the other
-side. Where that one is the raw text of a whole delivery, measuring first is far cheaper.
+side. Where that one is a table's whole history, measuring first is far cheaper.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from stallbook.storage.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 512 * 1024 * 1024
-
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -27,5 +25,6 @@ def checkpoint_and_measure(rows: DataFrame, *metrics: Column) -> tuple[DataFrame
 
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: float) -> DataFrame:
-    """The rows marked for broadcast if they fit; otherwise they are left to a shuffle join."""
-    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows
+    """The rows marked for broadcast if within the session's threshold, else left to a shuffle."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(rows) if size_in_bytes <= limit else rows

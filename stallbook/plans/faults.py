@@ -48,7 +48,7 @@ def find_faults(market: Marketplace, checks: Sequence[str] = ALL_CHECKS) -> Data
     config = market.config
     found = []
     if REPEATED_SHOP in checks:
-        repeated = repeated_shop_ids(market.assignments)
+        repeated = repeated_shop_ids(market.assigned_shops)
         fault = _fault(REPEATED_SHOP, "shop_id", F.lit(True))
         found.append(_fault_rows(repeated, "shops", "shop_id", fault))
     if LISTING_DATE in checks:
@@ -64,6 +64,22 @@ def find_faults(market: Marketplace, checks: Sequence[str] = ALL_CHECKS) -> Data
     return stack(*found).where(F.col("check_name").isin(*checks))
 
 
+def recent_or_faulty_lines(market: Marketplace) -> DataFrame:
+    """The order lines that a publication needs: two months' sales, and any sale with a fault."""
+    lines = filter_net_order_lines(market.order_lines, market.config.net_line_statuses)
+    is_recent = within_months("ordered_at", *market.config.period)
+    return lines.where(is_recent | ~has_month("ordered_at") | ~is_amount("gmv"))
+
+
+def recent_or_faulty_products(market: Marketplace) -> DataFrame:
+    """Two months' listings and any with a fault, with only what the KPI and the checks read."""
+    listings = filter_listed_products(market.products, market.config.listed_statuses)
+    is_recent = within_months("created_at", *market.config.period)
+    needed = listings.where(is_recent | ~has_month("created_at"))
+    unread = "created_by", "shop_id", "shop_name", "price"
+    return needed.withColumns(dict.fromkeys(unread, F.lit(None).cast("string")))
+
+
 def fault_table(spark: SparkSession, target: str) -> MonthTable:
     """The side output of faults, per reporting month."""
     return MonthTable(spark, child(target, "faults"), f"report_month string, {FAULT_SCHEMA}")

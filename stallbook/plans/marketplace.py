@@ -14,8 +14,14 @@ from stallbook.operators.frames import literal_rows
 from stallbook.operators.months import slice_months
 from stallbook.plans.listings import filter_listed_products, type_products
 from stallbook.plans.sales import filter_net_order_lines, type_order_lines
-from stallbook.plans.shops import drop_repeated_shops, filter_managed_shops, join_shop_manager
+from stallbook.plans.shops import (
+    drop_repeated_shops,
+    filter_managed_shops,
+    join_shop_manager,
+    pairs_per_shop,
+)
 from stallbook.sources.tables import read_table
+from stallbook.storage.scratch import checkpoint
 
 PRIOR_PREFIX = "prior_"
 
@@ -32,6 +38,7 @@ class Marketplace:
     config: ReportConfig
     open_table: Callable[[str], DataFrame]
     stored_sales: DataFrame | None = None
+    stored_shops: DataFrame | None = None
 
     @classmethod
     def read(
@@ -53,9 +60,13 @@ class Marketplace:
         """The same dump, taking its sales from months of the stored net lines."""
         return replace(self, stored_sales=sales)
 
+    def with_shops_assigned(self) -> Marketplace:
+        """The same dump with its shops matched to their managers now, once for all later uses."""
+        return replace(self, stored_shops=checkpoint(self.assigned_shops))
+
     def with_config(self, **settings: object) -> Marketplace:
         """The same dump with some settings changed, for example the run date."""
-        return replace(self, config=replace(self.config, **settings))
+        return replace(self, config=replace(self.config, **settings), stored_shops=None)
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -111,10 +122,15 @@ class Marketplace:
         shops_with_manager = join_shop_manager(self.shops, self.managers)
         return filter_managed_shops(shops_with_manager, self.config.managers)
 
+    @cached_property
+    def assigned_shops(self) -> DataFrame:
+        """One row per shop id in :attr:`assignments`, with its number of ``pairs`` there."""
+        return pairs_per_shop(self.assignments) if self.stored_shops is None else self.stored_shops
+
     @cached_property
     def managed_shops(self) -> DataFrame:
         """One row per shop that belongs, without ambiguity, to a reported manager."""
-        return drop_repeated_shops(self.assignments)
+        return drop_repeated_shops(self.assigned_shops)
 
     @cached_property
     def reported_managers(self) -> DataFrame:

@@ -31,17 +31,25 @@ def filter_managed_shops(shops_with_manager: DataFrame, managers: Sequence[str])
     return shops_with_manager.where(F.col("manager").isin(*managers))
 
 
-def drop_repeated_shops(assignments: DataFrame) -> DataFrame:
-    """One row per shop, leaving out every shop id that has several rows or lookup rows.
+def pairs_per_shop(assignments: DataFrame) -> DataFrame:
+    """One row per shop id, with the number of ``pairs`` of a shop row and a lookup row it has."""
+    attributes = [c for c in assignments.columns if c not in ("shop_id", "lookup_rows")]
+    return assignments.groupBy("shop_id").agg(
+        F.sum("lookup_rows").alias("pairs"), *(F.any_value(c).alias(c) for c in attributes)
+    )
+
+
+def drop_repeated_shops(assigned_shops: DataFrame) -> DataFrame:
+    """Of :func:`pairs_per_shop`, the shops with only one row and one lookup row.
 
-    Nothing says which of them is right, and keeping all would count the shop's sales twice.
+    Nothing says which of several is right, and keeping all would count the shop's sales twice.
     """
-    return _pairs_per_shop(assignments).where(F.col("pairs") == 1).drop("pairs")
+    return assigned_shops.where(F.col("pairs") == 1).drop("pairs")
 
 
-def repeated_shop_ids(assignments: DataFrame) -> DataFrame:
+def repeated_shop_ids(assigned_shops: DataFrame) -> DataFrame:
     """The shop ids that :func:`drop_repeated_shops` leaves out."""
-    return _pairs_per_shop(assignments).where(F.col("pairs") > 1).select("shop_id")
+    return assigned_shops.where(F.col("pairs") > 1).select("shop_id")
 
 
 def explain_repeated_shops(assignments: DataFrame) -> DataFrame:
@@ -74,10 +82,3 @@ def explain_repeated_shops(assignments: DataFrame) -> DataFrame:
 def shops_per_seller(managed_shops: DataFrame) -> DataFrame:
     """``shop_matches``: how many shops each seller, or the null seller, has with each manager."""
     return managed_shops.groupBy("seller_id", "manager").agg(F.count("*").alias("shop_matches"))
-
-
-def _pairs_per_shop(assignments: DataFrame) -> DataFrame:
-    attributes = [c for c in assignments.columns if c not in ("shop_id", "lookup_rows")]
-    return assignments.groupBy("shop_id").agg(
-        F.sum("lookup_rows").alias("pairs"), *(F.any_value(c).alias(c) for c in attributes)
-    )

@@ -2,6 +2,9 @@
 
 from pathlib import Path
 
+import pytest
+
+from stallbook.analytics.estimates import monthly_summaries
 from stallbook.cli import FAULTY_INPUT, main
 from stallbook.jobs.net_lines import net_lines_table
 from stallbook.jobs.outputs import Outputs
@@ -16,9 +19,23 @@ JANUARY = ["--managers", "Ada", "Zoé", "Ben", "--run-date", "2018-01-15"]
 def test_daily_run_then_export(spark, tmp_path, target):
     source, folder = write_example_files(tmp_path / "source"), tmp_path / "csv"
     assert main(["daily", source, target, *JANUARY]) == 0
-    assert main(["export", target, "2018-01", str(folder)]) == 0
-    parts = [file.read_text("utf-8").split("\n", 1) for file in sorted(folder.glob("*.csv"))]
-    assert "".join(rows for _, rows in parts) == REPORT
+    assert main(["export", target, "2018-01", str(folder), "--managers", "Zoé", "Ada"]) == 0
+    assert main(["export", target, "2018-02", str(folder), "--managers", "Ada"]) == FAULTY_INPUT
+
+    def files(name):
+        return [file.read_text("utf-8") for file in sorted(folder.glob(f"{name}/*.csv"))]
+
+    assert "".join(text.split("\n", 1)[1] for text in files("shop_report")) == REPORT
+    assert files("recent_listing_sales") == ["report_month,Zoé,Ada\n2018-01,5,2\n"]
+    assert files("monthly_order_count") == ["report_month,order_count\n2018-01,4\n"]
+
+
+def test_an_accepted_dump_can_be_published_and_a_stale_one_is_refused(spark, tmp_path, capsys):
+    tables, store = write_tables(tmp_path / "tables", **ROWS), str(tmp_path / "store")
+    assert main(["accept", tables, store, "--run-date", "2018-03-01"]) == FAULTY_INPUT
+    assert main(["accept", tables, store, "--run-date", "2018-01-15"]) == 0
+    accepted = capsys.readouterr().out.strip()
+    assert main(["publish", accepted, str(tmp_path / "target"), *JANUARY, "--gate"]) == 0
 
 
 def test_a_refusal_has_its_own_exit_status(spark, tmp_path, target):
@@ -49,6 +66,12 @@ def test_a_query_keeps_its_side_output_where_it_is_told(spark, tmp_path, target)
     tables = write_tables(tmp_path / "tables", **ROWS)
     assert main(["query", "shop_scorecard", tables, *JANUARY, "--side-outputs", target]) == 0
     assert in_order(Outputs(spark, target).faults.read().select("raw_value")) == [("oops",)]
+    for name in ("quarantine_unreadable_values", "approx_monthly_distincts"):
+        assert main(["query", name, tables, *JANUARY, "--side-outputs", target]) == 0
+    assert spark.read.parquet(f"{target}/quarantine").count() == 1
+    assert monthly_summaries(spark, target).read().count() == 3
+    with pytest.raises(SystemExit, match="no side outputs"):
+        main(["query", "shop_report", tables, *JANUARY, "--side-outputs", target])
 
 
 def test_ingest_and_continuous_landing(spark, tmp_path, target):
@@ -57,7 +80,7 @@ def test_ingest_and_continuous_landing(spark, tmp_path, target):
     (inbox / "monday.csv").write_text(FILES["order.csv"])
     assert main(["ingest", str(inbox.parent), f"{target}/batch"]) == 0
     assert main(["land-orders", str(inbox), f"{target}/stream"]) == 0
-    for landed in ("batch/tables/order.csv", "stream/order_lines"):
+    for landed in ("batch/order.csv/000000000000", "stream/order_lines"):
         assert spark.read.parquet(f"{target}/{landed}").count() == len(ROWS["order_lines"])
 
 

@@ -13,9 +13,11 @@ WITH_SQL = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
 
 # The queries that promise rows, such as one per manager, even when there is no input.
 NEVER_EMPTY = [
+    "accept_complete_dump",
     "backfill_kpi_histories",
     "column_profile",
     "double_count_audit",
+    "export_publication",
     "gmv_rollup_by_shop_type",
     "manager_portfolio",
     "orphan_key_audit",

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.errors import UnreadableValueError
+from stallbook.errors import UnpublishedMonthError, UnreadableValueError
 from stallbook.jobs import backfill, publish
-from stallbook.jobs.export import export_report_csv
-from stallbook.jobs.net_lines import store_net_lines, unreadable_lines_folder
+from stallbook.jobs.export import export_publication, exported_cells
+from stallbook.jobs.intake import DumpStore
+from stallbook.jobs.net_lines import net_lines_table, store_net_lines, unreadable_lines
 from stallbook.jobs.outputs import FINISHED, STARTED, Outputs
 from stallbook.jobs.product_merge import ProductTable
 from stallbook.plans.scorecard import shop_report
@@ -35,8 +36,8 @@ def test_a_stopped_publication_shows_and_is_completed_by_a_rerun(spark, target,
     assert outputs.state("2018-01") == STARTED
     assert outputs.reports.read().count() == 5
     assert in_order(outputs.order_history.read()) == [("2018-01", 1)]
-    with pytest.raises(RuntimeError, match="unfinished"):
-        export_report_csv(spark, target, "2018-01", str(tmp_path / "csv"))
+    with pytest.raises(UnpublishedMonthError, match="unfinished"):
+        export_publication(spark, target, str(tmp_path / "csv"), "2018-01", ["Ada"])
 
     assert bag(publish.publish_month(example(spark), target)) == bag(RECEIPT)
     assert outputs.state("2018-01") == FINISHED
@@ -51,6 +52,55 @@ def test_a_failure_to_compute_leaves_the_last_publication_whole(spark, target):
     assert (outputs.state("2018-01"), bag(outputs.receipt("2018-01"))) == (FINISHED, bag(RECEIPT))
 
 
+def test_a_publication_reads_the_products_twice_and_the_other_tables_once(spark, target):
+    market = example(spark).with_config(strict=True)
+    scans = {name: spark.sparkContext.accumulator(0) for name in ROWS}
+
+    def counted(name):
+        def scan(batches, passes=scans[name]):
+            passes.add(1)
+            yield from batches
+
+        rows = market.open_table(name)
+        return rows.coalesce(1).mapInArrow(scan, rows.schema)
+
+    watched = market.with_tables(**{name: counted(name) for name in ROWS})
+    assert bag(publish.publish_month(watched, target)) == bag(RECEIPT)
+    passes = {name: count.value for name, count in scans.items()}
+    assert passes == {"order_lines": 1, "products": 2, "shops": 1, "managers": 1}
+
+
+def test_an_export_needs_a_publication_and_replaces_the_last_export(spark, target, tmp_path):
+    destination = str(tmp_path / "csv")
+    with pytest.raises(UnpublishedMonthError):
+        export_publication(spark, target, destination, "2018-01", ["Ada"])
+    assert not Path(destination).exists()
+    for market in (example(spark), example(spark, shops=[])):
+        publish.publish_month(market, target)
+        export_publication(spark, target, destination, "2018-01", ["Ada", "Newcomer"])
+    assert bag(exported_cells(spark, destination).select("column_name", "cell_text")) == bag(
+        [*[("report_month", "2018-01")] * 2, ("Ada", "0"), ("Newcomer", "0"), ("order_count", "4")]
+    )
+
+
+def test_the_dump_store_takes_only_fresh_and_whole_deliveries(spark, target):
+    store = DumpStore(spark, target)
+
+    def offer(lines, day, **tables):
+        dump = example(spark, order_lines=lines).with_tables(**tables)
+        verdicts = store.offer(dump.open_table, date(2018, 1, day))
+        return in_order(verdicts.where("source_table = 'order_lines'"))[0][4:]
+
+    assert offer([sale()] * 100, 17) == (False, False, True, 100)
+    assert offer([sale()] * 100 + [sale(at="2019-01-18")], 18) == (True, False, False, 100)
+    assert offer([sale()] * 97, 17) == (False, True, False, 100)
+    stopping = F.when(F.rand() >= 0, F.raise_error("stopped")).cast("string")
+    broken = example(spark).shops.repartition(2).withColumn("slug", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        offer([sale()] * 200, 17, shops=broken)
+    assert offer([sale()] * 98, 17) == (False, False, True, 98)
+
+
 def test_an_empty_report_clears_its_month_only(spark, target):
     february = example(spark).with_config(run_date=date(2018, 2, 17))
     assert publish.write_month_snapshot(example(spark), target) == (5, 85)
@@ -93,10 +143,20 @@ def test_two_months_of_stored_net_lines_give_the_same_report(spark, target):
     assert not any("2017-11" in file for file in recent.inputFiles())
     from_store = example(spark, order_lines=[]).with_stored_sales(recent)
     assert in_order(shop_report(from_store)) == REPORT_ROWS
-    unreadable = spark.read.parquet(unreadable_lines_folder(target)).select("ordered_at", "gmv")
+    unreadable = unreadable_lines(spark, target).select("ordered_at", "gmv")
     assert bag(unreadable) == bag([("soon", "10"), (None, "10"), ("2017-11-30 12:00:00", "oops")])
 
 
+def test_stored_net_lines_outlast_a_failed_replacement(spark, target):
+    market = example(spark)
+    store_net_lines(market, target)
+    stopping = F.when(F.rand() >= 0, F.raise_error("stopped")).cast("string")
+    broken = market.order_lines.repartition(2).withColumn("sku", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        store_net_lines(market.with_tables(order_lines=broken), target)
+    assert net_lines_table(spark, target).read().count() == 8
+
+
 def test_product_table_follows_a_series_of_dumps(spark, target):
     products = ProductTable(spark, target)
 

@@ -101,8 +101,8 @@ def test_size_estimates_do_not_compound_over_the_passes_of_a_long_chain(spark):
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(100_000, True), (1_000, False)])
-def test_a_table_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", limit)
+def test_a_table_is_broadcast_only_within_the_sessions_threshold(spark, limit, is_broadcast):
     side, measures = broadcast.checkpoint_and_measure(spark.range(100))
-    joined = spark.range(1000).join(broadcast.broadcast_if_small(side, measures["bytes"]), "id")
-    assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        side = broadcast.broadcast_if_small(side, measures["bytes"])
+    assert ("BroadcastHashJoin" in final_plan(spark.range(1000).join(side, "id"))) == is_broadcast
