@@ -49,7 +49,10 @@ class Chunker:
     def cut(self, texts: Texts) -> tuple[Texts, np.ndarray]:
         """The chunks, and the offsets of each text's chunks. An empty text has none."""
         window_hash = arrays.eight_bytes(texts.data) * arrays.GOLDEN
-        offered = iter(np.flatnonzero(window_hash < (2**64 - 1) // self.mean_gap).tolist())
+        offers = np.flatnonzero(window_hash < (2**64 - 1) // self.mean_gap)
+        # A window that reaches into the next text would make a recipe depend on its neighbour.
+        text_ends = texts.offsets[np.searchsorted(texts.offsets, offers, "right")]
+        offered = iter(offers[offers + 8 <= text_ends].tolist())
         is_cut = np.zeros(len(texts.data), bool)
         offer = -1
         for start, end in pairwise(texts.offsets.tolist()):

@@ -51,3 +51,13 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     fingerprints = Chunker().fingerprints(chunks)
     assert offsets[1] > 20
     assert len(set(fingerprints[: offsets[1]]) - set(fingerprints[offsets[1] :])) <= 2
+
+
+def test_a_recipe_does_not_depend_on_the_texts_around_it():
+    chunker = Chunker(min_bytes=2, mean_gap=4, max_bytes=9)
+    texts = [prose(n, 6) for n in range(200)]
+
+    def recipes(block):
+        return chunker.fingerprints(chunker.cut(Texts.of(pa.array(block)))[0]).tolist()
+
+    assert recipes(texts) == [fingerprint for text in texts for fingerprint in recipes([text])]
