@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.session import session_settings
@@ -13,6 +11,8 @@ from stallbook.storage.scratch import scratch_table
 # Stands for a null id wherever ids are compared, so that it comes after all others.
 NO_ID = 2**63 - 1
 
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def text() -> Column:
     """A document's text as valid UTF-8, empty if null."""
@@ -43,15 +43,9 @@ def held_out(folds: int) -> Column:
     return F.coalesce(fold == 0, F.lit(True)).alias("held_out")
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """A block in which each action frees its shuffle files at once, not at some later clean-up."""
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return session_settings(spark, {cleanup: "true"})
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the shared folder; the shuffles behind them are freed."""
-    with freeing_shuffles(rows.sparkSession):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES_AT_ONCE):
         return scratch_table(rows)
 
 

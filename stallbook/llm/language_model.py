@@ -36,6 +36,8 @@ SMOOTHING = 0.1
 # The end mark's entry in the vocabulary. No word is empty.
 _END = ""
 _COUNTING_BYTES = 32 << 20
+# A task sends back a whole table of weights, so it should learn from enough text to be worth that.
+_TOKENS_PER_SLOT = 16
 _PARTIAL_SCORES = (
     "doc_id long, n_tokens long, n_known long, evidence double, gain double, others array<string>"
 )
@@ -100,9 +102,11 @@ def train_language_model(
     # Each cell has one more word, which stands for all unknown words with its endings.
     mass = SMOOTHING + collect_sum(vocabulary, partial(_weigh, cuts), (BRANCHES**2,))
     maxent = MaxEnt.untrained(cuts, mass / mass.sum(), hash_bits)
+    tasks = math.ceil(n_tokens / mixing_steps / (_TOKENS_PER_SLOT * len(maxent.weights)))
+    tasks = max(tasks, docs.sparkSession.sparkContext.defaultParallelism)
     for step in range(mixing_steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == step)
-        maxent = _mixed(maxent, share, rate, caution)
+        maxent = _mixed(maxent, share.coalesce(tasks), rate, caution)
     return LanguageModel(frequent, vocabulary.where(~is_frequent), n_tokens, n_words, maxent)
 
 

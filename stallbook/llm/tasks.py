@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stallbook.llm.corpus import freeing_shuffles, text
+from stallbook.llm.corpus import stored, text
 from stallbook.llm.texts import Texts
 from stallbook.storage.files import child, locate
 from stallbook.storage.scratch import new_scratch_folder
@@ -90,7 +90,7 @@ def map_groups(
     work: Callable[..., Iterable[Columns]],
     *arguments: Any,
 ) -> DataFrame:
-    """The rows that ``work`` makes of each group's table. The caller must bound the groups' size."""
+    """The rows that ``work`` makes of each group's table. The caller must bound their size."""
     ship_package(rows.sparkSession)
     fields = arrow_schema(schema)
 
@@ -157,7 +157,6 @@ def collect_sum(
     total = np.zeros(size, dtype)
     parts = np.array_split(total, slices)
     sums = map_partitions(map_partitions(rows, cut, schema).repartition("slice"), add, schema)
-    with freeing_shuffles(rows.sparkSession):
-        for number, values in sums.collect():
-            parts[number][:] = np.frombuffer(values, dtype)
+    for number, values in stored(sums).collect():
+        parts[number][:] = np.frombuffer(values, dtype)
     return total.reshape(shape)
