@@ -3,8 +3,8 @@
 After Bingmann, Eberle and Sanders, "Engineering Parallel String Sorting", 2017. Each node of the
 tree keeps the loser of its match and the length of the prefix that it shares with the winner. When
 the next string climbs the last winner's path, both players of each match know how much they share
-with that winner. The one that shares more wins unseen; on a tie, comparison starts behind the shared
-prefix. No byte that is known to be equal is read again.
+with that winner. The one that shares more wins unseen; on a tie, comparison starts behind the
+shared prefix. No byte that is known to be equal is read again.
 
 One tree would take a Python step per string. So the runs are cut into lanes of consecutive keys,
 each lane gets its own tree, and numpy plays the same match in all trees at once.
@@ -21,7 +21,7 @@ from stallbook.llm import arrays
 
 # As the shared length of a run that has ended, this loses every match.
 _ENDED = -1
-_SAMPLES_PER_LANE = 8
+_SAMPLES_PER_LANE, _SMALLEST_LANE = 16, 128
 
 
 def as_strings(keys: np.ndarray) -> np.ndarray:
@@ -38,16 +38,17 @@ def merge_runs(
         keys: A byte string per row. Run ``i`` is the sorted rows ``offsets[i]:offsets[i + 1]``.
         shared: The length of each key's common prefix with its predecessor in its run.
     """
-    leaves = 1 << (len(offsets) - 2).bit_length()
-    offsets = np.pad(offsets, (0, leaves + 1 - len(offsets)), mode="edge")
-    cuts = _cut_into_lanes(keys, offsets, lane_size=max(2 * leaves, 32))
+    runs = len(offsets) - 1
+    leaves = 1 << (runs - 1).bit_length()
+    offsets = np.pad(offsets, (0, leaves - runs), mode="edge")
+    cuts = _cut_into_lanes(keys, offsets, lane_size=max(runs, _SMALLEST_LANE))
     sizes = np.diff(cuts, axis=0).sum(axis=1)
     # With the largest lanes first, those still at work are always the leading ones.
     lanes = np.argsort(-sizes)
     firsts, ends, outputs = cuts[lanes], cuts[lanes + 1], arrays.offsets_of(sizes)[lanes]
 
     leaf_of = leaves + arrays.owners_of(np.diff(offsets))
-    shared_by_next = np.roll(shared, -1).astype(np.int64)
+    shared_by_next = np.roll(shared, -1).astype(np.int16)
     shared_by_next[ends[firsts < ends] - 1] = _ENDED
     trees = _LoserTrees(keys, len(lanes), leaves)
     winners, known = trees.build(firsts, np.where(firsts < ends, 0, _ENDED))
@@ -86,14 +87,17 @@ class _LoserTrees:
         self._words = np.ndarray(keys.size + 1, "<u8", self._bytes, strides=(1,))
         self._rests = sliding_window_view(self._bytes, self._width + 1)
         self._leaves = leaves
-        self._roots = np.arange(lanes) * leaves
-        self._losers, self._known = np.zeros((2, lanes * leaves), np.int64)
+        # Node ``n`` of all lanes lies together, so that the upper matches stay in the cache.
+        self._lanes = np.arange(lanes)
+        self._losers = np.zeros(leaves * lanes, np.int32)
+        self._known = np.zeros(leaves * lanes, np.int16)
 
     def build(self, players: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Play all matches of the first players, given by lane and leaf. Returns the winners."""
         players, known, matches = players.ravel(), known.ravel(), self._leaves // 2
         while matches:
-            nodes = (self._roots[:, None] + np.arange(matches, 2 * matches)).ravel()
+            nodes = np.add.outer(self._lanes, np.arange(matches, 2 * matches) * len(self._lanes))
+            nodes = nodes.ravel()
             self._losers[nodes], self._known[nodes] = players[1::2], known[1::2]
             players, known = self._play(nodes, players[::2], known[::2])
             matches //= 2
@@ -103,9 +107,10 @@ class _LoserTrees:
         self, leaves: np.ndarray, players: np.ndarray, known: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Send a new player up each of the leading trees, from the leaf of its last winner."""
-        roots = self._roots[: len(players)]
+        lanes = self._lanes[: len(players)]
         for height in range(1, self._leaves.bit_length()):
-            players, known = self._play(roots + (leaves >> height), players, known)
+            nodes = (leaves >> height) * len(self._lanes) + lanes
+            players, known = self._play(nodes, players, known)
         return players, known
 
     def extend(self, first: np.ndarray, second: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -124,12 +129,12 @@ class _LoserTrees:
         self, nodes: np.ndarray, players: np.ndarray, known: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Match the players against those waiting at the nodes. The losers stay there."""
-        rivals, rivals_known = self._losers[nodes], self._known[nodes]
+        rivals, rivals_known = self._losers.take(nodes), self._known.take(nodes)
         beaten, common = rivals_known > known, np.minimum(known, rivals_known)
         tied = np.flatnonzero((rivals_known == known) & (known != _ENDED))
         ours, theirs = players[tied], rivals[tied]
         common[tied] = depth = self.extend(ours, theirs, known[tied])
-        smaller = self._bytes[theirs * self._width + depth] < self._bytes[ours * self._width + depth]
-        beaten[tied] = smaller & (depth < self._width)
+        our_byte, their_byte = (self._bytes[rows * self._width + depth] for rows in (ours, theirs))
+        beaten[tied] = (their_byte < our_byte) & (depth < self._width)
         self._losers[nodes], self._known[nodes] = np.where(beaten, players, rivals), common
         return np.where(beaten, rivals, players), np.maximum(known, rivals_known)

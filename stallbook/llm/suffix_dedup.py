@@ -15,7 +15,7 @@ document travel on, and strings that are frequent in varying surroundings are sh
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays, corpus
-from stallbook.llm.loser_tree import as_strings, merge_runs
+from stallbook.llm.loser_tree import merge_runs
 from stallbook.llm.suffixes import (
     ANCHOR_BYTES,
     SLOT_BITS,
@@ -46,6 +46,7 @@ _SPANS = "doc_id long, text_key long, span long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _SMALLEST_BUCKET_BYTES = 1 << 18
+_MOST_BUCKETS_PER_TASK = 64
 # A string is shunned if it occurs so often in this share of the documents.
 _SHUNNED_FROM, _SAMPLED_SHARE = 4, 1 / 1000
 
@@ -56,7 +57,8 @@ def remove_repeats(
     """Take out each byte within ``window`` bytes that a document with a smaller id has too.
 
     Returns a row for each input row: ``doc_id``, ``n_bytes``, ``removed`` (the maximal runs, as
-    ``start`` and ``end`` in UTF-8 bytes) and ``kept`` (the other bytes, which may part a character).
+    ``start`` and ``end`` in UTF-8 bytes) and ``kept`` (the other bytes, which may part a
+    character).
 
     Windows are judged on the input and never cross documents. Repeats within a document stay, as do
     those among rows that share an id or lack one. Null, empty and short texts lose nothing.
@@ -76,9 +78,11 @@ def remove_repeats(
 
     # In a fixed order, a task that is run again makes the same runs as before.
     packets = map_partitions(rows.sortWithinPartitions(*_OWNER), sort.make_runs, _PACKETS)
+    tasks = max(min(buckets, 4 * partitions), buckets // _MOST_BUCKETS_PER_TASK)
     for level in range(2, levels + 1):
+        packets = packets.repartition(tasks, "bucket", "source")
         packets = map_groups(packets, ["bucket", "source"], _PACKETS, sort.merge_and_deal, level)
-    spans = map_groups(packets, ["bucket"], _SPANS, sort.find_repeats)
+    spans = map_groups(packets.repartition(tasks, "bucket"), ["bucket"], _SPANS, sort.find_repeats)
     spans = corpus.stored(spans.groupBy(*_OWNER).agg(F.collect_set("span").alias("spans")))
 
     cut = map_partitions(join_lookup(rows, spans, _OWNER), _cut_out, _RESULT)
@@ -86,7 +90,7 @@ def remove_repeats(
 
 
 def _told_apart(docs: DataFrame) -> DataFrame:
-    """The rows with a ``text_key`` of zero, which costs a suffix nothing, unless they share an id."""
+    """The rows with a ``text_key`` of zero, which costs a suffix nothing, unless ids repeat."""
     rows = docs.select(corpus.ranked_id(), F.lit(0).cast("long").alias("text_key"), corpus.text())
     shared_ids = rows.groupBy("doc_id").count().where(F.col("count") > 1)
     if shared_ids.isEmpty():
@@ -119,8 +123,8 @@ def _shunned(rows: DataFrame) -> Broadcast:
 class _MergeSort:
     """The tasks of the sort.
 
-    Each level has ``fan`` times the buckets of the level before, and a ``fan``-th of its sources, so
-    one bucket of one source always stands for about the same amount of text.
+    Each level has ``fan`` times the buckets of the level before, and a ``fan``-th of its sources,
+    so one bucket of one source always stands for about the same amount of text.
     """
 
     layout: SuffixLayout
@@ -133,16 +137,15 @@ class _MergeSort:
         """Sort a partition's suffixes run by run, and deal them to the first level's buckets."""
         sources = np.random.default_rng(TaskContext.get().partitionId())
         for run in self._unsorted_runs(batches):
-            run = run.take(np.argsort(as_strings(run.keys)))
-            source = int(sources.integers(1 << 62))
-            yield self._deal(run, arrays.common_prefixes(run.keys), 1, source)
+            shares = ((bucket, share.sorted()) for bucket, share in self._shares(run, 1))
+            yield self._dealt(shares, 1, int(sources.integers(1 << 62)))
 
     def merge_and_deal(self, packets: pa.Table, level: int) -> Iterator[Columns]:
         """Make one run of a bucket's runs, and deal it to the finer buckets of ``level``."""
         source = packets["source"][0].as_py()
         yield self._packets(level, source, [], _settled(packets))
-        for run, shared in self._merged(packets):
-            yield self._deal(run, shared, level, source)
+        for run, _ in self._merged(packets):
+            yield self._dealt(self._shares(run, level), level, source)
 
     def find_repeats(self, packets: pa.Table) -> Iterator[Columns]:
         """The repeated spans of a finished bucket, each as ``start << 32 | end``."""
@@ -174,19 +177,28 @@ class _MergeSort:
         order, shared = merge_runs(runs.keys, np.concatenate(shared), offsets)
         return [(runs.take(order), shared)]
 
-    def _deal(self, run: Suffixes, shared: np.ndarray, level: int, source: int) -> Columns:
-        identical = arrays.runs(np.cumsum(shared < self.layout.width))
-        is_copy = has_smaller_id(run.places[:, 0], *identical)
-        copies, others = run.take(np.flatnonzero(is_copy)), np.flatnonzero(~is_copy)
-        anchors = run.keys[others, :ANCHOR_BYTES].view("<u8")
+    def _shares(self, run: Suffixes, level: int) -> Iterator[tuple[int, Suffixes]]:
+        """Each bucket of the level with its part of the run, in the run's order."""
+        anchors = run.keys[:, :ANCHOR_BYTES].copy().view("<u8")
         buckets = arrays.mix(anchors[:, 0] + arrays.mix(anchors[:, 1])) % self.fan**level
-        order = np.argsort(buckets, kind="stable")
-        coded = []
+        order = np.argsort(buckets.astype(np.min_scalar_type(self.fan**level)), kind="stable")
         for head, count in zip(*arrays.runs(buckets[order]), strict=True):
-            share = run.take(others[order[head : head + count]])
-            content = self.layout.front_code(share, arrays.common_prefixes(share.keys))
-            coded.append((int(buckets[order[head]]), *content, None))
-        return self._packets(level, source, coded, join_spans(copies.spans(*copies.extents.T)))
+            yield int(buckets[order[head]]), run.take(order[head : head + count])
+
+    def _dealt(self, shares: Iterable[tuple[int, Suffixes]], level: int, source: int) -> Columns:
+        """The packets of sorted shares. Suffixes that equal one of a smaller id are settled here."""
+        coded, settled = [], [np.empty((0, 4), np.int64)]
+        for bucket, share in shares:
+            shared = arrays.common_prefixes(share.keys)
+            identical = arrays.runs(np.cumsum(shared < self.layout.width))
+            is_copy = has_smaller_id(share.places[:, 0], *identical)
+            if is_copy.any():
+                settled.append(share.spans(*share.extents.T)[is_copy])
+                others = np.flatnonzero(~is_copy)
+                shared = np.minimum.reduceat(shared, np.append(0, others[:-1] + 1))
+                share = share.take(others)
+            coded.append((bucket, *self.layout.front_code(share, shared), None))
+        return self._packets(level, source, coded, join_spans(np.concatenate(settled)))
 
     def _packets(self, level: int, source: int, runs: list[tuple], settled: np.ndarray) -> Columns:
         """Coded runs as rows. The settled spans join whichever bucket their content picks."""

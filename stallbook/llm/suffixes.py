@@ -62,6 +62,10 @@ class Suffixes(NamedTuple):
         """The rows with these numbers."""
         return Suffixes(*(column.take(rows, axis=0) for column in self))
 
+    def sorted(self) -> Suffixes:
+        """The rows in the order of their keys."""
+        return self.take(np.argsort(as_strings(self.keys)))
+
     def spans(self, after: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Rows of id, text key, start and end that reach so far from each anchor."""
         anchors = self.places[:, 2]
@@ -130,9 +134,11 @@ class SuffixLayout:
         keys[self._filled(extents, shared)] = np.frombuffer(zstandard.decompress(tails), np.uint8)
         # A byte that was left out stands in the same column of the nearest row above that has it.
         columns = np.arange(shared.max(), dtype=np.uint8)[:, None]
-        column, row = np.nonzero(columns < shared)
-        heads, counts = arrays.runs(row - np.arange(len(row)), column)
-        keys[row, column] = np.repeat(keys[row[heads] - 1, column[heads]], counts)
+        left_out = np.flatnonzero(columns < shared)
+        column = left_out // len(shared)
+        cells = (left_out - column * len(shared)) * self.width + column
+        heads, counts = arrays.runs(left_out - np.arange(len(left_out)))
+        keys.ravel()[cells] = np.repeat(keys.take(cells[heads] - self.width), counts)
         return Suffixes(keys, extents, places), shared
 
     def repeats(self, suffixes: Suffixes, shared: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ def brute_force(rows, window):
         for start in range(len(text) - window + 1):
             if first[text[start : start + window]] < rank(doc_id):
                 gone[start : start + window] = b"\1" * window
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, is_gone in zip(text, gone, strict=True) if not is_gone)
         yield doc_id, len(text), tuple((run[0], run[-1] + 1) for run in runs), kept
 
