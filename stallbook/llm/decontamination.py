@@ -52,8 +52,8 @@ class MatchRule:
         index_chars: The benchmark text per broadcast index; a larger benchmark gets several.
     """
 
-    passage_chars: int = 96
-    stride: int = 16
+    passage_chars: int = 64
+    stride: int = 8
     error_rate: float = 0.1
     min_chars: int = 32
     q: int = 8
@@ -137,7 +137,8 @@ class Folded(NamedTuple):
 @lru_cache(maxsize=None)
 def _folding(bits: int) -> np.ndarray:
     characters = map(chr, range(min(1 << bits, sys.maxunicode + 1)))
-    return np.fromiter((ord(c.lower()[0]) if c.isalnum() else _SPACE for c in characters), np.uint32)
+    folded = (ord(char.lower()[0]) if char.isalnum() else _SPACE for char in characters)
+    return np.fromiter(folded, np.uint32)
 
 
 def _gram_hashes(chars: np.ndarray, q: int) -> np.ndarray:

@@ -8,7 +8,12 @@ import numpy as np
 import pytest
 
 from stallbook.llm import decontamination
-from stallbook.llm.decontamination import GramIndex, MatchRule, drop_contaminated, find_contamination
+from stallbook.llm.decontamination import (
+    GramIndex,
+    MatchRule,
+    drop_contaminated,
+    find_contamination,
+)
 from stallbook.operators.frames import literal_rows
 from tests.llm.support import ODD_ROWS, documents, edited, prose
 from tests.support.compare import bag
