@@ -1,7 +1,8 @@
 """Unwrapping the encodings that hide text within text, however deeply they are nested.
 
-Every layer is a string. Decoded bytes are held as the characters 0 to 255, so that the same patterns
-find a compressed stream or UTF-8 in them. Each layer can trace a span back to the original text.
+Every layer is a string. Decoded bytes are held as the characters 0 to 255, so that the same
+patterns find a compressed stream or UTF-8 in them. Each layer can trace a span back to the original
+text.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ _DIGIT_BITS = {"base64": 6, "hex": 4}
 
 # The first bytes of each compressed format.
 _MAGIC = re.compile(
-    "(?=[\x1fxB\xfd(])(?:(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01^\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
-    "|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\\(\xb5/\xfd))"
+    "(?=[\x1fxB\xfd(])(?:(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01^\x9c\xda])"
+    "|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\\(\xb5/\xfd))"
 )
 _DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
@@ -83,7 +84,7 @@ class Layer(NamedTuple):
     to_parent: Callable[[int, int], tuple[int, int, str]] | None = None
 
     def trace(self, start: int, end: int) -> tuple[int, int, list[str]]:
-        """The original text's span behind a span of this layer, and its encodings, outermost first."""
+        """The original span behind a span of this layer, and its encodings, outermost first."""
         layer, encodings = self, []
         while layer.parent:
             (start, end, encoding), layer = layer.to_parent(start, end), layer.parent
@@ -151,7 +152,8 @@ def _edited(text: str, edits: list[tuple[int, int, str]]) -> tuple[str, SpanMap]
         beyond = place - new_starts[edit] - len(replacement)
         return (start, end) if beyond < 0 else (end + beyond, end + beyond + 1)
 
-    return "".join([*pieces, text[done:]]), lambda start, end: (source(start)[0], source(end - 1)[1])
+    pieces.append(text[done:])
+    return "".join(pieces), lambda start, end: (source(start)[0], source(end - 1)[1])
 
 
 def _from_digits(layer: Layer) -> Iterator[Layer]:

@@ -75,7 +75,10 @@ TEMPLATES = (
         "[without restriction]",
     ),
     ("mit", "[SPDX-License-Identifier: MIT]"),
-    ("mpl", "This Source Code Form is subject to the terms of the [Mozilla Public License], v. 2.0"),
+    (
+        "mpl",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License], v. 2.0",
+    ),
     ("mpl", "[SPDX-License-Identifier: MPL]"),
     ("proprietary", "[All rights reserved]"),
     ("unlicense", "This is [free and unencumbered software] released into the [public domain]"),

@@ -79,7 +79,7 @@ class Forest:
         return corpus.stored(nodes.join(places, "node"))
 
     def best_partners(self, members: DataFrame) -> DataFrame:
-        """``(a, b)`` for each set ``a`` with any candidate; ``b`` is its likeliest more central one.
+        """``(a, b)`` for each set ``a`` with a candidate; ``b`` is its likeliest more central one.
 
         These pairs form trees that span most of each group of near copies. ``b`` is null at a top.
         """

@@ -31,7 +31,9 @@ _ROW = ["doc_id", "text_key"]
 _SIGNED = "doc_id long, text_key long, size long, set_key binary, signature binary, sketch binary"
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()
+) -> DataFrame:
     """Group the documents that are connected by links of ``forest.percent`` Jaccard similarity.
 
     Returns a row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's
@@ -71,7 +73,8 @@ def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     """``(node, component)`` for the ends of the links ``(a, b)``, in one pass if they are few."""
     if links.count() > links_per_task:
         return corpus.stored(connected_components(links))
-    return corpus.stored(map_partitions(links.coalesce(1), _join_trees, "node long, component long"))
+    labels = map_partitions(links.coalesce(1), _join_trees, "node long, component long")
+    return corpus.stored(labels)
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def _full_sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
 
 
 def _join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Union-find on arrays: hook each root under a smaller one that it is linked to, and flatten."""
+    """Union-find on arrays: hook each root under a smaller one linked to it, and flatten."""
     links = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not links:
         return

@@ -1,9 +1,9 @@
 """A quality classifier: kernel ridge regression on text statistics, calibrated to a probability.
 
-Random Fourier features (Rahimi and Recht, NeurIPS 2007) turn the Gaussian kernel into a fixed number
-of columns. Each partition sums its share of the normal equations, and only those sums, whose size
-does not depend on the data, travel on. Isotonic regression on rows that the ridge fit has not seen
-then maps its scores to probabilities. Every labelled row is used.
+Random Fourier features (Rahimi and Recht, NeurIPS 2007) turn the Gaussian kernel into a fixed
+number of columns. Each partition sums its share of the normal equations, and only those sums, whose
+size does not depend on the data, travel on. Isotonic regression on rows that the ridge fit has not
+seen then maps its scores to probabilities. Every labelled row is used.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def text_statistics(texts: Texts) -> np.ndarray:
 
     distinct, commonest = _repetition(hashes, owners, len(texts))
     whole = np.flatnonzero(owners[2:] == owners[:-2])
-    triples = (hashes[whole] * arrays.GOLDEN + hashes[whole + 1]) * arrays.GOLDEN + hashes[whole + 2]
+    triples = ((hashes[:-2] * arrays.GOLDEN + hashes[1:-1]) * arrays.GOLDEN + hashes[2:])[whole]
     distinct_triples = _repetition(triples, owners[whole], len(texts))[0] + np.minimum(counts, 2)
     per_word = arrays.sums(words.lengths <= 3, words.offsets), distinct, commonest, distinct_triples
     word_shares = [count / np.maximum(counts, 1) for count in per_word]

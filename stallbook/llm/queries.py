@@ -167,3 +167,17 @@ def _listed(structs: Column, *fields: str) -> Column:
     """The structs joined by commas, each as these fields joined by colons."""
     entries = F.transform(structs, lambda each: F.concat_ws(":", *(each[f] for f in fields)))
     return F.array_join(entries, ",")
+
+
+REPORTS = (
+    benchmark_contamination,
+    repeated_passages,
+    document_token_counts,
+    language_model_scores,
+    near_duplicate_groups,
+    packed_pieces,
+    secret_findings,
+    exact_duplicate_groups,
+    license_labels,
+    quality_scores,
+)

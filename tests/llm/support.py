@@ -17,7 +17,7 @@ Row = tuple[int | None, str | None]
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ("row", "count", "kept", "score", "text_key", "spans", "node", "length", "digest", "a.b")
 
-_SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "és", "ba", "dor", "ñi", "vek", "sa", "qu", "po", "zel"]
+_SYLLABLES = "ka lo mi ren tu és ba dor ñi vek sa qu po zel".split()
 
 
 def prose(seed: int, words: int) -> str:

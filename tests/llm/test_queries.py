@@ -7,26 +7,15 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stallbook.crosscheck import crosscheck_sql
 from stallbook.llm import queries
+from stallbook.llm.__main__ import main
 from stallbook.llm.corpus import stored
+from stallbook.llm.queries import REPORTS
 from stallbook.operators.frames import literal_rows
 from tests.llm.support import ODD_ROWS, documents, edited, prose
 from tests.llm.test_tokens import ids_of
 from tests.support.compare import assert_matches_sql, bag
 from tests.test_lost_executors import lose_executors
 
-REPORTS = [
-    queries.benchmark_contamination,
-    queries.repeated_passages,
-    queries.document_token_counts,
-    queries.language_model_scores,
-    queries.near_duplicate_groups,
-    queries.packed_pieces,
-    queries.secret_findings,
-    queries.exact_duplicate_groups,
-    queries.license_labels,
-    queries.quality_scores,
-]
-
 
 def write_folder(spark, folder, docs, labels=(), items=()):
     tables = {
@@ -57,7 +46,15 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tmp_path
     # Deliberately corrupted text, made up for the test.
     docs = documents(spark, [(1, "61FF62"), (2, None)], 1)
     docs = docs.withColumn("text", F.unhex("text").cast("string"))
-    assert {row.doc_id for row in report(spark, write_folder(spark, tmp_path, docs)).collect()} == {1, 2}
+    rows = report(spark, write_folder(spark, tmp_path, docs)).collect()
+    assert {row.doc_id for row in rows} == {1, 2}
+    assert all(row.n_bytes == 5 for row in rows if row.doc_id == 1 and "n_bytes" in row)
+
+
+def test_a_report_from_the_command_line(spark, tmp_path, target):
+    folder = write_folder(spark, tmp_path, documents(spark, [(1, "a b"), (2, "x " * 1024)]))
+    main(["document_token_counts", folder, "--output", target])
+    assert bag(spark.read.parquet(target)) == bag([(1, 3, 2, False), (2, 2048, 1025, True)])
 
 
 def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
@@ -91,6 +88,7 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
 
 
 def test_the_pipeline_takes_odd_rows(spark, tmp_path):
-    folder = write_folder(spark, tmp_path, documents(spark, ODD_ROWS), [(None, None)], [(None, None)])
+    nulls = [(None, None)]
+    folder = write_folder(spark, tmp_path, documents(spark, ODD_ROWS), labels=nulls, items=nulls)
     firsts = corpus_pipeline.run(spark, folder).where("start = 0").select("doc_id")
     assert bag(firsts) == bag(zip([1, 3, 4, 5, 5, None, -7, 2**40, 8]))

@@ -26,6 +26,7 @@ FRAGMENTS = [
     *"aZ7 \n\t\r'.,|<>=_\x00\x1f\x85\xa0\u2003\u3000\u0301\u0338\u0130\u03a3\u4e2d\U0001f642",
     *["  ", "'s", "'ll", "re", "é", "à", "word", "<|endoftext|>", "<|startoftext|>", "<|endof"],
 ]
+AWKWARD_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 @cache
@@ -44,10 +45,11 @@ def ids_of(name, text):
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(AWKWARD_TEXTS, min_size=1))
 def test_remembered_pieces_give_the_ids_of_the_whole_text(name, texts):
     ids, offsets = forgetful_encoder(name).encode(Texts.of(pa.array(texts)))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(name, t) for t in texts]
+    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert found == [ids_of(name, text) for text in texts]
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
