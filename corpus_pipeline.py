@@ -53,8 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
+    """Apply the stages to the folder's documents, with a table in the shared folder between two."""
+    *filters, last = (stage for _, stage in STAGES)
     docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
