@@ -6,9 +6,10 @@ sets that share a long prefix, which similar sets tend to, stand side by side.
 
 A set's region in a tree is the shortest prefix, from ``root_depth`` on, that few enough sets share.
 So it is shallow where sets are sparse and deep where they crowd. A set is paired with the others of
-its region, with its neighbours in the order, and with two hubs of the crowd around it: the most
-central member and the smallest, the likeliest to be similar to one that has nothing but the crowd's
-common text to offer. The orders are cut into even ranges, so a crowd spreads over many tasks.
+its region, with its neighbours in the order, and with three hubs of the crowd around it. These are
+its most typical, its most central and its smallest member: the likeliest to be similar to one that
+has nothing but the crowd's common text to offer. The orders are cut into even ranges, so a crowd
+spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -127,10 +128,11 @@ class Forest:
                 entries[name].to_numpy() for name in ("node", "size", "centrality", "component")
             )
             standing = np.argsort(np.lexsort((nodes, -sizes, centrality)))
-            pairs = self._pairs(self._shared_depths(entries), [-standing, sizes])
-            a, b = pairs[:, components[pairs[0]] != components[pairs[1]]]
-
             sketches = arrays.matrix_of(entries["sketch"], np.uint64)
+            a, b = self._pairs(self._shared_depths(entries), sketches, [-standing, sizes])
+            is_open = components[a] != components[b]
+            a, b = np.divmod(np.unique(a[is_open] * len(nodes) + b[is_open]), len(nodes))
+
             differing = sketches[a] ^ sketches[b]
             differing = np.bitwise_count((differing | differing >> 1) & _LOW_BITS)
             agreement = self.hashes - differing.sum(axis=1, dtype=np.int64)
@@ -144,7 +146,9 @@ class Forest:
         labels = arrays.matrix_of(entries["label"], np.uint16)
         return arrays.common_prefixes(labels) * ~arrays.starts_run(entries["tree"].to_numpy())
 
-    def _pairs(self, shared: np.ndarray, hub_orders: list[np.ndarray]) -> np.ndarray:
+    def _pairs(
+        self, shared: np.ndarray, sketches: np.ndarray, hub_orders: list[np.ndarray]
+    ) -> np.ndarray:
         """Two rows of entry numbers. The first under a root by each of the orders is a hub."""
         depths = np.full(len(shared), self.max_depth + 1)
         for depth in range(self.max_depth, self.root_depth - 1, -1):
@@ -158,14 +162,23 @@ class Forest:
             rows = np.flatnonzero(common >= needed)
             pairs.append([rows, rows + gap])
 
-        roots = np.cumsum(shared < self.root_depth) - 1
         crowded = np.flatnonzero(depths > self.root_depth)
-        for order in hub_orders:
-            hubs = np.lexsort((order, roots))[arrays.starts_run(roots)]
-            pairs.append([crowded, hubs[roots[crowded]]])
+        opens_crowd = shared[crowded] < self.root_depth
+        crowds = np.cumsum(opens_crowd) - 1
+        orders = [-_typicality(sketches[crowded], crowds), *(o[crowded] for o in hub_orders)]
+        for order in orders:
+            hubs = crowded[np.lexsort((order, crowds))[opens_crowd]]
+            pairs.append([crowded, hubs[crowds]])
         return np.concatenate(pairs, axis=1)
 
 
+def _typicality(sketches: np.ndarray, crowds: np.ndarray) -> np.ndarray:
+    """Each sketch's agreement with its whole crowd, from counts per hash and not from pairs."""
+    values = np.hstack([sketches.view(np.uint8) >> shift & 3 for shift in (0, 2, 4, 6)])
+    votes = (crowds[:, None] * values.shape[1] + np.arange(values.shape[1])) * 4 + values
+    return np.bincount(votes.ravel())[votes].sum(axis=1)
+
+
 def sketches(signatures: np.ndarray) -> np.ndarray:
     """Two bits of each hash, packed into whole 64-bit words, to estimate similarity from."""
     quarters = np.pad(signatures & 3, ((0, 0), (0, -signatures.shape[1] % 32))).astype(np.uint8)

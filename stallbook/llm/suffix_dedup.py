@@ -186,7 +186,7 @@ class _MergeSort:
             yield int(buckets[order[head]]), run.take(order[head : head + count])
 
     def _dealt(self, shares: Iterable[tuple[int, Suffixes]], level: int, source: int) -> Columns:
-        """The packets of sorted shares. Suffixes that equal one of a smaller id are settled here."""
+        """The packets of sorted shares. A suffix that a smaller id has too is settled here."""
         coded, settled = [], [np.empty((0, 4), np.int64)]
         for bucket, share in shares:
             shared = arrays.common_prefixes(share.keys)
