@@ -122,7 +122,7 @@ class MaxEnt:
 
     def _softmaxes(self, tokens: Tokens) -> Iterator[_Softmax]:
         """For each batch of tokens, the choice of their classes and then that of their cells."""
-        cells = np.searchsorted(self.cuts, tokens.endings, "right")
+        cells = _cells_of(tokens.endings, self.cuts)
         contexts = _contexts(tokens, cells)
         table = self.cell_shares.reshape(BRANCHES, BRANCHES)
         priors = np.vstack([table.sum(axis=1), table / table.sum(axis=1, keepdims=True)])
@@ -135,15 +135,20 @@ class MaxEnt:
             choices = (np.zeros_like(classes), classes), (classes + 1, members)
             for first, (node, outcomes) in zip(firsts, choices, strict=True):
                 slots = first + ((contexts[:, batch] + node) & (stretch - 1))
-                odds = self.weights.take(slots[0], axis=0)
+                odds = self._rows(slots[0])
                 for further in slots[1:]:
-                    odds += self.weights.take(further, axis=0)
+                    odds += self._rows(further)
                 chosen = np.arange(0, odds.size, BRANCHES) + outcomes
                 chosen_logits = np.minimum(odds, _LARGEST_LOGIT, out=odds).take(chosen)
                 np.exp(odds, out=odds)
                 odds *= priors.take(node, axis=0)
                 yield _Softmax(batch, slots, odds, odds @ ones, chosen, chosen_logits)
 
+    def _rows(self, slots: np.ndarray) -> np.ndarray:
+        # Reading one weight of each row first lets the processor wait for many rows at once.
+        self.weights.take(slots * BRANCHES, mode="wrap")
+        return self.weights.take(slots, axis=0, mode="wrap")
+
 
 class _Softmax(NamedTuple):
     """One choice of each token of a batch. ``odds / totals`` are the chances of the branches.
@@ -162,6 +167,16 @@ class _Softmax(NamedTuple):
     chosen_logits: np.ndarray
 
 
+def _cells_of(endings: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The cuts at or below each ending: one binary search for all of them, without branches."""
+    lowest = np.full(BRANCHES**2, np.iinfo(np.int64).max)
+    lowest[1 : len(cuts) + 1] = cuts
+    cells, step = np.zeros(len(endings), np.int64), BRANCHES**2
+    while step := step // 2:
+        cells += (lowest[step:].take(cells, mode="wrap") <= endings) * step
+    return cells
+
+
 def _contexts(tokens: Tokens, cells: np.ndarray) -> np.ndarray:
     """A hash per feature and token. What would lie before a text's start counts as zero."""
     history = {"word": tokens.hashes, "cell": cells.view(np.uint64) + 1}
