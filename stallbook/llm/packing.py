@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from stallbook.llm import arrays, corpus
 from stallbook.llm.tasks import Columns, map_partitions, text_blocks
 from stallbook.llm.tokenizer import ENCODER_BLOCK_BYTES, encoder_for, share_tokenizer
+from stallbook.session import session_settings
 
+_ONE_BLOCK_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODER_BLOCK_BYTES)}
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, token_ids binary, part int, place long"
 )
@@ -33,7 +35,7 @@ def pack_sequences(
     Returns a row per sequence: ``sequence_id``, ``length``, ``doc_id``, ``start`` (the document's
     ids before it), ``doc_tokens`` and ``token_ids`` (little-endian unsigned 32-bit). Sequence ids
     run from 0 without gaps, bucket by bucket from the longest length down, and in input order
-    within a bucket. They come from a count per task and bucket, so the tokens are never sorted.
+    within a bucket. They come from a count per task and bucket, not from a sort of all pieces.
 
     A null or empty text is one sequence that holds ``end_id``. Repeated rows and rows without an id
     are packed like any other.
@@ -43,7 +45,8 @@ def pack_sequences(
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
     split = partial(_split, definition, end_id, max_length)
     rows = docs.select(corpus.doc_id(), corpus.text())
-    pieces = corpus.stored(map_partitions(rows, split, _PIECES))
+    with session_settings(docs.sparkSession, _ONE_BLOCK_PER_BATCH):
+        pieces = corpus.stored(map_partitions(rows, split, _PIECES))
     return pieces.join(_first_ids(pieces), ["length", "part"]).select(
         (F.col("first_id") + F.col("place")).alias("sequence_id"),
         "length",
@@ -60,7 +63,7 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
 
 
 def decompose(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The document and the length of each piece: full pieces, then the binary digits of the rest."""
+    """Each piece's document and length: full pieces, and then the binary digits of the rest."""
     powers = max_length >> np.arange(max_length.bit_length())
     counts = sizes[:, None] // powers
     counts[:, 1:] &= 1
@@ -72,7 +75,8 @@ def _first_ids(pieces: DataFrame) -> DataFrame:
     """The id at which each task's share of each bucket begins."""
     earlier = Window.orderBy(F.desc("length"), "part").rowsBetween(Window.unboundedPreceding, -1)
     first_id = F.zeroifnull(F.sum("count").over(earlier)).alias("first_id")
-    return corpus.stored(pieces.groupBy("length", "part").count().select("length", "part", first_id))
+    shares = pieces.groupBy("length", "part").count()
+    return corpus.stored(shares.select("length", "part", first_id))
 
 
 def _split(
@@ -80,7 +84,7 @@ def _split(
 ) -> Iterator[Columns]:
     encoder = encoder_for(definition.value)
     bucket_sizes: dict[int, int] = {}
-    for rows, texts in text_blocks(batches, ENCODER_BLOCK_BYTES):
+    for rows, texts in text_blocks(batches, 2 * ENCODER_BLOCK_BYTES):
         ids, offsets = encoder.encode(texts)
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
         sizes = np.diff(offsets) + 1

@@ -1,8 +1,8 @@
 """Encoding blocks of texts with a BPE file of the ``tokenizers`` library.
 
-The library spends most of its time on words that it has met before. So texts are cut at places where
-its own splitting is certain to cut too, and only the pieces that are new to a worker are handed to
-it. The ids are exactly those of the whole text.
+The library spends most of its time on words that it has met before. So texts are cut at places
+where its own splitting is certain to cut too, and only the pieces that are new to a worker are
+handed to it. The ids are exactly those of the whole text.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -27,6 +28,7 @@ from stallbook.llm.texts import Texts
 
 # Each block is matched against all remembered pieces, so blocks should not be much smaller.
 ENCODER_BLOCK_BYTES = 4 << 20
+_PIECES_AT_ONCE = 1 << 15
 
 # The split pattern of lower-case word BPE files, and the normalisers that go with it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -103,9 +105,10 @@ class Encoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
         entries, offsets = self._look_up(texts)
-        sizes = self._sizes[entries]
-        ids = self._ids[arrays.ranges(arrays.offsets_of(self._sizes)[entries], sizes)]
-        return ids, arrays.offsets_of(sizes)[offsets]
+        starts = arrays.offsets_of(self._sizes)
+        parts = np.array_split(entries, len(entries) // _PIECES_AT_ONCE + 1)
+        ids = [self._ids[arrays.ranges(starts[part], self._sizes[part])] for part in parts]
+        return np.concatenate(ids), arrays.offsets_of(arrays.sums(self._sizes[entries], offsets))
 
     def certain_cuts(self, texts: Texts) -> np.ndarray:
         """Whether a text that is parted before each byte still has the same tokens."""
@@ -117,8 +120,12 @@ class Encoder:
             self._forget_rare_pieces()
         pieces, offsets = texts.cut_before(self.certain_cuts(texts))
         known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces.to_arrow()]).dictionary_encode()
+        # Arrow's own allocator would hold on to the hash table's memory after it is freed.
+        pool = pa.system_memory_pool()
+        both = pa.concat_arrays([self._pieces, pieces.to_arrow()], pool)
+        numbered = pc.dictionary_encode(both, memory_pool=pool)
         self._learn(numbered.dictionary[known:])
+        self._pieces = numbered.dictionary
         entries = numbered.indices.to_numpy()[known:]
         self._uses += np.bincount(entries, minlength=len(self._uses))
         return entries, offsets
@@ -132,7 +139,6 @@ class Encoder:
                 found = self.library.encode_batch_fast([piece], add_special_tokens=False)[0].ids
             sizes.append(len(found))
             ids.fromlist(found)
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._uses = np.concatenate([self._uses, np.zeros(len(pieces), np.int64)])
         self._sizes = np.concatenate([self._sizes, sizes])
         self._ids = np.concatenate([self._ids, ids])
