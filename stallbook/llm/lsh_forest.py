@@ -9,7 +9,8 @@ So it is shallow where sets are sparse and deep where they crowd. A set is paire
 its region, with its neighbours in the order, and with three hubs of the crowd around it. These are
 its most typical, its most central and its smallest member: the likeliest to be similar to one that
 has nothing but the crowd's common text to offer. The orders are cut into even ranges, so a crowd
-spreads over many tasks.
+spreads over many tasks, while any smaller root stays whole. :mod:`stallbook.llm.crowds` finds the
+links within a crowd that none of this proposes.
 """
 
 from __future__ import annotations
@@ -66,16 +67,22 @@ class Forest:
     def plant(self, nodes: DataFrame) -> DataFrame:
         """Of the sets ``(node, size, signature, sketch)``, those that share a root with another.
 
-        Adds the ``trees`` in which they do, and as ``centrality`` the sizes of those roots.
+        Adds the ``trees`` in which they do, as ``crowds`` those in which the root outgrows a
+        region, and as ``centrality`` the sizes of the roots.
         """
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
         root = F.xxhash64("tree", self._prefix(F.col("signature"), self.root_depth)).alias("root")
         roots = nodes.select("node", "signature", tree).select("node", "tree", root)
         shared = roots.groupBy("root").count().where(F.col("count") > 1)
+        crowded_tree = F.when(F.col("count") > self.region_size, F.col("tree"))
         places = (
             join_lookup(roots, shared, ["root"], "inner")
             .groupBy("node")
-            .agg(F.collect_list("tree").alias("trees"), F.sum("count").alias("centrality"))
+            .agg(
+                F.collect_list("tree").alias("trees"),
+                F.collect_list(crowded_tree).alias("crowds"),
+                F.sum("count").alias("centrality"),
+            )
         )
         return corpus.stored(nodes.join(places, "node"))
 
@@ -97,11 +104,15 @@ class Forest:
 
     def _sorted(self, members: DataFrame) -> DataFrame:
         label = self._prefix(F.concat("signature", "signature"), self.max_depth).alias("label")
+        crowded = F.array_contains("crowds", F.col("tree")).alias("crowded")
         entries = members.withColumn("tree", F.explode("trees")).select(
-            "tree", label, "node", "size", "centrality", "component", "sketch"
+            "tree", label, crowded, "node", "size", "centrality", "component", "sketch"
         )
-        order = "tree", "label", "sketch", "node"
-        return entries.repartitionByRange(*order).sortWithinPartitions(*order)
+        order = "label", "sketch", "node"
+        root = F.substring("label", 1, 2 * self.root_depth)
+        within_crowd = (F.when(F.col("crowded"), F.col(name)) for name in order)
+        ranges = entries.repartitionByRange("tree", root, *within_crowd)
+        return ranges.sortWithinPartitions("tree", *order)
 
     def _best_offers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for nodes, lower, higher, agreement in self._candidates(batches):

@@ -2,7 +2,8 @@
 
 Documents with the same set become one node first. Then each node is compared with its likeliest
 partner, which joins most of a group at one comparison a member. Only then are all other candidates
-drawn, and those whose ends are already connected need no comparison.
+drawn, and those whose ends are already connected need no comparison. Last, an exact search covers
+the roots that are too crowded for all their sets to be candidates of each other.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays, corpus
+from stallbook.llm.crowds import missing_links
 from stallbook.llm.lsh_forest import Forest, sketches
 from stallbook.llm.shingles import minhashes, overlap, shingle_sets
 from stallbook.llm.tasks import Columns, map_partitions, text_blocks
@@ -49,16 +51,23 @@ def near_duplicates(
     members = forest.plant(nodes.select("node", "size", "signature", "sketch"))
 
     partners = corpus.stored(forest.best_partners(members))
-    wanted = nodes.join(partners.select(F.col("a").alias("node")), "node").select("node", "first.*")
+    crowded = members.where(F.size("crowds") > 0).select("node", "size")
+    compared = crowded.select("node").union(partners.select("a"))
+    wanted = nodes.join(compared, "node", "left_semi").select("node", "first.*")
     texts = join_lookup(rows, wanted, _ROW, "inner").select("node", "text").dropDuplicates(["node"])
     sets = map_partitions(texts, partial(_full_sets, shingle_words), "node long, shingles binary")
-    confirm = partial(_confirmed, corpus.stored(sets), forest.percent)
+    sets = corpus.stored(sets)
+    confirm = partial(_confirmed, sets, forest.percent)
 
     links = confirm(partners.where(F.col("b").isNotNull()))
     labels = label_components(links)
     further = confirm(forest.open_pairs(_with_component(members, labels)))
     if not further.isEmpty():
-        labels = label_components(links.unionByName(further))
+        links = links.unionByName(further)
+        labels = label_components(links)
+    missing = missing_links(_with_component(crowded, labels), sets, forest.percent)
+    if not missing.isEmpty():
+        labels = label_components(links.unionByName(missing))
     return _verdicts(signed, _with_component(nodes.select("node", "set_key", "first"), labels))
 
 

@@ -101,6 +101,25 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(task, schema)
 
 
+def map_cogroups(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    schema: str,
+    work: Callable[..., Iterable[Columns]],
+    *arguments: Any,
+) -> DataFrame:
+    """Like :func:`map_groups`, for the two tables that ``rows`` and ``others`` have of a group."""
+    ship_package(rows.sparkSession)
+    fields = arrow_schema(schema)
+
+    def task(group: pa.Table, other: pa.Table) -> pa.Table:
+        batches = [record_batch(columns, fields) for columns in work(group, other, *arguments)]
+        return pa.Table.from_batches(batches, fields)
+
+    return rows.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(task, schema)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:

@@ -3,8 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from stallbook.llm.crowds import missing_links
+from stallbook.llm.lsh_forest import Forest
 from stallbook.llm.near_dedup import drop_near_duplicates, label_components, near_duplicates
 from stallbook.operators.frames import literal_rows
 from stallbook.session import session_settings
@@ -26,8 +29,9 @@ def brute_force(rows):
         yield doc_id, len(shingles), first, doc_id == first
 
 
-def assert_exact(spark, rows):
-    assert bag(near_duplicates(documents(spark, rows)).drop("text_key")) == bag(brute_force(rows))
+def assert_exact(spark, rows, forest=Forest()):
+    found = near_duplicates(documents(spark, rows), forest=forest)
+    assert bag(found.drop("text_key")) == bag(brute_force(rows))
 
 
 def test_odd_rows_and_the_threshold_itself(spark):
@@ -59,6 +63,38 @@ def test_crowds_chains_and_a_common_passage_over_many_partitions(spark):
         assert_exact(spark, list(enumerate(texts)))
 
 
+def test_scattered_links_in_a_crowd_without_a_centre(spark):
+    base = prose(13, 100)
+    rows = [(n, edited(base, n, 3)) for n in range(300)]
+    assert_exact(spark, rows, Forest(region_size=2, neighbours=0))
+
+
+@pytest.mark.parametrize("part_shingles", [40, 100_000])
+def test_the_exact_search_joins_just_the_components_with_a_link(spark, part_shingles):
+    chance = random.Random(4)
+    sets = [set(chance.sample(range(-10, 10), chance.randint(6, 16))) for _ in range(120)]
+    sets += [set(range(100, 200)), set(range(100, 175)), set(range(126, 200)), {500}]
+    components = [node % 3 if node < 60 else node for node in range(len(sets))]
+    rows = spark.createDataFrame(
+        [(n, components[n], len(s), np.array(sorted(s)).tobytes()) for n, s in enumerate(sets)],
+        "node long, component long, size long, shingles binary",
+    )
+    links = {
+        frozenset((a, b))
+        for a, b in combinations(range(len(sets)), 2)
+        if components[a] != components[b]
+        if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    }
+
+    def joined(pairs):
+        return {frozenset(components[node] for node in pair) for pair in pairs}
+
+    found = missing_links(rows, rows.select("node", "shingles"), 75, part_shingles).collect()
+    assert set(map(frozenset, found)) <= links
+    assert joined(found) == joined(links)
+    assert {120, 121} in joined(found)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
