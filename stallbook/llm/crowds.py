@@ -44,29 +44,32 @@ def missing_links(
         percent: The Jaccard similarity from which two sets are linked.
         part_shingles: About how many shingles are handled at once. It changes no component.
     """
-    members = corpus.stored(_in_parts(members.select("node", "component", "size"), part_shingles))
-    total, low, high = members.agg(F.sum("size"), F.min("component"), F.max("component")).first()
-    if low == high:
+    members = corpus.stored(members.select("node", "component", "size").join(sets, "node"))
+    weights = _weights(members)
+    total, components = weights.agg(F.sum("weight"), F.count("*")).first()
+    if components < 2:
         return no_rows(members.sparkSession, _LINKS)
 
+    members = _in_parts(members, weights, part_shingles)
     block = F.pmod(F.xxhash64("component", "part"), F.lit(math.ceil(total / part_shingles)))
-    blocks = members.join(sets, "node").withColumn("block", block)
+    blocks = members.withColumn("block", block)
     postings = map_cogroups(blocks, _bridges(blocks), ["block"], _POSTINGS, _post, percent)
     visits = corpus.stored(_visits(corpus.stored(postings)))
     if visits.isEmpty():
         return no_rows(members.sparkSession, _LINKS)
-    tiles = _tiles(members, visits, sets, part_shingles)
+    tiles = _tiles(members, visits, part_shingles)
     return corpus.stored(map_groups(tiles, ["component", "tile"], _LINKS, _compare, percent))
 
 
-def _in_parts(members: DataFrame, part_shingles: int) -> DataFrame:
-    """Add the ``weight`` of each set's component in shingles, its ``parts`` and the set's own."""
-    weights = members.groupBy("component").agg(F.sum("size").alias("weight"))
-    return (
-        join_lookup(members, weights, ["component"], "inner")
-        .withColumn("parts", F.ceil(F.col("weight") / part_shingles))
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    )
+def _weights(sets: DataFrame) -> DataFrame:
+    """Each ``component`` with the shingles of all these sets as its ``weight``."""
+    return corpus.stored(sets.groupBy("component").agg(F.sum("size").alias("weight")))
+
+
+def _in_parts(sets: DataFrame, weights: DataFrame, part_shingles: int) -> DataFrame:
+    """Add the ``weight`` of each set's component, and the ``part`` of it that the set falls in."""
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / part_shingles))
+    return join_lookup(sets, weights, ["component"], "inner").withColumn("part", part)
 
 
 def _bridges(blocks: DataFrame) -> DataFrame:
@@ -89,9 +92,8 @@ def _visits(postings: DataFrame) -> DataFrame:
         return (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
 
     party, one, other = F.struct("weight", "component", "size", "reach"), F.col("a"), F.col("b")
-    parties = postings.groupBy("shingle", "weight", "component").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
+    bounds = F.min("size").alias("size"), F.max("reach").alias("reach")
+    parties = corpus.stored(postings.groupBy("shingle", "weight", "component").agg(*bounds))
     # The smaller end of a link reaches at least its own size.
     smaller = parties.where(F.col("reach") >= F.col("size")).select("shingle", party.alias("a"))
     meetings = (
@@ -111,30 +113,22 @@ def _visits(postings: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, visits: DataFrame, sets: DataFrame, part_shingles: int) -> DataFrame:
+def _tiles(members: DataFrame, visits: DataFrame, part_shingles: int) -> DataFrame:
     """The sets by ``tile``, in which a part of a component meets a part of its visitors."""
 
-    def each_of(count: Column) -> Column:
-        return F.sequence(F.lit(0), count - 1)
+    def each_part(weight: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(weight) / part_shingles) - 1))
 
-    def seated(rows: DataFrame, is_host: bool, hosts: Column, guests: Column) -> DataFrame:
-        seats = {"is_host": F.lit(is_host), "hosts": hosts, "guests": guests}
-        return rows.withColumns(seats).select("node", "component", *seats)
+    def seated(sets: DataFrame, is_host: bool, host_part: str, guest_part: str) -> DataFrame:
+        tile = (F.shiftleft(host_part, 32) + F.col(guest_part)).alias("tile")
+        return sets.select("component", tile, F.lit(is_host).alias("is_host"), "node", "shingles")
 
-    visits = _in_parts(visits, part_shingles)
-    visited = visits.select("component", F.col("parts").alias("guest_parts")).distinct()
-    hosts = join_lookup(members, visited, ["component"], "inner")
-    host_parts = F.ceil(F.col("host_weight") / part_shingles)
-    seats = seated(hosts, True, F.array("part"), each_of(F.col("guest_parts"))).unionByName(
-        seated(visits, False, each_of(host_parts), F.array("part"))
-    )
-    return (
-        join_lookup(seats, sets, ["node"], "inner")
-        .withColumn("hosts", F.explode("hosts"))
-        .withColumn("guests", F.explode("guests"))
-        .withColumn("tile", F.shiftleft("hosts", 32) + F.col("guests"))
-        .select("component", "tile", "is_host", "node", "shingles")
-    )
+    visited = _weights(visits)
+    hosts = join_lookup(members, visited.toDF("component", "guest_weight"), ["component"], "inner")
+    hosts = hosts.withColumn("other", each_part("guest_weight"))
+    guests = join_lookup(visits, members.select("node", "shingles"), ["node"], "inner")
+    guests = _in_parts(guests, visited, part_shingles).withColumn("other", each_part("host_weight"))
+    return seated(hosts, True, "part", "other").unionByName(seated(guests, False, "other", "part"))
 
 
 def _unpacked(sets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
