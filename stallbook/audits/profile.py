@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.amounts import parse_amount, total_or_zero
 from stallbook.functions.dates import month_number, month_of, month_text
 from stallbook.functions.logic import holds
-from stallbook.operators.frames import literal_rows, stack
+from stallbook.operators.frames import stack
 from stallbook.plans.listings import is_listing
 from stallbook.plans.marketplace import Marketplace
 from stallbook.plans.sales import is_net_line
@@ -19,35 +19,31 @@ PROFILED_TABLES = ("order_lines", "products", "shops", "managers")
 def column_profile(market: Marketplace) -> DataFrame:
     """Per input column: its gaps, distinct values, longest value and most frequent value.
 
-    Each table is scanned once. Values are counted before anything is compared, so a dominant one
+    Each column is read once and counted on its own, so a task holds the distinct values of just
+    one column in one partition. Values are counted before anything is compared, so a dominant one
     costs no more than any other.
     """
     tables = {name: market.open_table(name) for name in PROFILED_TABLES}
-    frequencies = [
-        rows.unpivot([], rows.columns, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.lit(name).alias("source_table"), F.count("*").alias("copies"))
-        for name, rows in tables.items()
-    ]
-    every_column = literal_rows(
-        market.spark,
-        "source_table string, column_name string, copies bigint",
-        [(name, column, 0) for name, rows in tables.items() for column in rows.columns],
+    return stack(
+        *(_profile(name, rows, column) for name, rows in tables.items() for column in rows.columns)
     )
+
+
+def _profile(table: str, rows: DataFrame, column: str) -> DataFrame:
+    frequencies = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("copies"))
     filled = F.col("value").isNotNull()
     copies = F.col("copies")
     top = F.min(F.when(filled, F.struct((-copies).alias("rarity"), "value")))
-    return (
-        stack(*frequencies, every_column)
-        .groupBy("source_table", "column_name")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(F.when(filled, 0).otherwise(copies)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.length("value")).alias("max_length"),
-            top["value"].alias("top_value"),
-            F.zeroifnull(-top["rarity"]).alias("top_count"),
-        )
+    # Without grouping keys this is one running minimum; with any, Spark would sort all the values.
+    return frequencies.agg(
+        F.lit(table).alias("source_table"),
+        F.lit(column).alias("column_name"),
+        F.zeroifnull(F.sum(copies)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(~filled, copies))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.max(F.length("value")).alias("max_length"),
+        top["value"].alias("top_value"),
+        F.zeroifnull(-top["rarity"]).alias("top_count"),
     )
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from stallbook import Marketplace
 from stallbook.analytics import managers, products, shops
-from stallbook.audits import links
+from stallbook.audits import links, profile
 from stallbook.config import DEFAULT_CONFIG
 from stallbook.plans import kpis, scorecard
 from stallbook.session import session_settings
 from stallbook.sources.tables import TABLE_COLUMNS
-from tests.support.compare import AS_IF_HUGE, final_plan
+from tests.support.compare import AS_IF_HUGE, bag, final_plan
 from tests.support.example import example
 
 ROWS = 60_000
@@ -58,6 +58,16 @@ def test_scorecard_scans_each_table_once_pruned_and_filtered(spark, sample_dump)
     assert "sku" not in read and "order_number" not in read
 
 
+def test_profile_holds_one_column_per_task_and_sorts_nothing(lopsided):
+    result = profile.column_profile(lopsided)
+    plan = final_plan(result)
+    stored = [c for table in ("order_lines", "products", "shops") for c in TABLE_COLUMNS[table]]
+    assert re.findall(r"ReadSchema: struct<(.*)", plan) == [f"{c}:string>" for c in stored]
+    assert not re.search(r"\b(Sort|Expand|Generate|Window)\b", plan)
+    third = ROWS // 3
+    assert ("order_lines", "sku", ROWS, 0, 2 * third + 1, 6, "k-hot", third) in bag(result)
+
+
 def test_matches_of_a_hot_sku_are_counted_without_forming_the_pairs(spark, lopsided):
     with session_settings(spark, AS_IF_HUGE):
         lines_sold = dict(kpis.recent_listing_sales(lopsided).collect())
