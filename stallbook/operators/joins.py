line_listing_asof: match sales to listings in one shuffle

Symptom: line_listing_asof shuffled about four times the bytes of the tables it reads.
Evidence: On 43 MB of input, five exchanges wrote and read 167 MB. join_asof worked out an answer per SKU and day, 1.25M of them for 1.48M sales, and shuffled both sides again to join them.
Fix: join_asof sorts the rows in among their key's events and carries the event forward, with no join back. It counts the keys when called, and hot keys (1,000 at most) keep the lookup join that Spark can split. days_to_first_sale shares the operator; results are unchanged.
Effect: at 1 GB of input CPU 421 -> 411 s, shuffle 1.88 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.60 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1669 -> 1251 s, shuffle 11.47 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 3.63 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 469 -> 370 s, shuffle 1.88 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.logic import holds
 from stallbook.operators.frames import stack
-from stallbook.operators.keys import where_filled
+from stallbook.operators.keys import hot_keys, where_filled
 
 
 def join_lookup(
@@ -40,23 +41,42 @@ def join_asof(
     """Give each row the columns of its key's last event on or before its day, or nulls.
 
     With ``forward`` it is the first event on or after the day. ``events`` must hold at most one
-    row per key and day. Only the distinct days of a key are sorted, never its rows, so the
-    calendar bounds each window however many rows share the key.
+    row per key and day.
+
+    Rows are shuffled once, to be sorted in among their key's events. That would leave a hot key to
+    one task, so the keys are counted first, when this is called. Of a hot key only the distinct
+    days are sorted, which the calendar bounds, and its rows then look up their day's answer.
     """
-    payload = F.struct(*(column for column in events.columns if column not in (key, day)))
-    asked = where_filled(rows, key, day).select(key, day).distinct()
-    timeline = stack(
-        where_filled(events, key, day).select(key, day, payload.alias("_event")),
-        asked.withColumn("_asked", F.lit(True)),
+    hot = hot_keys(rows, key)
+    is_hot = holds(F.col(key).isin(hot))
+    # A null day is answered too, as Spark does not split a hot key whose lookup turns out empty.
+    hot_days = rows.where(is_hot).select(key, day).distinct()
+    answers = _with_nearest_event(hot_days, events.where(is_hot), key, day, forward)
+    # Rows without a key have no answer to look up, but many of them would crowd a task as well.
+    kept_apart = (is_hot | F.col(key).isNull()) if None in hot else is_hot
+    return stack(
+        _with_nearest_event(rows.where(~kept_apart), events.where(~is_hot), key, day, forward),
+        join_lookup(rows.where(kept_apart), answers, [key, day], match_nulls=True),
     )
+
+
+def _with_nearest_event(
+    rows: DataFrame, events: DataFrame, key: str, day: str, forward: bool
+) -> DataFrame:
+    """Sort each key's rows and events by day, and hand every event on to the rows that follow it.
+
+    An event comes before the rows of its own day, and rows without a day before any event.
+    """
+    payload = F.struct(*(column for column in events.columns if column not in (key, day)))
+    timeline = stack(rows, where_filled(events, key, day).select(key, day, payload.alias("_event")))
+    by_day = F.desc_nulls_first(day) if forward else F.asc_nulls_first(day)
     so_far = (
         Window.partitionBy(key)
-        .orderBy(F.desc(day) if forward else F.asc(day), F.asc_nulls_first("_asked"))
+        .orderBy(by_day, F.asc_nulls_last("_event"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        timeline.withColumn("_event", F.last("_event", ignorenulls=True).over(so_far))
-        .where(F.col("_asked") & F.col("_event").isNotNull())
-        .select(key, day, "_event.*")
+    return (
+        timeline.withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far))
+        .where(F.col("_event").isNull())
+        .select(*rows.columns, "_nearest.*")
     )
-    return join_lookup(rows, answers, [key, day])

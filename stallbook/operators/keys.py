@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it has over this part of the rows of an average shuffle partition.
+HOT_PARTITION_SHARE = 0.1
+# So few rows, about a megabyte, burden no task, whatever their share.
+FEW_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
+
 
 def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with no null in ``columns``. Unlike ``dropna``, the test reaches the file scan."""
@@ -15,6 +21,26 @@ def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Count the rows now, and list the keys, null included, that would swell a shuffle partition.
+
+    Only the ``MAX_HOT_KEYS`` largest are listed, so the list stays small at any size. A key left
+    out for that reason has less than one in ``MAX_HOT_KEYS`` of all rows.
+    """
+    largest = (
+        rows.rollup(key)
+        .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+        .where(F.col("_rows") > FEW_ROWS)
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .take(1 + MAX_HOT_KEYS)
+    )
+    if not largest:
+        return []
+    total, *counts = largest
+    per_partition = total["_rows"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [count[key] for count in counts if count["_rows"] > HOT_PARTITION_SHARE * per_partition]
+
+
 def keep_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first whole row by the ``order`` columns, ascending with nulls last.
 

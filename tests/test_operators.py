@@ -8,11 +8,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.operators import broadcast
+from stallbook.operators import broadcast, keys
 from stallbook.operators.components import connected_components
 from stallbook.operators.frames import literal_rows
 from stallbook.operators.joins import join_asof, join_lookup
-from stallbook.operators.keys import keep_first_per_key
+from stallbook.operators.keys import hot_keys, keep_first_per_key
 from stallbook.operators.ranking import number_rows, running_totals
 from stallbook.session import session_settings
 from tests.support.compare import AS_IF_HUGE, bag, final_plan, in_order
@@ -55,6 +55,47 @@ def test_asof_join_finds_the_nearest_event(spark, forward):
     assert bag(joined) == bag((*row, nearest(*row)) for row in rows)
 
 
+@pytest.mark.parametrize("forward", [False, True])
+@pytest.mark.parametrize("hot", [[], ["a"], [None], ["a", "no events", None]])
+def test_asof_join_gives_the_same_answers_whichever_keys_are_hot(spark, monkeypatch, hot, forward):
+    monkeypatch.setattr(keys, "FEW_ROWS", 20)
+    days = [None, *(date(2018, 1, n) for n in range(1, 8))]
+    values = {None: 0, days[2]: 2, days[4]: None, days[6]: 6}
+    in_reach = [2, 2, None, None, 6, 6]
+    found = [None, *in_reach, None] if forward else [None, None, *in_reach]
+    expected = [
+        (key, day, value if key in ("a", "") else None)
+        for key in ("a", "", "no events", None)
+        for day, value in zip(days, found, strict=True)
+        for _ in range(5 if key in hot else 2)
+    ]
+    rows = literal_rows(spark, "key string, day date", [row[:2] for row in expected])
+    events = [(key, *event) for key in ("a", "", "no rows", None) for event in values.items()]
+    events = literal_rows(spark, "key string, day date, n int", events)
+    assert set(hot_keys(rows, "key")) == set(hot)
+    assert bag(join_asof(rows, events, "key", "day", forward=forward)) == bag(expected)
+
+
+def test_asof_join_takes_an_empty_side(spark):
+    row = ("a", date(2018, 1, 1))
+    rows = literal_rows(spark, "key string, day date", [row])
+    events = rows.withColumn("n", F.lit(1))
+    assert bag(join_asof(rows, events.limit(0), "key", "day")) == bag([(*row, None)])
+    assert not bag(join_asof(rows.limit(0), events, "key", "day"))
+
+
+def test_hot_keys_follow_the_partition_size_and_stay_few(spark, monkeypatch):
+    monkeypatch.setattr(keys, "FEW_ROWS", 5)
+    sizes = Counter({"a": 600, None: 300, "b": 85, "c": 10, "d": 5})
+    rows = literal_rows(spark, "key string", zip(sizes.elements()))
+    for partitions, hot in (("1", ["a", None]), ("50", ["a", None, "b", "c"])):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            assert hot_keys(rows, "key") == hot
+    assert hot_keys(rows.where("key = 'b'"), "key") == ["b"]
+    monkeypatch.setattr(keys, "MAX_HOT_KEYS", 1)
+    assert hot_keys(rows, "key") == ["a"]
+
+
 def test_first_row_is_whole_and_has_nulls_last(spark):
     rows = [("a", None, "x"), ("a", 2, "y"), ("a", 1, None), (None, None, "z")]
     frame = literal_rows(spark, "key string, rank int, note string", rows).repartition(3)

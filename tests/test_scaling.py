@@ -1,6 +1,7 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,23 @@ def test_profile_holds_one_column_per_task_and_sorts_nothing(lopsided):
     assert ("order_lines", "sku", ROWS, 0, 2 * third + 1, 6, "k-hot", third) in bag(result)
 
 
+def test_sales_meet_their_listings_in_one_shuffle(spark, sample_dump):
+    market = Marketplace.read(spark, sample_dump, DEFAULT_CONFIG)
+    with session_settings(spark, AS_IF_HUGE):
+        plan = final_plan(products.line_listing_asof(market))
+    shuffled_by = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan))
+    assert shuffled_by == ["sku", "sku, listed_on"]
+    assert "Join" not in plan
+
+
+def test_the_sales_of_a_hot_sku_do_not_meet_in_one_task(spark, lopsided):
+    with session_settings(spark, AS_IF_HUGE | SMALL_SKEW):
+        lines = products.line_listing_asof(lopsided).withColumn("task", F.spark_partition_id())
+        per_task = Counter(line.task for line in lines.collect())
+    assert per_task.total() == ROWS
+    assert max(per_task.values()) < ROWS / 10
+
+
 def test_matches_of_a_hot_sku_are_counted_without_forming_the_pairs(spark, lopsided):
     with session_settings(spark, AS_IF_HUGE):
         lines_sold = dict(kpis.recent_listing_sales(lopsided).collect())
