@@ -11,18 +11,25 @@ from stallbook.operators.keys import where_filled
 from stallbook.plans.marketplace import Marketplace
 from stallbook.plans.scorecard import unordered_scorecard
 
+# A shuffle is compressed by runs of repeated bytes. These columns repeat, whole or at their start,
+# from one order line to the next, and side by side they make longer runs.
+_REPETITIVE_COLUMNS = ("order_status", "line_status", "ordered_at", "order_number", "seller_id")
+
 
 def order_dump_diff(prior: Marketplace, current: Marketplace) -> DataFrame:
     """The distinct order lines whose number of copies differs, compared as raw text.
 
     Order lines have no key, so an altered line shows as one that vanished and one that appeared.
     """
+    columns = current.order_lines.columns
+    others = [column for column in columns if column not in _REPETITIVE_COLUMNS]
     copies = sum_by(
-        current.order_lines.columns,
+        [*_REPETITIVE_COLUMNS, *others],
         prior.order_lines.withColumn("prior_copies", F.lit(1)),
         current.order_lines.withColumn("current_copies", F.lit(1)),
     )
-    return copies.where(F.col("prior_copies") != F.col("current_copies"))
+    changed = copies.where(F.col("prior_copies") != F.col("current_copies"))
+    return changed.select(*columns, "prior_copies", "current_copies")
 
 
 def month_restatement(prior: Marketplace, current: Marketplace) -> DataFrame:

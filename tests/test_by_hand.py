@@ -7,10 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from stallbook.audits.changes import order_dump_diff
 from stallbook.audits.coverage import gmv_reconciliation, manager_lookup_audit
 from stallbook.catalog import named_queries
 from stallbook.plans.shops import explain_repeated_shops
 from tests.support.awkward import write_tables
+from tests.support.compare import bag
 from tests.support.example import FILES, ROWS, example, sale, shop
 
 EXPECTED = {
@@ -216,6 +218,27 @@ def test_query_gives_the_rows_worked_out_by_hand(spark, two_dumps, name):
     assert_rows(EXCERPTS[name](result) if name in EXCERPTS else result, EXPECTED[name])
 
 
+def test_the_dump_diff_counts_copies_and_tells_null_from_empty(spark):
+    def diff(prior, current):
+        dumps = (example(spark, order_lines=lines) for lines in (prior, current))
+        return bag(order_dump_diff(*dumps))
+
+    nulls, blanks = (None,) * 7, ("",) * 7
+    prior = [nulls, nulls, sale(), sale(sku=None), sale(gmv="120.5")]
+    current = [nulls, blanks, sale(), sale(), sale(sku=None), sale(gmv="120.50")]
+    assert diff(prior, current) == bag(
+        [
+            (*nulls, 2, 1),
+            (*blanks, 0, 1),
+            (*sale(), 1, 2),
+            (*sale(gmv="120.5"), 1, 0),
+            (*sale(gmv="120.50"), 0, 1),
+        ]
+    )
+    assert diff([], [nulls, nulls]) == bag([(*nulls, 0, 2)])
+    assert not diff(current, current) and not diff([], [])
+
+
 def test_the_reconciliation_explains_every_sale_of_the_month(spark):
     others = [sale(seller="u9", gmv="3"), sale(seller="u0", gmv="2"), sale(seller=None, gmv="1")]
     lines = [*ROWS["order_lines"], *others]

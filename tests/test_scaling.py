@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from stallbook import Marketplace
 from stallbook.analytics import managers, products, shops
-from stallbook.audits import links, profile
+from stallbook.audits import changes, links, profile
 from stallbook.config import DEFAULT_CONFIG
 from stallbook.plans import kpis, scorecard
+from stallbook.plans.marketplace import read_both_dumps
 from stallbook.session import session_settings
 from stallbook.sources.tables import TABLE_COLUMNS
 from tests.support.compare import AS_IF_HUGE, bag, final_plan
@@ -86,6 +87,16 @@ def test_the_sales_of_a_hot_sku_do_not_meet_in_one_task(spark, lopsided):
     assert max(per_task.values()) < ROWS / 10
 
 
+def test_dumps_are_shuffled_once_with_their_repetitive_columns_together(spark, sample_dump):
+    dumps = read_both_dumps(spark, sample_dump, DEFAULT_CONFIG)
+    plan = re.sub(r"#\d+", "", final_plan(changes.order_dump_diff(*dumps)))
+    assert re.findall(r"hashpartitioning\((.*), \d+\)", plan) == [
+        "order_status, line_status, ordered_at, order_number, seller_id, sku, gmv"
+    ]
+    assert "partial_sum" in plan.partition("Exchange")[2]
+    assert not re.search("Broadcast|Join|Sort", plan)
+
+
 def test_matches_of_a_hot_sku_are_counted_without_forming_the_pairs(spark, lopsided):
     with session_settings(spark, AS_IF_HUGE):
         lines_sold = dict(kpis.recent_listing_sales(lopsided).collect())
